@@ -36,7 +36,8 @@ def valid_price(price: Column) -> Column:
 
 
 def price_class_id(price: Column) -> Column:
-    expr = F.when(price < PRICE_CLASS_CUTS[0], F.lit(0))
+    """Band id 0-4 by the inclusive lower cuts; null for a missing price."""
+    expr = F.when(price.isNull() | F.isnan(price), F.lit(None)).when(price < PRICE_CLASS_CUTS[0], F.lit(0))
     for i, cut in enumerate(PRICE_CLASS_CUTS[1:], start=1):
         expr = expr.when(price < cut, F.lit(i))
     return expr.otherwise(F.lit(4)).cast("int")
