@@ -142,6 +142,11 @@ def tune_ordinal_thresholds(spark: SparkSession, tables_dir: str, experiment: st
     df = _error_rows(spark, tables_dir).filter(F.col("model_family") == "ordinal")
     if experiment is not None:
         df = df.filter(F.col("experiment_name") == experiment)
+    return tune_cutoffs(df)
+
+
+def tune_cutoffs(df: DataFrame) -> DataFrame:
+    """The winning cut-off tuple for rows with ``cumulative_proba`` and ``actual_class``."""
     m = B.monotone(F.col("cumulative_proba"))
     bins = {f"b{k}": sum((F.when(m[k] >= F.lit(t), 1).otherwise(0) for t in CUTOFF_STEPS), F.lit(0))
             for k in range(4)}
