@@ -460,3 +460,47 @@ def ordinal_band_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = B.monotone(F.col("cumulative_proba"))
     return scored.select("listing_id", B.ordinal_decode(m, cutoffs).alias("pred_class"), "cumulative_proba",
                          B.ordinal_class_proba(m).alias("class_proba"))
+
+
+# Bundles and reports -------------------------------------------------------------------------
+
+
+def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of a trained bundle before saving and after reloading in a new session."""
+    from lodgelens.session import work_dir
+    from lodgelens.sources.bundles import PriceModelBundle, fit_price_bundle
+
+    train, test = _train_test(spark, tables_dir)
+    bundle = fit_price_bundle(train)
+    bundle.thresholds = P.RouteSettings().__dict__
+    path = work_dir(spark, "price_bundle")
+    bundle.save(spark, path)
+    other = spark.newSession()
+    reloaded = PriceModelBundle.load(other, path)
+    before = bundle.score(test).select("listing_id", F.col("pred_vnd").alias("pred_before"))
+    after = reloaded.score(test).select("listing_id", F.col("pred_vnd").alias("pred_after"))
+    return before.join(after, "listing_id")
+
+
+def write_run_report(spark: SparkSession, tables_dir: str, run_name: str = "lodgelens_run") -> DataFrame:
+    """One nested JSON report: split facts, dropped columns, metrics per experiment and slice, winner."""
+    from lodgelens.plans import banding, pricing
+
+    def nested(df: DataFrame, alias: str) -> DataFrame:
+        return df.agg(F.collect_list(F.struct(*df.columns)).alias(alias))
+
+    split = nested(pricing.split_summary(spark, tables_dir), "split")
+    dropped = nested(dropped_columns(spark, tables_dir), "dropped_columns")
+    reg = nested(pricing.metrics_by_segment(spark, tables_dir), "regression_slices")
+    cls = nested(banding.classification_metrics(spark, tables_dir), "classification_bands")
+    exp = nested(banding.experiment_metrics(spark, tables_dir), "classification_experiments")
+    best = banding.select_best_experiment(spark, tables_dir).filter("is_winner") \
+        .agg(F.first("experiment_name").alias("best_experiment"))
+    # Each side is one aggregated row, so these joins pair single rows.
+    parts = split
+    for part in (dropped, reg, cls, exp, best):
+        parts = parts.join(part, how="inner", on=F.lit(True))
+    body = F.to_json(F.struct(F.lit(run_name).alias("run"), F.current_timestamp().alias("written_at"),
+                              *[F.col(c) for c in parts.columns]))
+    return parts.select(F.lit(run_name).alias("run_name"), F.current_timestamp().alias("written_at"),
+                        body.alias("body"))
