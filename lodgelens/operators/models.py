@@ -167,6 +167,9 @@ def fit_leaf_boost(train: DataFrame, loss: str, rounds: int = 15, rate: float =
     Leaf values are the loss's own step: the alpha-quantile of the leaf's
     residuals for the pinball loss, the mean clipped residual for Huber.
     """
+    from lodgelens.session import checkpoint_root
+
+    checkpoint_root(train.sparkSession)
     init_col = F.percentile("label", alpha if loss == "quantile" else 0.5)
     init = float(train.agg(init_col).first()[0])
     cur = train.select("features", "label").withColumn("_f", F.lit(init))
