@@ -1,9 +1,17 @@
-"""Locate the reference SQL files that sit next to the query modules."""
+"""Locate the reference SQL files that sit next to the query modules.
+
+A statement may use another query's result as a subquery by writing that
+query's name between at-signs, for example ``@routed_prediction@``; the
+name is replaced by the other statement in parentheses.
+"""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
+_USE = re.compile(r"@([a-z_0-9]+)@")
+
 _ROOT = Path(__file__).resolve().parent
 
 
@@ -18,10 +26,14 @@ def query_module(name: str) -> str:
     return "lodgelens.plans." + ".".join(rel.parts) if rel.parts else "lodgelens.plans"
 
 
-def read_sql(name: str) -> str:
-    return sql_files()[name].read_text()
+def read_sql(name: str, _seen: tuple[str, ...] = ()) -> str:
+    """The statement of query ``name`` with the queries it uses written in."""
+    if name in _seen:
+        raise ValueError(f"SQL statements use each other in a cycle: {' -> '.join(_seen + (name,))}")
+    text = sql_files()[name].read_text().rstrip().rstrip(";")
+    return _USE.sub(lambda m: "(" + read_sql(m.group(1), _seen + (name,)) + ")", text)
 
 
 def all_sql() -> dict[str, str]:
-    return {name: p.read_text() for name, p in sql_files().items()}
+    return {name: read_sql(name) for name in sql_files()}
 
