@@ -57,10 +57,22 @@ def _error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = B.decode(_class_scores(spark, tables_dir)).join(_listing_facts(spark, tables_dir), "listing_id")
     top, gap = B.confidence(F.col("proba"))
     d = F.abs(F.col("actual_class") - F.col("pred_class"))
+    known = F.col("actual_class").isNotNull()
     return df.withColumns({"actual_class": price_class_id(F.col("price_vnd")),
                            "confidence": top, "margin": gap}).withColumns({
         "class_distance": F.abs(F.col("actual_class") - F.col("pred_class")).cast("int"),
-        "is_adjacent": (d <= 1).cast("int"), "is_severe": (d >= 2).cast("int")})
+        "is_adjacent": (d <= 1).cast("int"), "is_severe": (d >= 2).cast("int"),
+        "is_near_boundary": F.when(known, F.col("is_near_boundary"))})
+
+
+def _judged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error rows with a known band and a prediction, the only ones a band metric can judge.
+
+    A listing without a valid price has no band, and a row whose stored
+    probabilities are missing has no prediction.
+    """
+    return _error_rows(spark, tables_dir).filter(
+        F.col("actual_class").isNotNull() & F.col("pred_class").isNotNull())
 
 
 def classification_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,20 +84,20 @@ def classification_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out counts by actual and predicted band, all 25 cells per experiment."""
-    return B.confusion(_error_rows(spark, tables_dir)).select(
+    return B.confusion(_judged_rows(spark, tables_dir)).select(
         "experiment_name", "actual_class", "pred_class", "rows")
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-band precision, recall, F1 and support with experiment-level averages."""
-    return B.classification_report(_error_rows(spark, tables_dir)).select(
+    return B.classification_report(_judged_rows(spark, tables_dir)).select(
         "experiment_name", "band", "precision", "recall", "f1", "support", "accuracy",
         "balanced_accuracy", "macro_f1", "weighted_f1")
 
 
 def ordinal_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-distance statistics per experiment, overall and per true band."""
-    df = _error_rows(spark, tables_dir)
+    df = _judged_rows(spark, tables_dir)
     per_band = df.groupBy("experiment_name", "actual_class").agg(*B.distance_aggs())
     overall = df.groupBy("experiment_name").agg(*B.distance_aggs()) \
         .withColumn("actual_class", F.lit(None).cast("int"))
@@ -96,17 +108,17 @@ def ordinal_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Premium and budget recall and far misses between cheap and premium bands."""
-    return _error_rows(spark, tables_dir).groupBy("experiment_name").agg(*B.business_aggs())
+    return _judged_rows(spark, tables_dir).groupBy("experiment_name").agg(*B.business_aggs())
 
 
 def boundary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mid-range quality, neighbouring-band errors and error rates near and far from cuts."""
-    return _error_rows(spark, tables_dir).groupBy("experiment_name").agg(*B.boundary_aggs())
+    return _judged_rows(spark, tables_dir).groupBy("experiment_name").agg(*B.boundary_aggs())
 
 
 def error_pair_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, prices, nearness to cuts, confidence and typical traits of each band pair."""
-    df = _error_rows(spark, tables_dir)
+    df = _judged_rows(spark, tables_dir)
     keys = ["experiment_name", "actual_class", "pred_class"]
     agg = df.groupBy(*keys).agg(
         F.count("*").alias("rows"),
@@ -139,7 +151,7 @@ def tune_ordinal_thresholds(spark: SparkSession, tables_dir: str, experiment: st
     probability among the cut-off steps): at most 5 x 6^4 cells whatever the
     input size. The 625 tuples are then scored on those counts.
     """
-    df = _error_rows(spark, tables_dir).filter(F.col("model_family") == "ordinal")
+    df = _judged_rows(spark, tables_dir).filter(F.col("model_family") == "ordinal")
     if experiment is not None:
         df = df.filter(F.col("experiment_name") == experiment)
     return tune_cutoffs(df)
@@ -183,7 +195,7 @@ def _tuples():
 
 def experiment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of selection metrics per classifier experiment."""
-    rows = _error_rows(spark, tables_dir)
+    rows = _judged_rows(spark, tables_dir)
     rep = B.classification_report(rows)
     mid = rep.filter(F.col("band") == 2).select(
         "experiment_name", F.col("f1").alias("mid_f1"), F.col("recall").alias("mid_recall"), "macro_f1",

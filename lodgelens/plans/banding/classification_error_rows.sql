@@ -1,7 +1,7 @@
 WITH pr AS (
     SELECT listing_id, experiment_name,
         (list_position(class_proba, list_max(class_proba)) - 1)::INTEGER AS pred_class
-    FROM class_scores WHERE model_family = 'direct'
+    FROM (SELECT DISTINCT ON (experiment_name, listing_id) * FROM class_scores) WHERE model_family = 'direct'
     UNION ALL SELECT listing_id, experiment_name, pred_class FROM @ordinal_decode@
     UNION ALL SELECT listing_id, experiment_name, pred_class FROM @hierarchy_decode@
 ), l AS (

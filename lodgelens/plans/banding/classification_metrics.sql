@@ -1,5 +1,5 @@
 WITH e AS (
-    SELECT * FROM @classification_error_rows@
+    SELECT * FROM @classification_error_rows@ WHERE actual_class IS NOT NULL AND pred_class IS NOT NULL
 ), b AS (
     SELECT x.experiment_name, r.v::INTEGER AS band
     FROM (SELECT DISTINCT experiment_name FROM e) x, range(5) r(v)

@@ -2,7 +2,7 @@ WITH h AS (
     SELECT listing_id, experiment_name, stage_proba AS s, low_proba AS lo, high_proba AS hi,
         [stage_proba[1] * low_proba[1], stage_proba[1] * low_proba[2], stage_proba[2],
          stage_proba[3] * high_proba[1], stage_proba[3] * high_proba[2]] AS raw
-    FROM class_scores WHERE model_family = 'hierarchical'
+    FROM (SELECT DISTINCT ON (experiment_name, listing_id) * FROM class_scores) WHERE model_family = 'hierarchical'
 ), t AS (
     SELECT *, raw[1] + raw[2] + raw[3] + raw[4] + raw[5] AS total FROM h
 )

@@ -109,8 +109,9 @@ def majority_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent training band for every test listing, with training band shares."""
     df = split_listings(spark, tables_dir).select(
         "listing_id", "split", price_class_id(nan_to_null("price_vnd")).alias("band"))
-    counts = {r["band"]: r["n"] for r in df.filter(F.col("split") == "train").groupBy("band")
-              .agg(F.count("*").alias("n")).collect()}
+    # At most five band counts reach the driver.
+    counts = {r["band"]: r["n"] for r in df.filter((F.col("split") == "train") & F.col("band").isNotNull())
+              .groupBy("band").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
     majority = min(counts, key=lambda b: (-counts[b], b)) if counts else None
     shares = [counts.get(b, 0) / total if total else 0.0 for b in range(5)]

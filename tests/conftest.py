@@ -45,13 +45,32 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per Parquet table of ``folder``."""
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for f in sorted(os.listdir(tables_dir)):
+    for f in sorted(os.listdir(folder)):
         if f.endswith(".parquet"):
             name = f[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    return duck_views(tables_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_tables_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys, when present."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_tables_dir):
+    return duck_views(odd_tables_dir)
