@@ -12,18 +12,18 @@ from pathlib import Path
 
 _USE = re.compile(r"@([a-z_0-9]+)@")
 
-_ROOT = Path(__file__).resolve().parent
+_ROOT = Path(__file__).resolve().parent.parent
 
 
 def sql_files() -> dict[str, Path]:
-    """Query name -> path of its SQL statement, across all query packages."""
+    """Query name -> path of its SQL statement, across the whole package."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
 def query_module(name: str) -> str:
     """Dotted module that defines the query of a SQL file."""
     rel = sql_files()[name].parent.relative_to(_ROOT)
-    return "lodgelens.plans." + ".".join(rel.parts) if rel.parts else "lodgelens.plans"
+    return ".".join((_ROOT.name,) + rel.parts)
 
 
 def read_sql(name: str, _seen: tuple[str, ...] = ()) -> str:
