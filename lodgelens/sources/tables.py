@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _AMENITIES = [
@@ -77,3 +78,62 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+# Text that pandas' CSV reader turns into a missing value by default; listing
+# exports written from data frames use these for empty cells.
+CSV_NULL_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+                "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str = "listings") -> DataFrame:
+    """A headed CSV export of table ``name``, typed like its Parquet form.
+
+    Every cell is read as text, so quoted newlines, doubled quotes and a
+    leading byte-order mark survive; in text columns the null markers above
+    become null, and other columns are cast with ``try_cast``, so a marker or
+    a malformed number gives null (``NaN`` stays NaN) instead of failing. A multi-line CSV file cannot be split,
+    so large exports are best converted to Parquet once with this reader.
+    """
+    target = schema(name)
+    # Without a schema every cell is text and columns are matched by header name,
+    # so exports with another column order or missing columns still load.
+    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    present = set(raw.columns)
+    cols = []
+    for f in target.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        text = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.when(~text.isin(CSV_NULL_MARKERS), text).alias(f.name))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
+            cols.append(F.from_json(text, f.dataType).alias(f.name))
+        else:
+            cols.append(text.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
+def write_table_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed UTF-8 CSV parts; nested columns are written as JSON text."""
+    cols = [F.to_json(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
+            for f in df.schema.fields]
+    df.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS) \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+
+
+def read_first_available(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Table ``name`` from the first of ``paths`` that exists (a later stage's output, then an earlier one)."""
+    for p in paths:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(p)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(jvm_path):
+            if p.endswith(".csv"):
+                return read_csv_table(spark, p, name)
+            return spark.read.schema(SCHEMAS[name]).parquet(p) if name in SCHEMAS else spark.read.parquet(p)
+    raise FileNotFoundError(f"none of {paths} exists")
