@@ -11,7 +11,7 @@ keeps a count per distinct value of a group. ``exact=False`` switches to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,8 +24,13 @@ def safe_rate(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
 
-def regression_aggs(actual: str = "actual", pred: str = "pred_vnd", exact: bool = True) -> list[Column]:
-    """n, mae, rmse, mape, rmsle, r2 and error percentiles with predictions floored at 0."""
+def regression_aggs(actual: str = "actual", pred: str = "pred_vnd", exact: bool = True,
+                    with_percentiles: bool = True) -> list[Column]:
+    """n, mae, rmse, mape, rmsle, r2 and error percentiles with predictions floored at 0.
+
+    With ``with_percentiles=False`` the two error percentiles are left out, to be
+    computed by :func:`metric_table` from :func:`regression_percentiles`.
+    """
     a = F.col(actual)
     p = F.greatest(F.col(pred), F.lit(0.0))
     err = F.abs(p - a)
@@ -40,13 +45,46 @@ def regression_aggs(actual: str = "actual", pred: str = "pred_vnd", exact: bool
         F.round(100 * F.avg(F.when(a > 0, err / a)), 4).alias("mape"),
         F.round(F.sqrt(F.avg(F.pow(F.log1p(p) - F.log1p(a), 2))), 6).alias("rmsle"),
         F.round(r2, 6).alias("r2"),
+    ] + ([
         F.round(pct(err, 0.5, exact), 2).alias("median_abs_error"),
         F.round(pct(err, 0.9, exact), 2).alias("p90_abs_error"),
-    ]
+    ] if with_percentiles else [])
+
+
+def regression_percentiles(actual: str = "actual", pred: str = "pred_vnd") -> list[tuple]:
+    """(alias, value, q, digits) of the absolute-error percentiles of :func:`regression_aggs`."""
+    err = F.abs(F.greatest(F.col(pred), F.lit(0.0)) - F.col(actual))
+    return [("median_abs_error", err, 0.5, 2), ("p90_abs_error", err, 0.9, 2)]
+
+
+def underprediction_percentiles(actual: str = "actual", pred: str = "pred_vnd") -> list[tuple]:
+    """(alias, value, q, digits) of the ratio and shortfall percentiles of :func:`underprediction_aggs`."""
+    a = F.col(actual)
+    p = F.greatest(F.col(pred), F.lit(0.0))
+    pos = a > 0
+    ratio = F.when(pos, p / a)
+    return [("median_ratio", ratio, 0.5, 6), ("p10_ratio", ratio, 0.1, 6),
+            ("p90_shortfall", F.when(pos, F.greatest(a - p, F.lit(0.0))), 0.9, 2)]
+
+
+def metric_table(df: DataFrame, keys: list[str], aggs: list[Column], percentiles: list[tuple]) -> DataFrame:
+    """``aggs`` per group of ``keys`` with the exact ``percentiles`` joined on.
+
+    The percentiles come from :func:`exact_percentiles`, so no group is ever
+    held in one aggregation buffer; a group without values gets null.
+    """
+    plain = df.groupBy(*keys).agg(*aggs)
+    if not percentiles:
+        return plain
+    found = exact_percentiles(df, keys, [(name, value, q) for name, value, q, _ in percentiles])
+    found = found.select(*keys, *[F.round(name, d).alias(name) for name, _, _, d in percentiles])
+    if keys:
+        return plain.join(found, keys, "left")
+    return plain.join(found, on=F.lit(True), how="left")
 
 
 def underprediction_aggs(actual: str = "actual", pred: str = "pred_vnd",
-                         exact: bool = True) -> list[Column]:
+                         exact: bool = True, with_percentiles: bool = True) -> list[Column]:
     """Under-rate, signed error, ratio percentiles, shortfall and severe count (actual > 0)."""
     a = F.col(actual)
     pos = a > 0
@@ -56,11 +94,12 @@ def underprediction_aggs(actual: str = "actual", pred: str = "pred_vnd",
         F.count_if(pos).alias("n_under_rows"),
         F.round(F.avg(F.when(pos, (p < a).cast("double"))), 6).alias("under_rate"),
         F.round(F.avg(F.when(pos, p - a)), 2).alias("mean_signed_error"),
+        F.count_if(pos & (ratio < 0.5)).alias("severe_count"),
+    ] + ([
         F.round(pct(ratio, 0.5, exact), 6).alias("median_ratio"),
         F.round(pct(ratio, 0.1, exact), 6).alias("p10_ratio"),
         F.round(pct(F.when(pos, F.greatest(a - p, F.lit(0.0))), 0.9, exact), 2).alias("p90_shortfall"),
-        F.count_if(pos & (ratio < 0.5)).alias("severe_count"),
-    ]
+    ] if with_percentiles else [])
 
 
 def binary_counts(truth: Column, decision: Column) -> list[Column]:
@@ -79,3 +118,54 @@ def binary_rates(df: DataFrame) -> DataFrame:
         "f1": F.round(safe_rate(2 * precision * recall, precision + recall), 6),
         "accuracy": F.round(safe_rate(c("tp") + c("tn"), c("tp") + c("fp") + c("fn") + c("tn")), 6),
     })
+
+
+# Exact percentiles with bounded memory -------------------------------------------------
+
+SKETCH_ACCURACY = 100_000
+_MARGIN = 5.0 / SKETCH_ACCURACY
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], specs: list[tuple[str, Column, float]],
+                      accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group without holding a group in one task.
+
+    ``specs`` holds (alias, value, q). ``F.percentile`` keeps every distinct
+    value of a group in one aggregation buffer, which does not fit for a
+    billion-row group of continuous errors. Here a quantile sketch per group
+    brackets the two ranks around q (n - 1) with a margin of a few times its
+    rank error; only the values inside the bracket are sorted, and the values
+    below it are merely counted. Groups under 4 x ``accuracy`` rows are
+    bracketed by their minimum and maximum, so they are sorted whole. The
+    result has one row per group with at least one non-null value.
+    """
+    k = keys or ["_all"]
+    out = None
+    for alias, value, q in specs:
+        base = df.select(*[F.col(c) for c in keys], value.alias("_v")) if keys else \
+            df.select(F.lit(0).alias("_all"), value.alias("_v"))
+        base = base.filter(F.col("_v").isNotNull())
+        stats = base.groupBy(*k).agg(
+            F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+            F.percentile_approx("_v", max(q - _MARGIN, 0.0), accuracy).alias("_alo"),
+            F.percentile_approx("_v", min(q + _MARGIN, 1.0), accuracy).alias("_ahi"))
+        small = F.col("_n") < 4 * accuracy
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        stats = stats.select(
+            *k, F.when(small, F.col("_min")).otherwise(F.col("_alo")).alias("_lo"),
+            F.when(small, F.col("_max")).otherwise(F.col("_ahi")).alias("_hi"),
+            F.floor(pos).alias("_r0"), F.ceil(pos).alias("_r1"), (pos - F.floor(pos)).alias("_frac"))
+        # One row per group: a broadcast when there are few groups, a shuffle join otherwise.
+        joined = base.join(stats, k)
+        below = joined.groupBy(*k).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+        inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        w = Window.partitionBy(*k).orderBy("_v")
+        ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, k) \
+            .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
+        picked = ranked.filter((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1"))) \
+            .groupBy(*k).agg(F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_v0"),
+                             F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
+                             F.first("_frac").alias("_frac"))
+        res = picked.select(*k, (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias(alias))
+        out = res if out is None else out.join(res, k, "full")
+    return out if keys else out.drop("_all")

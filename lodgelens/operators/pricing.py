@@ -187,7 +187,7 @@ def cohort_names(actual: Column) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def cohort_aggs(exact: bool = True) -> list[Column]:
+def cohort_aggs(exact: bool = True, with_percentiles: bool = True) -> list[Column]:
     a = F.col("actual")
     p = F.greatest(F.col("pred_vnd"), F.lit(0.0))
     n = F.count("*")
@@ -196,7 +196,8 @@ def cohort_aggs(exact: bool = True) -> list[Column]:
         n.alias("n"),
         F.round(F.avg(F.abs(p - a)), 2).alias("mae"),
         F.round(100 * F.avg(F.when(a > 0, F.abs(p - a) / a)), 4).alias("mape"),
-        F.round(Mx.pct(F.when(a > 0, p / a), 0.5, exact), 6).alias("median_ratio"),
+        *([F.round(Mx.pct(F.when(a > 0, p / a), 0.5, exact), 6).alias("median_ratio")]
+          if with_percentiles else []),
         F.round(F.count_if(F.col("is_high_route") == 1) / den, 6).alias("route_recall"),
         F.round(F.count_if(F.col("route") == TAIL_LIKE) / den, 6).alias("subroute_recall"),
         F.count_if(F.col("is_high_route") != 1).alias("route_misses"),

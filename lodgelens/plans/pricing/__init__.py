@@ -124,12 +124,15 @@ def regression_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, MAE, RMSE, MAPE, RMSLE, R-squared and error percentiles on held-out rows."""
-    return _test_errors(spark, tables_dir).agg(*Mx.regression_aggs())
+    out = Mx.metric_table(_test_errors(spark, tables_dir), [], Mx.regression_aggs(with_percentiles=False),
+                          Mx.regression_percentiles())
+    return out.select("n", "mae", "rmse", "mape", "rmsle", "r2", "median_abs_error", "p90_abs_error")
 
 
 def underprediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and how badly held-out predictions fall short of the actual price."""
-    out = _test_errors(spark, tables_dir).agg(*Mx.underprediction_aggs())
+    out = Mx.metric_table(_test_errors(spark, tables_dir), [], Mx.underprediction_aggs(with_percentiles=False),
+                          Mx.underprediction_percentiles())
     return out.select(F.col("n_under_rows").alias("n"), "under_rate", "mean_signed_error",
                       "median_ratio", "p10_ratio", "p90_shortfall", "severe_count")
 
@@ -145,8 +148,12 @@ def metrics_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("overall").alias("slice_type"), F.lit("<all>").alias("slice")),
         F.struct(F.lit("true_segment").alias("slice_type"), F.col("routing_segment").alias("slice")),
         F.struct(F.lit("route").alias("slice_type"), F.col("route").alias("slice")))))
-    agg = sliced.groupBy(F.col("_s.slice_type").alias("slice_type"), F.col("_s.slice").alias("slice")) \
-        .agg(*Mx.regression_aggs(), *Mx.underprediction_aggs())
+    sliced = sliced.withColumns({"slice_type": F.col("_s.slice_type"), "slice": F.col("_s.slice")})
+    wanted = {"median_abs_error", "median_ratio"}
+    agg = Mx.metric_table(
+        sliced, ["slice_type", "slice"],
+        Mx.regression_aggs(with_percentiles=False) + Mx.underprediction_aggs(with_percentiles=False),
+        [s for s in Mx.regression_percentiles() + Mx.underprediction_percentiles() if s[0] in wanted])
     slices = spark.createDataFrame(SEGMENT_SLICES, "slice_type string, slice string")
     out = slices.join(agg, ["slice_type", "slice"], "left")
     return out.select("slice_type", "slice", F.coalesce("n", F.lit(0)).alias("n"), "mae", "rmse",
@@ -157,7 +164,9 @@ def metrics_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def focus_cohort_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors and routing recall for overlapping price cohorts, from under 10M to 100M+."""
     df = _test_errors(spark, tables_dir).withColumn("cohort", F.explode(P.cohort_names(F.col("actual"))))
-    agg = df.groupBy("cohort").agg(*P.cohort_aggs())
+    ratio = F.when(F.col("actual") > 0, F.greatest(F.col("pred_vnd"), F.lit(0.0)) / F.col("actual"))
+    agg = Mx.metric_table(df, ["cohort"], P.cohort_aggs(with_percentiles=False),
+                          [("median_ratio", ratio, 0.5, 6)])
     names = spark.createDataFrame([(c[0],) for c in P.COHORTS], "cohort string")
     out = names.join(agg, "cohort", "left")
     return out.select("cohort", F.coalesce("n", F.lit(0)).alias("n"), "mae", "mape", "median_ratio",
