@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import WORD_CHARS
+from lodgelens.operators.metrics import exact_percentiles
 
 TOKEN_PATTERN = f"([{WORD_CHARS}]{{2,}})"
 
@@ -133,7 +134,8 @@ def market_context(df: DataFrame, key: str, band: str, split: str = "split") ->
 
 def cap_at_quantile(df: DataFrame, col: str, q: float = 0.99, split: str = "split") -> DataFrame:
     """Cap the training target at its q-th percentile; other rows keep their value."""
-    cap = df.filter(_is_train(split)).agg(F.percentile(col, q)).first()[0]
+    found = exact_percentiles(df.filter(_is_train(split)), [], [("cap", F.col(col), q)]).first()
+    cap = found["cap"] if found is not None else None
     out = df.withColumn("cap", F.lit(cap).cast("double"))
     return out.withColumn("target", F.when(_is_train(split), F.least(F.col(col), F.col("cap")))
                           .otherwise(F.col(col)))

@@ -70,6 +70,8 @@ def underprediction_percentiles(actual: str = "actual", pred: str = "pred_vnd")
 def metric_table(df: DataFrame, keys: list[str], aggs: list[Column], percentiles: list[tuple]) -> DataFrame:
     """``aggs`` per group of ``keys`` with the exact ``percentiles`` joined on.
 
+    ``percentiles`` holds (alias, value, q, digits); digits None keeps the
+    value unrounded.
     The percentiles come from :func:`exact_percentiles`, so no group is ever
     held in one aggregation buffer; a group without values gets null.
     """
@@ -77,7 +79,8 @@ def metric_table(df: DataFrame, keys: list[str], aggs: list[Column], percentiles
     if not percentiles:
         return plain
     found = exact_percentiles(df, keys, [(name, value, q) for name, value, q, _ in percentiles])
-    found = found.select(*keys, *[F.round(name, d).alias(name) for name, _, _, d in percentiles])
+    found = found.select(*keys, *[(F.col(name) if d is None else F.round(name, d)).alias(name)
+                                  for name, _, _, d in percentiles])
     if keys:
         return plain.join(found, keys, "left")
     return plain.join(found, on=F.lit(True), how="left")

@@ -104,25 +104,27 @@ def by_truth_prediction(segment: Column, blend: float = 0.35) -> Column:
 
 def fit_calibration(train: DataFrame, price: str = "price_vnd", pred: str = "pred_vnd",
                     max_multiplier: float = 2.5) -> DataFrame:
-    """One row of multipliers and floors fitted on training rows."""
+    """One row of multipliers and floors fitted on training rows.
+
+    The medians and floors are exact percentiles of possibly billions of
+    expensive rows, so they come from :func:`metrics.exact_percentiles`.
+    """
     p, y = F.col(price), F.col(pred)
     ratio = p / F.greatest(y, F.lit(1.0))
     high, tail = p >= HIGH_PRICE, p >= TAIL_PRICE
     mid = high & (p < TAIL_PRICE)
+    found = Mx.metric_table(train, [], [F.count("*").alias("_rows")], [
+        ("_high_ratio", F.when(high, ratio), 0.5, None), ("_tail_ratio", F.when(tail, ratio), 0.5, None),
+        ("mid_q10", F.when(mid, p), 0.1, 2), ("tail_q10", F.when(tail, p), 0.1, 2),
+        ("tail_q25", F.when(tail, p), 0.25, 2), ("tail_q40", F.when(tail, p), 0.4, 2)])
 
-    def multiplier(cond: Column) -> Column:
-        m = F.least(F.greatest(F.percentile(F.when(cond, ratio), 0.5), F.lit(1.0)),
-                    F.lit(max_multiplier))
+    def multiplier(col: str) -> Column:
+        m = F.least(F.greatest(F.col(col), F.lit(1.0)), F.lit(max_multiplier))
         return F.round(F.coalesce(m, F.lit(1.0)), 6)
 
-    return train.agg(
-        multiplier(high).alias("high_multiplier"),
-        multiplier(tail).alias("tail_multiplier"),
-        F.round(F.percentile(F.when(mid, p), 0.1), 2).alias("mid_q10"),
-        F.round(F.percentile(F.when(tail, p), 0.1), 2).alias("tail_q10"),
-        F.round(F.percentile(F.when(tail, p), 0.25), 2).alias("tail_q25"),
-        F.round(F.percentile(F.when(tail, p), 0.4), 2).alias("tail_q40"),
-    )
+    return found.select(multiplier("_high_ratio").alias("high_multiplier"),
+                        multiplier("_tail_ratio").alias("tail_multiplier"),
+                        "mid_q10", "tail_q10", "tail_q25", "tail_q40")
 
 
 def calibrate_two_level(pred: Column, high: Column, route_score: Column, rule_cutoff) -> tuple[Column, Column]:

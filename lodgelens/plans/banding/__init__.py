@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.prices import price_class_id
 from lodgelens.operators import banding as B
 from lodgelens.operators import listings as L
+from lodgelens.operators import metrics as Mx
 from lodgelens.operators import reports, run_reports
 
 from lodgelens.sources.tables import read_table
@@ -120,16 +121,16 @@ def error_pair_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, prices, nearness to cuts, confidence and typical traits of each band pair."""
     df = _judged_rows(spark, tables_dir)
     keys = ["experiment_name", "actual_class", "pred_class"]
-    agg = df.groupBy(*keys).agg(
+    agg = Mx.metric_table(df, keys, [
         F.count("*").alias("rows"),
         F.round(F.avg("price_vnd"), 2).alias("mean_price"),
-        F.round(F.percentile("price_vnd", 0.5), 2).alias("median_price"),
-        F.round(F.avg("is_near_boundary"), 6).alias("near_boundary_rate"),
-        F.percentile("confidence", 0.5).alias("median_confidence"),
-        F.percentile("margin", 0.5).alias("median_margin"),
-        F.percentile("stars", 0.5).alias("median_stars"),
-        F.percentile("luxury_tail_score", 0.5).alias("median_tail_score"),
-        F.percentile("max_persons", 0.5).alias("median_persons"))
+        F.round(F.avg("is_near_boundary"), 6).alias("near_boundary_rate")], [
+        ("median_price", F.col("price_vnd"), 0.5, 2),
+        ("median_confidence", F.col("confidence"), 0.5, None),
+        ("median_margin", F.col("margin"), 0.5, None),
+        ("median_stars", F.col("stars"), 0.5, None),
+        ("median_tail_score", F.col("luxury_tail_score").cast("double"), 0.5, None),
+        ("median_persons", F.col("max_persons").cast("double"), 0.5, None)])
     w = Window.partitionBy("experiment_name", "actual_class")
     agg = agg.withColumn("share_of_actual", F.when(F.col("actual_class") == F.col("pred_class"), F.lit(0.0))
                          .otherwise(F.col("rows") / F.sum("rows").over(w)))
