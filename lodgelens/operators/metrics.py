@@ -126,7 +126,8 @@ def binary_rates(df: DataFrame) -> DataFrame:
 # Exact percentiles with bounded memory -------------------------------------------------
 
 SKETCH_ACCURACY = 100_000
-_MARGIN = 5.0 / SKETCH_ACCURACY
+# Bracket half-width in sketch rank errors (1 / accuracy each).
+_MARGIN_ERRORS = 5.0
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], specs: list[tuple[str, Column, float]],
@@ -139,36 +140,44 @@ def exact_percentiles(df: DataFrame, keys: list[str], specs: list[tuple[str, Col
     brackets the two ranks around q (n - 1) with a margin of a few times its
     rank error; only the values inside the bracket are sorted, and the values
     below it are merely counted. Groups under 4 x ``accuracy`` rows are
-    bracketed by their minimum and maximum, so they are sorted whole. The
-    result has one row per group with at least one non-null value.
+    bracketed by their minimum and maximum, so they are sorted whole. All
+    specs share one pass: their values are stacked under a spec index that
+    joins the grouping key. The result has one row per group with at least
+    one non-null value in some spec.
     """
     k = keys or ["_all"]
-    out = None
-    for alias, value, q in specs:
-        base = df.select(*[F.col(c) for c in keys], value.alias("_v")) if keys else \
-            df.select(F.lit(0).alias("_all"), value.alias("_v"))
-        base = base.filter(F.col("_v").isNotNull())
-        stats = base.groupBy(*k).agg(
-            F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-            F.percentile_approx("_v", max(q - _MARGIN, 0.0), accuracy).alias("_alo"),
-            F.percentile_approx("_v", min(q + _MARGIN, 1.0), accuracy).alias("_ahi"))
-        small = F.col("_n") < 4 * accuracy
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        stats = stats.select(
-            *k, F.when(small, F.col("_min")).otherwise(F.col("_alo")).alias("_lo"),
-            F.when(small, F.col("_max")).otherwise(F.col("_ahi")).alias("_hi"),
-            F.floor(pos).alias("_r0"), F.ceil(pos).alias("_r1"), (pos - F.floor(pos)).alias("_frac"))
-        # One row per group: a broadcast when there are few groups, a shuffle join otherwise.
-        joined = base.join(stats, k)
-        below = joined.groupBy(*k).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-        inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        w = Window.partitionBy(*k).orderBy("_v")
-        ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, k) \
-            .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
-        picked = ranked.filter((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1"))) \
-            .groupBy(*k).agg(F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_v0"),
-                             F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
-                             F.first("_frac").alias("_frac"))
-        res = picked.select(*k, (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias(alias))
-        out = res if out is None else out.join(res, k, "full")
+    g = k + ["_s"]
+    stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("_s"), value.cast("double").alias("_v"))
+                                  for i, (_, value, _) in enumerate(specs)]))
+    lead = [F.col(c) for c in keys] if keys else [F.lit(0).alias("_all")]
+    base = df.select(*lead, stacked.alias("_x")).select(*k, "_x._s", "_x._v").filter(F.col("_v").isNotNull())
+    margin = _MARGIN_ERRORS / accuracy
+    fractions = [f for _, _, q in specs for f in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    stats = base.groupBy(*g).agg(
+        F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", fractions, accuracy).alias("_a"))
+    small = F.col("_n") < 4 * accuracy
+    q = F.element_at(F.array(*[F.lit(float(q)) for _, _, q in specs]), F.col("_s") + 1)
+    pos = q * (F.col("_n") - 1)
+    stats = stats.select(
+        *g, F.when(small, F.col("_min")).otherwise(F.element_at("_a", 2 * F.col("_s") + 1)).alias("_lo"),
+        F.when(small, F.col("_max")).otherwise(F.element_at("_a", 2 * F.col("_s") + 2)).alias("_hi"),
+        F.floor(pos).alias("_r0"), F.ceil(pos).alias("_r1"), pos.alias("_pos"))
+    # One row per group and spec: a broadcast when there are few groups, a shuffle join otherwise.
+    joined = base.join(stats, g)
+    below = joined.groupBy(*g).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    w = Window.partitionBy(*g).orderBy("_v")
+    ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, g) \
+        .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
+    picked = ranked.filter((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1"))) \
+        .groupBy(*g).agg(F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_v0"),
+                         F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
+                         F.first("_pos").alias("_pos"), F.first("_r0").alias("_r0"),
+                         F.first("_r1").alias("_r1"))
+    # The same interpolation formula as Spark's exact percentile, to the last bit.
+    value = F.when(F.col("_r0") == F.col("_r1"), F.col("_v0")).otherwise(
+        (F.col("_r1") - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - F.col("_r0")) * F.col("_v1"))
+    out = picked.groupBy(*k).agg(*[F.max(F.when(F.col("_s") == i, value)).alias(alias)
+                                   for i, (alias, _, _) in enumerate(specs)])
     return out if keys else out.drop("_all")
