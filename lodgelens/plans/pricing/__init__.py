@@ -313,6 +313,10 @@ def _sweep_metrics(df: DataFrame, keys: list[str], mid: bool) -> DataFrame:
                             / F.greatest(F.count_if(tail), F.lit(1)), 6).alias("subroute_recall"))
     else:
         aggs.append(F.count_if(high & (F.col("is_high_route") != 1)).alias("route_misses"))
-    aggs += [F.round(F.coalesce(F.percentile(F.when(tail, p / a), 0.5), F.lit(0.0)), 6).alias("tail_median_ratio"),
-             F.count_if(tail & (p / a < 0.5)).alias("tail_severe_count")]
-    return df.groupBy(*[F.col("_g")[k].alias(k) for k in keys]).agg(*aggs)
+    aggs.append(F.count_if(tail & (p / a < 0.5)).alias("tail_severe_count"))
+    df = df.withColumns({k: F.col("_g")[k] for k in keys})
+    out = Mx.metric_table(df, keys, aggs, [("tail_median_ratio", F.when(tail, p / a), 0.5, 6)])
+    order = ["n", "mae", "mid_mape" if mid else "low_mape", "route_recall",
+             "subroute_recall" if mid else "route_misses"]
+    return out.select(*keys, *order, F.coalesce("tail_median_ratio", F.lit(0.0)).alias("tail_median_ratio"),
+                      "tail_severe_count")
