@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.prices import price_from_log
 from lodgelens.operators import encoders as E
+from lodgelens.operators import metrics as Mx
 
 NUMERIC_FEATURES = [
     "star_rating_clean", "star_unknown", "review_score", "max_persons", "amenities_count",
@@ -57,7 +58,8 @@ class FittedFeatures:
 
 
 def fit_features(train: DataFrame, spec: FeatureSpec = FeatureSpec()) -> FittedFeatures:
-    medians = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in spec.numeric]).first().asDict()
+    found = Mx.exact_percentiles(train, [], [(c, F.col(c).cast("double"), 0.5) for c in spec.numeric]).first()
+    medians = {c: (found[c] if found is not None else None) for c in spec.numeric}
     filled = E.impute(train, medians, [], spec.categorical)
     filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in spec.numeric})
     stages = [StringIndexer(inputCols=spec.categorical, outputCols=[f"{c}_ix" for c in spec.categorical],

@@ -254,7 +254,7 @@ def regression_quality(pred: DataFrame, truth: DataFrame) -> DataFrame:
 
 def median_baseline_mae(spark: SparkSession, tables_dir: str) -> float:
     train, test = _train_test(spark, tables_dir)
-    med = train.agg(F.percentile("price_vnd", 0.5)).first()[0]
+    med = Mx.exact_percentiles(train, [], [("median", F.col("price_vnd"), 0.5)]).first()["median"]
     return float(test.agg(F.avg(F.abs(F.col("price_vnd") - F.lit(med)))).first()[0])
 
 
