@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import bpe, exact_dedup, language
+from lodgelens.llm import bpe, exact_dedup, language, ngram_join
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and which document of each group stays."""
     return exact_dedup.exact_groups(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more on five-word shingles."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))
