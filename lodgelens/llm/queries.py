@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import bpe, exact_dedup, language, ngram_join
+from lodgelens.llm import bpe, exact_dedup, language, mixing, ngram_join
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 or more on five-word shingles."""
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling probability of every document for balanced source, language and topic weights."""
+    return mixing.sampling_rates(_table(spark, tables_dir, "documents"))
