@@ -23,31 +23,36 @@ from lodgelens.session import work_dir
 LEAST_LANGUAGE_SCORE = 0.4
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept_id")).distinct(),
-                     F.col("doc_id") == F.col("_kept_id"), "left_semi")
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't in ``dropped``.
+
+    The ids are written first, so that Spark knows their size: few enough are
+    broadcast, and the texts then stay where they are.
+    """
+    path = work_dir(docs.sparkSession, "dropped")
+    dropped.select(F.col("doc_id").alias("_dropped_id")).distinct().write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), F.col("doc_id") == F.col("_dropped_id"), "left_anti")
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language stays unclear."""
     found = language.identify(docs, language.fit_sample(docs))
-    return _only(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
+    return _without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the longest original of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_groups(docs).where("kept"))
+    return _without(docs, exact_dedup.exact_groups(docs).where("NOT kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of linked texts."""
-    return _only(docs, ngram_join.near_duplicates(docs).where("doc_id = component_id"))
+    return _without(docs, ngram_join.near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents to the target weights."""
-    return _only(docs, mixing.sampling_rates(docs).where("sampled"))
+    return _without(docs, mixing.sampling_rates(docs).where("NOT sampled"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ UNDETERMINED = "und"
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
 _CHAIN = 64  # words per chain; every word of a text belongs to exactly one chain
-_FEATURES = 24  # feature slots per word
 _KNOWN_WORDS = 400_000  # distinct words kept per Python worker
 
 
@@ -37,12 +36,11 @@ def words_of(text: str) -> list[str]:
 
 
 def word_features(word: str, lexicon: dict[str, int], dim: int) -> list[int]:
-    """Feature numbers of a word: up to three prefixes and suffixes, n-grams of two and three, lexicon entry."""
-    padded = f"<{word[:40]}>"
-    names = [f"p{word[:k]}" for k in (1, 2, 3)] + [f"s{word[-k:]}" for k in (1, 2, 3)]
-    names += [padded[i:i + k] for k in (3, 2) for i in range(len(padded) - k + 1)]
-    found = [zlib.crc32(n.encode()) % dim for n in names[:_FEATURES - 1]]
-    return found + [dim + lexicon.get(word, len(lexicon))]
+    """Feature numbers of a word: up to three prefixes and suffixes, n-grams of two and three bytes, lexicon entry."""
+    w, crc = word[:40].encode(), zlib.crc32
+    found = [crc(w[:1], 1), crc(w[:2], 1), crc(w[:3], 1), crc(w[-1:], 2), crc(w[-2:], 2), crc(w[-3:], 2)]
+    found += [crc(w[i:i + 3]) for i in range(min(len(w) - 2, 12))] + [crc(w[i:i + 2]) for i in range(min(len(w) - 1, 8))]
+    return [f % dim for f in found] + [dim + lexicon.get(word, len(lexicon))]
 
 
 @dataclass
