@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import bpe, exact_dedup, language, mixing, ngram_join
+from lodgelens.llm import bpe, exact_dedup, language, mixing, ngram_join, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling probability of every document for balanced source, language and topic weights."""
     return mixing.sampling_rates(_table(spark, tables_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
