@@ -10,7 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import bpe, exact_dedup, language, mixing, ngram_join, vectors
+from lodgelens.llm import (
+    bpe, chat, exact_dedup, language, licenses, mixing, ngram_join, token_counts, url_filters, vectors,
+)
+from lodgelens.llm.components import stored
+from lodgelens.session import work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +61,46 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+# Hosts and paths that are allowed or blocked outright.
+URL_RULES = [
+    url_filters.Rule("allow", "org/"),
+    url_filters.Rule("block", "example.org/es/"),
+    url_filters.Rule("block", "example.org/en/1"),
+    url_filters.Rule("allow", "com/fr/"),
+    url_filters.Rule("block", "com/de/"),
+]
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with the words that differ from the licence's own."""
+    return licenses.find_notices(_table(spark, tables_dir, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a training text for each of its participants."""
+    return chat.perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens and documents by source and language after three batches of changes.
+
+    Documents are booked on arrival with an estimate from their length,
+    revised to the exact count once encoded, and taken out again when they are
+    labelled toxic.
+    """
+    folder = work_dir(spark, "token_totals")
+    docs = _table(spark, tables_dir, "documents").where("doc_id IS NOT NULL")
+    exact = stored(bpe.encode(docs, bpe.read_spec(tokenizer_file()), with_ids=False).select("doc_id", "n_tokens"), f"{folder}/exact")
+    estimate = F.ceil(F.coalesce("n_chars", F.lit(0)) / 4).cast("bigint")
+    facts = docs.select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), estimate.alias("estimate"))
+    counted = facts.join(exact, "doc_id").withColumnRenamed("n_tokens", "tokens")
+    toxic = _table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id").distinct()
+    totals = token_counts.TokenTotals(spark, f"{folder}/totals")
+    totals.commit("arrival", facts.withColumn("change", F.lit("insert")).withColumn("tokens", F.col("estimate"))
+                  .withColumn("old_tokens", F.lit(0)))
+    totals.commit("encoding", counted.withColumn("change", F.lit("revise")).withColumn("old_tokens", F.col("estimate")))
+    totals.commit("removal", counted.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete"))
+                  .withColumn("old_tokens", F.lit(0)))
+    return totals.read()
