@@ -37,3 +37,13 @@ def nan_to_null(col: str | Column) -> Column:
     """Treat NaN in a double column as null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+def one_json_object(text: Column) -> Column:
+    """The members of a JSON object as text by name; null unless ``text`` is one object and nothing else.
+
+    A lone object may be followed by anything when parsed as such, so it is
+    parsed as the only element of a list.
+    """
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"mode": "PERMISSIVE"})
+    return F.when(F.size(members) == 1, members[0])

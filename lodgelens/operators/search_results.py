@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.text import one_json_object
+
 UNKNOWN_NAME = "Unknown stay"
 DEFAULT_QUALITY = 0.5
 _NUMERIC = r"^\s*-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
@@ -38,7 +40,7 @@ def _string_list(name: str) -> Column:
 def normalize(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(candidates, quarantine) from a search-result table with a JSON ``payload``."""
     rows = results.dropDuplicates(["result_id"]).withColumn(
-        "_m", F.from_json(F.col("payload"), "map<string,string>"))
+        "_m", one_json_object(F.col("payload")))
     bad = rows.filter(F.col("_m").isNull()).select(
         "result_id", "request_id", "provider", "fetched_at", "payload",
         F.lit("payload is not one valid JSON object").alias("error"))

@@ -36,16 +36,33 @@ def quarantine(clean: DataFrame) -> DataFrame:
     return clean.filter(~F.col("price_ok")).withColumn("quarantine_reason", reason)
 
 
+def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records set aside for lack of a usable price, with the reason and the day of their delivery."""
+    rejected = quarantine(clean_listings(read_table(spark, tables_dir, "listings")))
+    return rejected.select(
+        "listing_id", "hotel_id", "block_id", "price_vnd",
+        F.when(F.col("price_vnd").isNull(), "missing").otherwise("not_positive").alias("reason"),
+        F.to_date("ingested_at").alias("delivery_date"))
+
+
+def rejected_shares(clean: DataFrame) -> DataFrame:
+    """(delivery_date, listings, rejected, share): one delivery is everything ingested on one UTC day."""
+    return (clean.groupBy(F.to_date("ingested_at").alias("delivery_date"))
+            .agg(F.count("*").alias("listings"), F.count_if(~F.col("price_ok")).alias("rejected"))
+            .withColumn("share", F.col("rejected") / F.col("listings")))
+
+
 def ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean typed listing table, one row per delivered record."""
     return clean_listings(read_table(spark, tables_dir, "listings")).select(*INGEST_COLUMNS)
 
 
 def write_ingested(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the clean table and the quarantine as Parquet; a rerun replaces, never appends."""
+    """Write the clean table, the quarantine and each delivery's rejected share as Parquet; a rerun replaces, never appends."""
     clean = clean_listings(read_table(spark, tables_dir, "listings"))
     clean.write.mode("overwrite").parquet(f"{out_dir}/listings_clean")
     quarantine(clean).write.mode("overwrite").parquet(f"{out_dir}/listings_quarantine")
+    rejected_shares(clean).write.mode("overwrite").parquet(f"{out_dir}/rejected_shares")
 
 
 def listing_current_snapshot(spark: SparkSession, tables_dir: str, deliveries: int = 1) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions import rules
-from lodgelens.functions.prices import price_from_log, valid_price
+from lodgelens.functions.prices import (
+    PRICE_CLASS_LABELS, price_class_id, price_class_label, price_from_log, valid_price,
+)
 from lodgelens.operators import listings as L
 from lodgelens.operators import reports
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.tables import read_delivered, read_table
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,12 +26,12 @@ def _features(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 def detect_binary_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amenity flag columns that hold only 0, 1 or null over all rows."""
-    return L.detect_binary_columns(_listings(spark, tables_dir))
+    return L.detect_binary_columns(read_delivered(spark, tables_dir, "listings"))
 
 
 def drop_leakage_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Modelling role of every listing column and whether training drops it."""
-    roles = L.column_roles(_listings(spark, tables_dir).schema)
+    roles = L.column_roles(read_delivered(spark, tables_dir, "listings").schema)
     return spark.createDataFrame(roles, "column_name string, role string, dropped boolean")
 
 
@@ -40,6 +42,19 @@ def price_class(spark: SparkSession, tables_dir: str) -> DataFrame:
         "listing_id", "price_vnd", "price_class_id", "price_class_label", "stage_class")
 
 
+def price_band_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and their share per price band for every crawl month; empty bands are shown too."""
+    df = L.valid_listings(_listings(spark, tables_dir).select("listing_id", "price_vnd", "crawled_at"))
+    month = F.trunc(F.to_date("crawled_at"), "month").alias("crawl_month")
+    counts = df.groupBy(month).agg(F.count("*").alias("all"), *[
+        F.count_if(price_class_id(F.col("price_vnd")) == i).alias(f"band_{i}") for i in range(len(PRICE_CLASS_LABELS))])
+    bands = F.explode(F.array(*[F.struct(F.lit(i).alias("id"), F.col(f"band_{i}").alias("n"))
+                                for i in range(len(PRICE_CLASS_LABELS))])).alias("band")
+    return counts.select("crawl_month", "all", bands).select(
+        "crawl_month", F.col("band.id").alias("price_class_id"), price_class_label(F.col("band.id")).alias("price_class_label"),
+        F.col("band.n").alias("listings"), (F.col("band.n") / F.col("all")).alias("share"))
+
+
 def price_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting segment of every listing, Unknown for missing or negative prices."""
     df = L.distinct_listings(_listings(spark, tables_dir).select("listing_id", "price_vnd"))

@@ -122,3 +122,10 @@ def normalize_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw web-search payloads parsed into the candidate schema; unparseable rows left out."""
     parsed, _ = normalize(read_table(spark, tables_dir, "search_results"))
     return parsed
+
+
+def write_search_results(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the parsed candidates, and the unparseable records with their error as a quarantine table."""
+    parsed, rejected = normalize(read_table(spark, tables_dir, "search_results"))
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/candidates")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/search_quarantine")

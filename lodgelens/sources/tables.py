@@ -80,6 +80,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Table ``name`` at ``path`` as a stream of its files, whether it is one file or a folder of them."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 100)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place)
+    if status.isFile():  # streams read folders only
+        reader, path = reader.option("pathGlobFilter", place.getName()), place.getParent().toString()
+    return reader.parquet(path)
+
+
+def read_delivered(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``read_table`` with the columns that the files have besides the declared ones."""
+    declared = schema(name)
+    extra = [f for f in spark.read.parquet(table_path(tables_dir, name)).schema.fields if f.name not in declared.names]
+    return spark.read.schema(T.StructType(declared.fields + extra)).parquet(table_path(tables_dir, name))
+
+
 # Text that pandas' CSV reader turns into a missing value by default; listing
 # exports written from data frames use these for empty cells.
 CSV_NULL_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",

@@ -1,9 +1,10 @@
 """Per-city, per-crawl-day listing counts and prices from the listing stream.
 
-Records arriving more than two days after their crawl are late: they go to
-a separate output and are left out of the counts. Duplicated deliveries
-are dropped within the watermark, and the aggregate is kept in the state
-store, so a restart from the checkpoint counts no record twice.
+Every micro-batch stores its records in a folder named by the batch id, the
+ones that arrived more than two days after their crawl marked as late. A
+replayed batch rewrites its own folder only, so a restart from the checkpoint
+counts nothing twice, and no record is lost whatever order the files come in.
+Copies of a record are told apart when the totals are read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.prices import valid_price
 from lodgelens.operators.listings import category
 from lodgelens.session import work_dir
-from lodgelens.sources.tables import schema
+from lodgelens.sources.tables import stream_table, table_path
 
 LATE_AFTER_SECONDS = 172_800
 
@@ -23,33 +24,34 @@ def is_late(ingested: str = "ingested_at", crawled: str = "crawled_at"):
     return (F.unix_micros(F.col(ingested)) - F.unix_micros(F.col(crawled))) > LATE_AFTER_SECONDS * 1_000_000
 
 
-def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-        file_glob: str = "*.parquet") -> None:
-    """Run the stream over the files of folder ``source`` available now, then stop."""
-    stream = (spark.readStream.schema(schema("listings")).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", file_glob).parquet(source)
-              .withWatermark("ingested_at", "2 days")
-              .dropDuplicatesWithinWatermark(["listing_id"]))
-    late = stream.filter(is_late())
-    on_time = stream.filter(~is_late() & valid_price(F.col("price_vnd")))
-    late_q = (late.writeStream.format("parquet").option("path", f"{out_dir}/late")
-              .option("checkpointLocation", f"{checkpoint}/late").trigger(availableNow=True).start())
-    counts = (on_time.groupBy(category("city").alias("city"), F.to_date("crawled_at").alias("crawl_date"))
-              .agg(F.count("*").alias("listings"), F.percentile("price_vnd", 0.5).alias("median_price"),
-                   F.max("price_vnd").alias("max_price")))
+def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> None:
+    """Run the stream over the files of table ``source`` (a file or a folder) available now, then stop."""
+    stream = stream_table(spark, source, "listings")
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/totals")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("late", is_late()).write.mode("overwrite").partitionBy("late").parquet(
+            f"{out_dir}/batch_id={batch_id}")
 
-    totals_q = (counts.writeStream.outputMode("complete").foreachBatch(write_totals)
-                .option("checkpointLocation", f"{checkpoint}/totals").trigger(availableNow=True).start())
-    late_q.awaitTermination()
-    totals_q.awaitTermination()
+    (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def records(spark: SparkSession, out_dir: str, late: bool) -> DataFrame:
+    """Stored records on one side of the two-day limit, each listing_id once."""
+    stored = spark.read.option("basePath", out_dir).parquet(out_dir)
+    return stored.where(F.col("late") == late).dropDuplicates(["listing_id"]).drop("late", "batch_id")
+
+
+def totals(on_time: DataFrame) -> DataFrame:
+    """Listings, median and highest price per city and crawl day of records with a usable price."""
+    return (on_time.where(valid_price(F.col("price_vnd")))
+            .groupBy(category("city").alias("city"), F.to_date("crawled_at").alias("crawl_date"))
+            .agg(F.count("*").alias("listings"), F.percentile("price_vnd", 0.5).alias("median_price"),
+                 F.max("price_vnd").alias("max_price")))
 
 
 def listing_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-city, per-day counts, medians and maxima after the stream has been read."""
     root = work_dir(spark, "listing_price_stream")
-    run(spark, tables_dir, f"{root}/out", f"{root}/checkpoints", file_glob="listings.parquet")
-    return spark.read.parquet(f"{root}/out/totals").select("city", "crawl_date", "listings", "median_price",
-                                                           "max_price")
+    run(spark, table_path(tables_dir, "listings"), f"{root}/records", f"{root}/checkpoint")
+    return totals(records(spark, f"{root}/records", late=False))

@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import recommend as R
 from lodgelens.session import work_dir
-from lodgelens.sources.tables import read_table, schema
+from lodgelens.sources.tables import read_table, stream_table, table_path
 
 
 def _answered(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(out_dir)
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
+    done = spark.read.parquet(out_dir)
     return done.filter(F.col("batch_id") < before_batch).select("request_id").distinct()
 
 
 def run(spark: SparkSession, source: str, candidates: DataFrame, out_dir: str, checkpoint: str,
-        k: int = 5, file_glob: str = "*.parquet") -> None:
-    """Answer the request files of folder ``source`` available now, then stop."""
-    stream = (spark.readStream.schema(schema("requests")).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", file_glob).parquet(source))
+        k: int = 5) -> None:
+    """Answer the requests of table ``source`` (a file or a folder) available now, then stop."""
+    stream = stream_table(spark, source, "requests")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["request_id"])
@@ -47,7 +46,7 @@ def run(spark: SparkSession, source: str, candidates: DataFrame, out_dir: str, c
 def recommend_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers of the request stream after it has been read: five stays per request."""
     root = work_dir(spark, "recommend_request_stream")
-    run(spark, tables_dir, read_table(spark, tables_dir, "candidates"), f"{root}/answers",
-        f"{root}/checkpoint", file_glob="requests.parquet")
+    run(spark, table_path(tables_dir, "requests"), read_table(spark, tables_dir, "candidates"), f"{root}/answers",
+        f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/answers").select("request_id", "rank", "candidate_id", "score",
                                                         "reasons", "tradeoffs")
