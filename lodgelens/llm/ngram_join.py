@@ -285,7 +285,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     """
     folder = work_dir(docs.sparkSession, "ngram_join")
     sets = stored(shingle_sets(docs.where("doc_id IS NOT NULL"), percent, words), f"{folder}/sets")
-    first = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that joins on it can split the rows of a large group of equal sets.
+    first = stored(sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{folder}/first")
     able = stored(sets.where("shared IS NOT NULL").join(first, "set_key").where("doc_id = first_id")
                   .dropDuplicates(["doc_id"]).drop("set_key", "first_id"), f"{folder}/able")
     entries = stored(prefixes(able, percent), f"{folder}/entries")
