@@ -4,11 +4,14 @@ Vectors are normalised. Each of several tables projects them on random
 normal directions and quantises the projections; vectors at a small Euclidean
 distance fall into the same cell of a table with high probability. The members
 of a cell are compared exactly, in blocks of bounded size, by matrix products.
-A pair that meets in several tables counts in the first of them.
+A pair that meets in several tables counts in the first of them. Equal vectors
+are compared once, with their number.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,11 +37,12 @@ def cells(unit: np.ndarray, tables: int = TABLES, projections: int = PROJECTIONS
     return (named ^ (named >> np.uint64(29))).view(np.int64)
 
 
-_HASHED = pa.schema([("vec_id", pa.int64()), ("unit", pa.list_(pa.float64())), ("names", pa.list_(pa.int64()))])
+_HASHED = pa.schema([("vec_id", pa.int64()), ("unit", pa.list_(pa.float64())), ("names", pa.list_(pa.int64())),
+                     ("print", pa.string())])
 
 
 def hashed(vectors: DataFrame) -> DataFrame:
-    """(vec_id, unit, names) of every usable vector: not null or zero, all components finite."""
+    """(vec_id, unit, names, print) of every usable vector: not null or zero, all components finite."""
 
     def run(batches):
         for batch in batches:
@@ -51,10 +55,11 @@ def hashed(vectors: DataFrame) -> DataFrame:
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(list(unit), pa.list_(pa.float64())),
-                     pa.array(list(cells(unit)), pa.list_(pa.int64()))], schema=_HASHED)
+                     pa.array(list(cells(unit)), pa.list_(pa.int64())),
+                     pa.array([hashlib.blake2b(v.tobytes(), digest_size=16).hexdigest() for v in unit])], schema=_HASHED)
 
     return vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).mapInArrow(
-        run, "vec_id BIGINT, unit ARRAY<DOUBLE>, names ARRAY<BIGINT>")
+        run, "vec_id BIGINT, unit ARRAY<DOUBLE>, names ARRAY<BIGINT>, print STRING")
 
 
 def _compare(least: float):
@@ -78,7 +83,8 @@ def _compare(least: float):
         for t in range(table):
             new &= names[x, t] != names[y, t]
         x, y = x[new], y[new]
-        links = np.bincount(np.concatenate([x, y]), minlength=len(ids))
+        copies = rows["copies"].to_numpy()
+        links = np.bincount(np.concatenate([x, y]), copies[np.concatenate([y, x])], len(ids)).astype(np.int64)
         # The smallest neighbour of each vector, repeated until it settles: links within the block pair as a few rows.
         low = np.arange(len(ids))
         while len(x):
@@ -107,7 +113,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     no task holds more than two blocks, however many vectors are alike.
     """
     folder = work_dir(vectors.sparkSession, "vectors")
-    units = stored(hashed(vectors.where("vec_id IS NOT NULL")).dropDuplicates(["vec_id"]), f"{folder}/units")
+    usable = stored(hashed(vectors.where("vec_id IS NOT NULL")).dropDuplicates(["vec_id"]), f"{folder}/usable")
+    same = stored(usable.groupBy("print").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), f"{folder}/same")
+    units = stored(usable.drop("print").join(same.select("vec_id", "copies"), "vec_id"), f"{folder}/units")
     places = units.select("vec_id", F.size("unit").alias("dim"), F.posexplode("names").alias("table", "cell"))
     full = (places.groupBy("table", "cell", "dim").agg(F.count("*").alias("members")).where("members > 1")
             .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")))
@@ -119,9 +127,15 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     found = stored(spread.join(units, "vec_id").groupBy("table", "cell", "dim", "block_a", "block_b")
                    .applyInArrow(_compare(least_cosine), "vec_id BIGINT, links BIGINT, near_id BIGINT"), f"{folder}/links")
     labels = components(found.select(F.col("vec_id").alias("a"), F.col("near_id").alias("b"))).withColumnRenamed("id", "vec_id")
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    return (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id")).where("vec_id IS NOT NULL").distinct()
-            .join(counts, "vec_id", "left").join(labels, "vec_id", "left")
+    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    facts = stored(same.join(counts, "vec_id", "left").join(labels, "vec_id", "left").select(
+        "print", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component")), f"{folder}/facts")
+    # Unusable vectors get a key of their own, so that they don't meet in one task.
+    rows = (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id")).where("vec_id IS NOT NULL").distinct()
+            .join(usable.select("vec_id", "print"), "vec_id", "left")
+            .withColumn("print", F.coalesce("print", F.col("vec_id").cast("string"))))
+    return (rows.join(facts, "print", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -191,6 +191,13 @@ def test_vector_links_equal_brute_force(spark):
     assert {got[i].component_id for i in range(700)} == {0}
 
 
+def test_equal_vectors_count_each_other(spark):
+    rows = [(i, [3.0, 4.0, 0.0]) for i in range(10, 40)] + [(5, [3.0, 4.0, 0.1]), (1, [0.0, 0.0, 1.0])]
+    got = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert {(got[i].n_links, got[i].component_id) for i in range(10, 40)} == {(30, 5)}
+    assert (got[5].n_links, got[5].kept, got[1].n_links, got[1].kept) == (30, True, 0, True)
+
+
 def test_token_totals_count_each_batch_once(spark):
     totals = token_counts.TokenTotals(spark, work_dir(spark, "totals-test"))
     make = lambda rows: spark.createDataFrame(rows, "source string, lang string, tokenizer string, change string, tokens long, old_tokens long")
