@@ -184,16 +184,21 @@ def fit(texts: list[str], langs: list[str], dim: int = 1 << 15, lexicon_size: in
 
 
 def fit_sample(labelled: DataFrame, sample_docs: int = 2000, sample_chars: int = 2000) -> ChainModel:
-    """Fit on at most ``sample_docs`` rows of ``labelled`` (text, lang), chosen by a hash of their text.
+    """Fit on at most ``sample_docs`` different texts of ``labelled`` (text, lang), chosen by a hash of text and language.
 
-    Rows without a language or text teach nothing. The first
-    ``sample_chars`` characters of a sampled text are used.
+    Rows without a language or text teach nothing, and copies of a text count
+    once. The first ``sample_chars`` characters of a sampled text are used. Only
+    rows in a share of the hash range that holds about twice the sample are
+    gathered, so what reaches the driver doesn't grow with the table.
     """
     rows = (labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-            .where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-            .select(F.xxhash64("text", "lang").alias("h"), F.substring("text", 1, sample_chars).alias("text"), "lang")
-            .orderBy("h", "lang", "text").limit(sample_docs).collect())
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+            .where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").withColumn("h", F.xxhash64("text", "lang")))
+    texts = rows.agg(F.approx_count_distinct("h")).first()[0]
+    edge = min(1.0, 2 * sample_docs / max(1, texts))
+    picked = (rows.where(F.shiftrightunsigned("h", 11) < F.lit(edge * (1 << 53)))
+              .select("h", F.substring("text", 1, sample_chars).alias("text"), "lang").dropDuplicates(["h"])
+              .orderBy("h").limit(sample_docs).collect())
+    return fit([r["text"] for r in picked], [r["lang"] for r in picked])
 
 
 def judge(model: ChainModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
