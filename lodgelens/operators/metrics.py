@@ -137,13 +137,14 @@ def exact_percentiles(df: DataFrame, keys: list[str], specs: list[tuple[str, Col
     ``specs`` holds (alias, value, q). ``F.percentile`` keeps every distinct
     value of a group in one aggregation buffer, which does not fit for a
     billion-row group of continuous errors. Here a quantile sketch per group
-    brackets the two ranks around q (n - 1) with a margin of a few times its
-    rank error; only the values inside the bracket are sorted, and the values
-    below it are merely counted. Groups under 4 x ``accuracy`` rows are
-    bracketed by their minimum and maximum, so they are sorted whole. All
-    specs share one pass: their values are stacked under a spec index that
-    joins the grouping key. The result has one row per group with at least
-    one non-null value in some spec.
+    proposes a narrow bracket around q (n - 1), and the values below it and
+    up to its end are counted. Those counts tell for certain which of the
+    three ranges hold the wanted ranks, so a bracket that misses costs time
+    but not the answer. The values of these ranges are counted per distinct
+    value, and only the distinct values are sorted, however many ties there
+    are. All specs share one pass: their values are stacked under a spec index
+    that joins the grouping key. The result has one row per group with at
+    least one non-null value in some spec.
     """
     k = keys or ["_all"]
     g = k + ["_s"]
@@ -153,31 +154,25 @@ def exact_percentiles(df: DataFrame, keys: list[str], specs: list[tuple[str, Col
     base = df.select(*lead, stacked.alias("_x")).select(*k, "_x._s", "_x._v").filter(F.col("_v").isNotNull())
     margin = _MARGIN_ERRORS / accuracy
     fractions = [f for _, _, q in specs for f in (max(q - margin, 0.0), min(q + margin, 1.0))]
-    stats = base.groupBy(*g).agg(
-        F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_a"))
-    small = F.col("_n") < 4 * accuracy
     q = F.element_at(F.array(*[F.lit(float(q)) for _, _, q in specs]), F.col("_s") + 1)
     pos = q * (F.col("_n") - 1)
-    stats = stats.select(
-        *g, F.when(small, F.col("_min")).otherwise(F.element_at("_a", 2 * F.col("_s") + 1)).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.element_at("_a", 2 * F.col("_s") + 2)).alias("_hi"),
+    v, lo, hi, first, last, below, upto, end = map(F.col, ("_v", "_lo", "_hi", "_r0", "_r1", "_below", "_upto", "_end"))
+    brackets = base.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", fractions, accuracy).alias("_a")).select(
+        *g, F.element_at("_a", 2 * F.col("_s") + 1).alias("_lo"), F.element_at("_a", 2 * F.col("_s") + 2).alias("_hi"),
         F.floor(pos).alias("_r0"), F.ceil(pos).alias("_r1"), pos.alias("_pos"))
     # One row per group and spec: a broadcast when there are few groups, a shuffle join otherwise.
-    joined = base.join(stats, g)
-    below = joined.groupBy(*g).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*g).orderBy("_v")
-    ranked = inside.withColumn("_rn", F.row_number().over(w)).join(below, g) \
-        .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
-    picked = ranked.filter((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1"))) \
-        .groupBy(*g).agg(F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_v0"),
-                         F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
-                         F.first("_pos").alias("_pos"), F.first("_r0").alias("_r0"),
-                         F.first("_r1").alias("_r1"))
+    counted = base.join(brackets, g).groupBy(*g).agg(F.count_if(v < lo).alias("_below"), F.count_if(v <= hi).alias("_upto"))
+    ranges = brackets.join(counted, g)
+    wanted = F.when(v < lo, first < below).when(v <= hi, (first < upto) & (last >= below)).otherwise(last >= upto)
+    values = base.join(ranges, g).filter(wanted).groupBy(*g, "_v").agg(F.count("*").alias("_c"))
+    before = F.when(first < below, 0).when(first < upto, below).otherwise(upto)
+    running = F.sum("_c").over(Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = values.join(ranges, g).withColumn("_end", before + running)
+    at = lambda rank: F.max(F.when((end - F.col("_c") <= rank) & (rank < end), v))
+    picked = ranked.groupBy(*g, "_pos", "_r0", "_r1").agg(at(first).alias("_v0"), at(last).alias("_v1"))
     # The same interpolation formula as Spark's exact percentile, to the last bit.
-    value = F.when(F.col("_r0") == F.col("_r1"), F.col("_v0")).otherwise(
-        (F.col("_r1") - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - F.col("_r0")) * F.col("_v1"))
+    value = F.when(first == last, F.col("_v0")).otherwise(
+        (last - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - first) * F.col("_v1"))
     out = picked.groupBy(*k).agg(*[F.max(F.when(F.col("_s") == i, value)).alias(alias)
                                    for i, (alias, _, _) in enumerate(specs)])
     return out if keys else out.drop("_all")

@@ -157,7 +157,7 @@ def _negative_gradient(loss: str, resid: Column, alpha: float, delta: float) ->
 
 def _leaf_step(loss: str, resid: Column, alpha: float, delta: float) -> Column:
     if loss == "quantile":
-        return F.percentile(resid, alpha)
+        return F.percentile_approx(resid, alpha, Mx.SKETCH_ACCURACY)
     return F.avg(_negative_gradient(loss, resid, alpha, delta))
 
 
@@ -172,7 +172,7 @@ def fit_leaf_boost(train: DataFrame, loss: str, rounds: int = 15, rate: float =
     from lodgelens.session import checkpoint_root
 
     checkpoint_root(train.sparkSession)
-    init_col = F.percentile("label", alpha if loss == "quantile" else 0.5)
+    init_col = F.percentile_approx("label", alpha if loss == "quantile" else 0.5, Mx.SKETCH_ACCURACY)
     init = float(train.agg(init_col).first()[0])
     cur = train.select("features", "label").withColumn("_f", F.lit(init))
     trees, leaves = [], []

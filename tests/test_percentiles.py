@@ -29,3 +29,11 @@ def test_exact_percentiles_match_percentile(spark, accuracy):
     assert got == want
     overall = exact_percentiles(df, [], [("p50", F.col("v"), 0.5)], accuracy).first().p50
     assert overall == df.agg(F.percentile("v", 0.5)).first()[0]
+
+
+def test_a_bracket_that_misses_does_not_lose_the_answer(spark):
+    # A sketch of accuracy 2 is far off, and nine of ten values are equal.
+    df = spark.range(5000).select(F.when(F.col("id") % 10 > 0, 0.0).otherwise(F.col("id") * 1.0).alias("v"))
+    specs = [(f"p{q}", F.col("v"), q / 100) for q in (3, 50, 89, 90, 91, 97, 99)]
+    got = exact_percentiles(df, [], specs, accuracy=2).first()
+    assert tuple(got) == tuple(df.agg(*[F.percentile("v", q) for _, _, q in specs]).first())
