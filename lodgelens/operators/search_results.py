@@ -15,7 +15,6 @@ from lodgelens.functions.text import one_json_object
 UNKNOWN_NAME = "Unknown stay"
 DEFAULT_QUALITY = 0.5
 _NUMERIC = r"^\s*-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
-_INTEGER = r"^\s*-?[0-9]+\s*$"
 
 
 def _field(name: str) -> Column:
@@ -45,8 +44,9 @@ def normalize(results: DataFrame) -> tuple[DataFrame, DataFrame]:
         "result_id", "request_id", "provider", "fetched_at", "payload",
         F.lit("payload is not one valid JSON object").alias("error"))
     good = rows.filter(F.col("_m").isNotNull())
-    cap = _field("guest_capacity")
-    meta = F.from_json(_field("metadata"), "map<string,string>")
+    # Variants keep the JSON type, which tells the number 4 from the text "4".
+    capacity = F.try_variant_get(F.try_parse_json("payload"), "$.guest_capacity", "variant")
+    meta = F.transform_values(F.from_json(_field("metadata"), "map<string,variant>"), lambda _, v: F.to_json(v))
     parsed = good.select(
         "result_id", "request_id",
         F.coalesce(_non_empty("name"), _non_empty("title"), F.lit(UNKNOWN_NAME)).alias("name"),
@@ -54,7 +54,7 @@ def normalize(results: DataFrame) -> tuple[DataFrame, DataFrame]:
         _non_empty("destination").alias("destination"),
         _non_empty("property_type").alias("property_type"),
         _number("price_vnd").alias("price_vnd"),
-        F.when(cap.rlike(_INTEGER), cap.try_cast("int")).alias("guest_capacity"),
+        F.when(F.schema_of_variant(capacity) == "BIGINT", _field("guest_capacity").try_cast("int")).alias("guest_capacity"),
         _string_list("amenities").alias("amenities"),
         _string_list("location_tags").alias("location_tags"),
         F.coalesce(_number("source_quality"), F.lit(DEFAULT_QUALITY)).alias("source_quality"),

@@ -248,6 +248,14 @@ def outlier_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "luxury_signal_count", F.col("is_suspicious_price").alias("is_suspicious"))
 
 
+def write_outlier_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the audit table and, beside it, the listing counts per price bucket."""
+    from lodgelens.plans.listing_features import outlier_summary
+
+    outlier_audit(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/outlier_audit")
+    outlier_summary(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/outlier_counts")
+
+
 def _test_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _scores(spark, tables_dir).filter(F.col("split") == "test").join(
         _listing_facts(spark, tables_dir), "listing_id")

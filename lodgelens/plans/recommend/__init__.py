@@ -96,7 +96,8 @@ def recommendation_responses(spark: SparkSession, tables_dir: str, k: int = 5) -
     body = (intent.join(banded.select("request_id", "price_class_id", "price_class_label",
                                       "probabilities", "confidence", F.col("price_min_vnd"),
                                       F.col("price_max_vnd")), "request_id")
-            .join(vectors.select("request_id", "expand_budget"), "request_id")
+            .join(vectors.select("request_id", F.struct(*[c for c in vectors.columns if c not in ("request_id", "raw_query")])
+                                 .alias("search_vector")), "request_id")
             .join(R.search_strings(vectors), "request_id")
             .join(items, "request_id", "left"))
     return body.select("request_id", F.to_json(F.struct(
@@ -104,7 +105,7 @@ def recommendation_responses(spark: SparkSession, tables_dir: str, k: int = 5) -
                  "amenities", "location_preferences", "property_types").alias("intent"),
         F.struct("price_class_id", "price_class_label", "probabilities", "confidence",
                  "price_min_vnd", "price_max_vnd").alias("price_band"),
-        F.col("expand_budget"),
+        F.col("search_vector"),
         F.coalesce(F.col("results"), F.array()).alias("results"),
         F.struct(F.col("queries").alias("search_queries"),
                  F.lit("v1").alias("ranking_version")).alias("debug"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from lodgelens.operators import metrics as Mx
 from lodgelens.operators import models as M
 from lodgelens.operators import pricing as P
 from lodgelens.operators.splits import group_split as split_groups
+from lodgelens.session import work_dir
 from lodgelens.sources.tables import read_table
 
 MODELING_COLUMNS = [
@@ -76,8 +76,10 @@ def split_features(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
 
 
 def _train_test(spark, tables_dir):
-    # Persisted once: every fit below scans the training rows several times.
-    df = split_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once: every fit below scans the training rows several times.
+    path = work_dir(spark, "features")
+    split_features(spark, tables_dir).write.parquet(path)
+    df = spark.read.parquet(path)
     return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
 
 
@@ -152,9 +154,8 @@ def segment_router(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted three-way classifier of the <10M, 10M-30M and >30M segments."""
     train, test = _train_test(spark, tables_dir)
     fitted = M.fit_features(train)
-    data = fitted.transform(train).withColumns({"label": _segment_label(), "w": _segment_weight()})
-    model = M.classifier("forest", weight="w").fit(data)
-    return model.transform(fitted.transform(test)).select("listing_id", M.proba_array(3).alias("p_segment"))
+    data = fitted.transform(train).withColumns({"class": _segment_label(), "w": _segment_weight()})
+    return _one_against_rest(data, fitted.transform(test), 3).select("listing_id", F.col("class_proba").alias("p_segment"))
 
 
 def _binary_or_constant(data: DataFrame, kind: str, weight: str | None):
@@ -169,6 +170,19 @@ def _binary_proba(model, constant, scored: DataFrame) -> F.Column:
     return M.positive_proba() if model is not None else F.lit(constant)
 
 
+def _one_against_rest(data: DataFrame, scored: DataFrame, classes: int) -> DataFrame:
+    """``scored`` with class_proba from one boosted model per ``class`` of ``data`` (weights ``w``), normalised."""
+    present = {int(r[0]) for r in data.select("class").distinct().collect()}
+    for k in range(classes):
+        model, const = _binary_or_constant(data.withColumn("label", (F.col("class") == k).cast("double")), "boosted", "w") \
+            if k in present else (None, 0.0)
+        scored = _apply_binary(model, const, scored, f"_p{k}")
+    raw = F.array(*[F.col(f"_p{k}") for k in range(classes)])
+    total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
+    even = F.array(*[F.lit(1.0 / len(present) if k in present else 0.0) for k in range(classes)])
+    return scored.withColumn("class_proba", F.when(total == 0, even).otherwise(F.transform(raw, lambda x: x / total)))
+
+
 def high_price_router(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted binary classifier of P(price >= 10M), weighted by segment."""
     train, test = _train_test(spark, tables_dir)
@@ -223,27 +237,9 @@ def boosted_band_classifier(spark: SparkSession, tables_dir: str, multipliers=No
     """Weighted one-against-rest boosted trees per band, probabilities normalised."""
     train, test = _train_test(spark, tables_dir)
     fitted = M.fit_features(train)
-    data = fitted.transform(_band_weights(train, multipliers))
-    scored = fitted.transform(test)
-    present = sorted(r[0] for r in train.select("price_class_id").distinct().collect())
-    cols = []
-    for band in range(5):
-        if band not in present:
-            scored = scored.withColumn(f"_p{band}", F.lit(0.0))
-            continue
-        model, const = _binary_or_constant(
-            data.withColumn("label", (F.col("price_class_id") == band).cast("double")), "boosted", "w")
-        scored = (model.transform(scored).withColumn(f"_p{band}", M.positive_proba())
-                  .drop("rawPrediction", "probability", "prediction")) if model is not None \
-            else scored.withColumn(f"_p{band}", F.lit(const))
-        cols.append(band)
-    raw = F.array(*[F.col(f"_p{b}") for b in range(5)])
-    total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
-    proba = F.when(total == 0, F.array(*[F.lit(1.0 / len(present))
-                                         if b in present else F.lit(0.0) for b in range(5)])) \
-        .otherwise(F.transform(raw, lambda x: x / total))
-    out = scored.withColumn("class_proba", proba)
-    return out.select("listing_id", B.argmax_label(F.col("class_proba")).alias("pred_class"), "class_proba")
+    data = fitted.transform(_band_weights(train, multipliers)).withColumn("class", F.col("price_class_id"))
+    return _one_against_rest(data, fitted.transform(test), 5).select(
+        "listing_id", B.argmax_label(F.col("class_proba")).alias("pred_class"), "class_proba")
 
 
 def regression_quality(pred: DataFrame, truth: DataFrame) -> DataFrame:
@@ -393,8 +389,8 @@ def _apply_binary(model, const, df: DataFrame, out: str) -> DataFrame:
         .transform(df).withColumn(out, M.positive_proba("_prob")).drop("_prob", "_raw", "_pc")
 
 
-def hierarchical_scores(spark: SparkSession, tables_dir: str, middle_weight: float = 1.5,
-                        premium_weight: float = 1.25) -> DataFrame:
+def hierarchical_scores(spark: SparkSession, tables_dir: str, middle_weight: float = 1.0,
+                        premium_weight: float = 1.0) -> DataFrame:
     """Stage, low-specialist and high-specialist probabilities for held-out listings."""
     train, test = _train_test(spark, tables_dir)
     fitted = M.fit_features(train)
@@ -467,7 +463,6 @@ def ordinal_band_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of a trained bundle before saving and after reloading in a new session."""
-    from lodgelens.session import work_dir
     from lodgelens.sources.bundles import PriceModelBundle, fit_price_bundle
 
     train, test = _train_test(spark, tables_dir)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators.splits import group_split
-from lodgelens.plans import banding, ingest, listing_features, recommend, training
+from lodgelens.plans import banding, ingest, listing_features, pricing, recommend, training
 from lodgelens.session import work_dir
 from lodgelens.sources.tables import read_table
 
@@ -124,7 +124,7 @@ def _expected_candidate(payload):
         "amenities": obj.get("amenities") or [],
         "location_tags": obj.get("location_tags") or [],
         "source_quality": 0.5 if quality is None else quality,
-        "metadata_keys": sorted((obj.get("metadata") or {}).keys()),
+        "metadata": obj.get("metadata") or {},
     }
 
 
@@ -140,7 +140,7 @@ def test_search_results_match_plain_python_parser(which, spark, small_tables_dir
         for field in ("name", "source_url", "destination", "property_type", "price_vnd", "guest_capacity",
                       "amenities", "location_tags", "source_quality"):
             assert row[field] == want[field], (rid, field, row[field], want[field])
-        assert sorted(row.metadata.keys()) == want["metadata_keys"]
+        assert {k: json.loads(v) for k, v in row.metadata.items()} == want["metadata"]
 
 
 def test_prior_reports_record_unreadable_bodies(spark, tables_dir):
@@ -193,6 +193,7 @@ def test_recommendation_responses_are_one_json_per_request(spark, small_tables_d
     assert sum(len(x["results"]) for x in lines) == ranked.count()
     for x in lines:
         assert [r["rank"] for r in x["results"]] == list(range(1, len(x["results"]) + 1))
+        assert {"price_class_id", "amenity_pool", "near_beach", "expand_budget"} <= set(x["search_vector"])
 
 
 def test_price_models_predict_every_held_out_listing(spark, small_tables_dir):
@@ -212,7 +213,7 @@ def test_band_classifier_probabilities_are_distributions(spark, small_tables_dir
     for r in rows:
         assert 0 <= r.pred_class <= 4
         assert len(r.class_proba) == 5
-        assert abs(sum(r.class_proba) - 1) < 1e-6
+        assert abs(sum(r.class_proba) - 1) < 1e-9
         assert min(r.class_proba) >= -1e-12
 
 
@@ -228,3 +229,18 @@ def test_run_report_is_nested_json(spark, small_tables_dir):
     assert len(rows) == 1
     body = json.loads(rows[0][-1]) if isinstance(rows[0][-1], str) else rows[0].asDict(recursive=True)
     assert body
+
+
+def test_outlier_audit_is_written_with_its_counts(spark, small_tables_dir):
+    out = work_dir(spark, "audit-test")
+    pricing.write_outlier_audit(spark, small_tables_dir, out)
+    assert spark.read.parquet(f"{out}/outlier_audit").count() == pricing.outlier_audit(spark, small_tables_dir).count()
+    assert spark.read.parquet(f"{out}/outlier_counts").count() == listing_features.outlier_summary(spark, small_tables_dir).count()
+
+
+def test_segment_router_finds_the_most_expensive_listings(spark, tables_dir):
+    prices = read_table(spark, tables_dir, "listings").dropDuplicates(["listing_id"]).select("listing_id", "price_vnd")
+    rows = training.segment_router(spark, tables_dir).join(prices, "listing_id").collect()
+    assert all(abs(sum(r.p_segment) - 1) < 1e-9 and min(r.p_segment) >= 0 for r in rows)
+    tail = [r for r in rows if r.price_vnd > 30_000_000]
+    assert tail and any(r.p_segment[2] >= 0.25 for r in tail)

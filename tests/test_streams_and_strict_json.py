@@ -51,6 +51,16 @@ def test_only_one_whole_json_object_is_accepted(spark):
     assert {r.report_id for r in run_reports.scan(reports).where("read_error IS NULL").collect()} == {0, 1}
 
 
+def test_payload_values_keep_their_json_type(spark):
+    texts = ['{"guest_capacity": 4, "metadata": {"a": "x", "b": 2, "c": [1, null]}}', '{"guest_capacity": "4"}',
+             '{"guest_capacity": 4.5}', '{"guest_capacity": null, "metadata": null}']
+    rows = spark.createDataFrame([(i, i, "made up", None, t) for i, t in enumerate(texts)],
+                                 "result_id long, request_id long, provider string, fetched_at timestamp, payload string")
+    got = {r.result_id: r for r in search_results.normalize(rows)[0].collect()}
+    assert [got[i].guest_capacity for i in range(4)] == [4, None, None, None]
+    assert got[0].metadata == {"a": '"x"', "b": "2", "c": "[1,null]"} and got[3].metadata == {}
+
+
 def test_undeclared_listing_columns_are_seen(spark, small_tables_dir):
     root = work_dir(spark, "columns-test")
     read_table(spark, small_tables_dir, "listings").withColumn("amenity_casino", F.lit(3)).write.parquet(f"{root}/listings.parquet")
