@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -35,12 +35,22 @@ NUMERIC_FEATURES = [
     "name_has_homestay", "strong_keyword", "five_star_luxury", "midscale_amenity_score",
 ]
 CATEGORICAL_FEATURES = ["city", "property_type", "room_type", "bed_type"]
+TEXT_TERMS = 256  # hash slots of a text column
 
 
 @dataclass
 class FeatureSpec:
     numeric: list[str] = field(default_factory=lambda: list(NUMERIC_FEATURES))
     categorical: list[str] = field(default_factory=lambda: list(CATEGORICAL_FEATURES))
+    text: list[str] = field(default_factory=list)
+
+
+FEATURE_SETS = {
+    "standard": FeatureSpec(),
+    "listing_facts": FeatureSpec(numeric=["star_rating_clean", "star_unknown", "review_score", "review_count", "max_persons",
+                                          "amenities_count", "num_room_types", "num_rate_options", "bedroom_count"]),
+    "with_room_names": FeatureSpec(text=["room_name"]),
+}
 
 
 @dataclass
@@ -52,28 +62,35 @@ class FittedFeatures:
     pipeline: PipelineModel
 
     def transform(self, df: DataFrame) -> DataFrame:
-        filled = E.impute(df, self.medians, [], self.spec.categorical)
-        filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in self.spec.numeric})
-        return self.pipeline.transform(filled)
+        return self.pipeline.transform(_filled(df, self.medians, self.spec))
+
+
+def _filled(df: DataFrame, medians: dict, spec: FeatureSpec) -> DataFrame:
+    filled = E.impute(df, medians, [], spec.categorical)
+    return filled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in spec.numeric}
+                              | {c: F.coalesce(F.col(c), F.lit("")) for c in spec.text})
 
 
 def fit_features(train: DataFrame, spec: FeatureSpec = FeatureSpec()) -> FittedFeatures:
     found = Mx.exact_percentiles(train, [], [(c, F.col(c).cast("double"), 0.5) for c in spec.numeric]).first()
     medians = {c: (found[c] if found is not None else None) for c in spec.numeric}
-    filled = E.impute(train, medians, [], spec.categorical)
-    filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in spec.numeric})
-    stages = [StringIndexer(inputCols=spec.categorical, outputCols=[f"{c}_ix" for c in spec.categorical],
+    text = [stage for c in spec.text for stage in (
+        RegexTokenizer(inputCol=c, outputCol=f"{c}_words", pattern=r"[^\p{L}\p{N}]+"),
+        HashingTF(inputCol=f"{c}_words", outputCol=f"{c}_counts", numFeatures=TEXT_TERMS),
+        IDF(inputCol=f"{c}_counts", outputCol=f"{c}_tfidf"))]
+    stages = text + [StringIndexer(inputCols=spec.categorical, outputCols=[f"{c}_ix" for c in spec.categorical],
                             handleInvalid="keep", stringOrderType="alphabetAsc"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in spec.categorical],
                             outputCols=[f"{c}_oh" for c in spec.categorical], handleInvalid="keep"),
-              VectorAssembler(inputCols=spec.numeric + [f"{c}_oh" for c in spec.categorical],
+              VectorAssembler(inputCols=spec.numeric + [f"{c}_oh" for c in spec.categorical] + [f"{c}_tfidf" for c in spec.text],
                               outputCol="features", handleInvalid="keep")]
-    return FittedFeatures(spec, medians, Pipeline(stages=stages).fit(filled))
+    return FittedFeatures(spec, medians, Pipeline(stages=stages).fit(_filled(train, medians, spec)))
 
 
 def regressor(kind: str, seed: int = 42, rounds: int = 30, weight: str | None = None):
     if kind == "boosted":
-        m = GBTRegressor(maxIter=rounds, maxDepth=5, stepSize=0.1, subsamplingRate=0.9, seed=seed)
+        # Ten rows a leaf: one odd price must not become the price of all listings like it.
+        m = GBTRegressor(maxIter=rounds, maxDepth=5, minInstancesPerNode=10, stepSize=0.1, subsamplingRate=0.9, seed=seed)
     elif kind == "absolute":
         m = GBTRegressor(maxIter=rounds, maxDepth=5, stepSize=0.1, subsamplingRate=0.9, seed=seed,
                          lossType="absolute")
@@ -122,6 +139,14 @@ def positive_proba(col: str = "probability") -> Column:
     return F.coalesce(F.try_element_at(arr, F.lit(2)), F.lit(0.0))
 
 
+def add_probability(df: DataFrame, model, out: str) -> DataFrame:
+    """``df`` with the positive probability of a binary ``model``, or of the constant that stands in for it."""
+    if isinstance(model, float):
+        return df.withColumn(out, F.lit(model))
+    return model.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pc") \
+        .transform(df).withColumn(out, positive_proba("_prob")).drop("_prob", "_raw", "_pc")
+
+
 # Boosting for losses MLlib lacks ----------------------------------------------------------
 
 

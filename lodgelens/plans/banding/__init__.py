@@ -55,7 +55,11 @@ def prediction_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = B.decode(_class_scores(spark, tables_dir)).join(_listing_facts(spark, tables_dir), "listing_id")
+    return with_band_errors(B.decode(_class_scores(spark, tables_dir)).join(_listing_facts(spark, tables_dir), "listing_id"))
+
+
+def with_band_errors(df: DataFrame) -> DataFrame:
+    """Rows with proba, pred_class and listing facts, with their true band, confidence and error flags added."""
     top, gap = B.confidence(F.col("proba"))
     d = F.abs(F.col("actual_class") - F.col("pred_class"))
     known = F.col("actual_class").isNotNull()
@@ -119,7 +123,11 @@ def boundary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_pair_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, prices, nearness to cuts, confidence and typical traits of each band pair."""
-    df = _judged_rows(spark, tables_dir)
+    return pair_profile(_judged_rows(spark, tables_dir))
+
+
+def pair_profile(df: DataFrame) -> DataFrame:
+    """error_pair_profile of any table of judged rows."""
     keys = ["experiment_name", "actual_class", "pred_class"]
     agg = Mx.metric_table(df, keys, [
         F.count("*").alias("rows"),
@@ -196,7 +204,11 @@ def _tuples():
 
 def experiment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of selection metrics per classifier experiment."""
-    rows = _judged_rows(spark, tables_dir)
+    return selection_metrics(_judged_rows(spark, tables_dir))
+
+
+def selection_metrics(rows: DataFrame) -> DataFrame:
+    """experiment_metrics of any table of judged rows."""
     rep = B.classification_report(rows)
     mid = rep.filter(F.col("band") == 2).select(
         "experiment_name", F.col("f1").alias("mid_f1"), F.col("recall").alias("mid_recall"), "macro_f1",
@@ -236,11 +248,16 @@ GATE = {"mid_f1": 0.55, "mid_recall": 0.55, "macro_f1_drop": 0.01, "adjacent_rat
 
 def compare_to_baseline(spark: SparkSession, tables_dir: str, run_name: str = "cls_v2") -> DataFrame:
     """Deltas against the latest readable earlier run and the release gate."""
-    base = scan_prior_reports(spark, tables_dir).filter(
+    return deltas_to_baseline(experiment_metrics(spark, tables_dir), scan_prior_reports(spark, tables_dir), run_name)
+
+
+def deltas_to_baseline(metrics: DataFrame, earlier: DataFrame, run_name: str) -> DataFrame:
+    """compare_to_baseline for any table of selection metrics and of scanned reports."""
+    base = earlier.filter(
         (F.col("run_name") == run_name) & F.col("read_error").isNull() & F.col("winner_found"))
     latest = base.orderBy(F.desc("written_at"), F.desc("report_id")).limit(1).collect()
     values = latest[0].asDict() if latest else {}
-    df = experiment_metrics(spark, tables_dir).withColumns({
+    df = metrics.withColumns({
         f"base_{m}": F.lit(values.get(m)).cast("double") for m in run_reports.CLASSIFIER_METRICS})
     pairs = [("macro_f1", "macro_f1"), ("balanced_accuracy", "balanced_accuracy"),
              ("adjacent_accuracy", "adjacent_rate"), ("severe_error_rate", "severe_rate"),

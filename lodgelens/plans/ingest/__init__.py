@@ -58,11 +58,15 @@ def ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingested(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the clean table, the quarantine and each delivery's rejected share as Parquet; a rerun replaces, never appends."""
+    """Write the clean table, the quarantine and each delivery's rejected share as Parquet.
+
+    A folder that holds them already is left as it is and the call fails, so no
+    rerun repeats rows; give each run a folder of its own.
+    """
     clean = clean_listings(read_table(spark, tables_dir, "listings"))
-    clean.write.mode("overwrite").parquet(f"{out_dir}/listings_clean")
-    quarantine(clean).write.mode("overwrite").parquet(f"{out_dir}/listings_quarantine")
-    rejected_shares(clean).write.mode("overwrite").parquet(f"{out_dir}/rejected_shares")
+    clean.write.parquet(f"{out_dir}/listings_clean")
+    quarantine(clean).write.parquet(f"{out_dir}/listings_quarantine")
+    rejected_shares(clean).write.parquet(f"{out_dir}/rejected_shares")
 
 
 def listing_current_snapshot(spark: SparkSession, tables_dir: str, deliveries: int = 1) -> DataFrame:

@@ -143,7 +143,13 @@ SEGMENT_SLICES = ([("overall", "<all>")] + [("true_segment", s) for s in P.SEGME
 
 def metrics_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regression and underprediction metrics overall, by true segment and by route."""
-    df = _test_errors(spark, tables_dir).withColumn("routing_segment", routing_segment(F.col("actual")))
+    return slice_metrics(_test_errors(spark, tables_dir))
+
+
+def slice_metrics(errors: DataFrame) -> DataFrame:
+    """The slices of metrics_by_segment for any table of error rows with a route."""
+    spark = errors.sparkSession
+    df = errors.withColumn("routing_segment", routing_segment(F.col("actual")))
     sliced = df.withColumn("_s", F.explode(F.array(
         F.struct(F.lit("overall").alias("slice_type"), F.lit("<all>").alias("slice")),
         F.struct(F.lit("true_segment").alias("slice_type"), F.col("routing_segment").alias("slice")),
@@ -252,8 +258,8 @@ def write_outlier_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     """Write the audit table and, beside it, the listing counts per price bucket."""
     from lodgelens.plans.listing_features import outlier_summary
 
-    outlier_audit(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/outlier_audit")
-    outlier_summary(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/outlier_counts")
+    outlier_audit(spark, tables_dir).write.parquet(f"{out_dir}/outlier_audit")
+    outlier_summary(spark, tables_dir).write.parquet(f"{out_dir}/outlier_counts")
 
 
 def _test_valid(spark: SparkSession, tables_dir: str) -> DataFrame:

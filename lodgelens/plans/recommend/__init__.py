@@ -114,8 +114,8 @@ def recommendation_responses(spark: SparkSession, tables_dir: str, k: int = 5) -
 
 def write_recommendations(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 5) -> None:
     """Write the ranked table as Parquet and one JSON response per request."""
-    recommend_requests(spark, tables_dir, k).write.mode("overwrite").parquet(f"{out_dir}/ranked")
-    recommendation_responses(spark, tables_dir, k).select("response").write.mode("overwrite") \
+    recommend_requests(spark, tables_dir, k).write.parquet(f"{out_dir}/ranked")
+    recommendation_responses(spark, tables_dir, k).select("response").write \
         .text(f"{out_dir}/responses")
 
 
@@ -128,5 +128,5 @@ def normalize_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_search_results(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the parsed candidates, and the unparseable records with their error as a quarantine table."""
     parsed, rejected = normalize(read_table(spark, tables_dir, "search_results"))
-    parsed.write.mode("overwrite").parquet(f"{out_dir}/candidates")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/search_quarantine")
+    parsed.write.parquet(f"{out_dir}/candidates")
+    rejected.write.parquet(f"{out_dir}/search_quarantine")

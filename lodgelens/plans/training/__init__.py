@@ -6,7 +6,9 @@ for the predictions these queries return.
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ from lodgelens.operators import listings as L
 from lodgelens.operators import metrics as Mx
 from lodgelens.operators import models as M
 from lodgelens.operators import pricing as P
+from lodgelens.operators import run_reports
 from lodgelens.operators.splits import group_split as split_groups
+from lodgelens.plans import banding, pricing
 from lodgelens.session import work_dir
+from lodgelens.sources.bundles import ModelBundle
 from lodgelens.sources.tables import read_table
 
 MODELING_COLUMNS = [
@@ -43,7 +48,7 @@ def modeling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "review_score": nan_to_null("review_score"),
         **{c: L.category(c) for c in ("city", "source_city", "property_type")},
     }
-    cols = sorted(set(MODELING_COLUMNS + M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES + ["is_high", "is_tail"]))
+    cols = sorted(set(MODELING_COLUMNS + M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES + ["room_name", "is_high", "is_tail"]))
     return L.distinct_listings(feats.withColumns(extra).select(*cols))
 
 
@@ -60,8 +65,8 @@ def dropped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_price_modeling_table(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the modelling table and the dropped-column record as Parquet."""
-    build_price_modeling_table(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/modeling_table")
-    dropped_columns(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/dropped_columns")
+    build_price_modeling_table(spark, tables_dir).write.parquet(f"{out_dir}/modeling_table")
+    dropped_columns(spark, tables_dir).write.parquet(f"{out_dir}/dropped_columns")
 
 
 def group_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -83,6 +88,13 @@ def _train_test(spark, tables_dir):
     return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
 
 
+def _nested_split(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows to fit on, and those of a fifth of the training hotels to choose settings on."""
+    inner = split_groups(train.select("hotel_id"), "hotel_id", seed=53, test_label="valid", train_label="fit")
+    nested = train.drop("split").join(inner, "hotel_id")
+    return nested.filter(F.col("split") == "fit"), nested.filter(F.col("split") == "valid")
+
+
 def _fit_regressor(train: DataFrame, kind: str, fitted: M.FittedFeatures, weight: str | None = None,
                    label=None):
     data = fitted.transform(train).withColumn("label", label if label is not None else M.log_label())
@@ -158,25 +170,21 @@ def segment_router(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _one_against_rest(data, fitted.transform(test), 3).select("listing_id", F.col("class_proba").alias("p_segment"))
 
 
-def _binary_or_constant(data: DataFrame, kind: str, weight: str | None):
-    """A fitted binary classifier, or None when training rows hold one label only."""
+def _fit_binary(data: DataFrame, kind: str, weight: str | None):
+    """A fitted binary classifier, or the constant probability when training rows hold one label only."""
     labels = data.select("label").distinct().count()
     if labels < 2:
-        return None, float(data.agg(F.avg("label")).first()[0] or 0.0)
-    return M.classifier(kind, weight=weight).fit(data), None
-
-
-def _binary_proba(model, constant, scored: DataFrame) -> F.Column:
-    return M.positive_proba() if model is not None else F.lit(constant)
+        return float(data.agg(F.avg("label")).first()[0] or 0.0)
+    return M.classifier(kind, weight=weight).fit(data)
 
 
 def _one_against_rest(data: DataFrame, scored: DataFrame, classes: int) -> DataFrame:
     """``scored`` with class_proba from one boosted model per ``class`` of ``data`` (weights ``w``), normalised."""
     present = {int(r[0]) for r in data.select("class").distinct().collect()}
     for k in range(classes):
-        model, const = _binary_or_constant(data.withColumn("label", (F.col("class") == k).cast("double")), "boosted", "w") \
-            if k in present else (None, 0.0)
-        scored = _apply_binary(model, const, scored, f"_p{k}")
+        model = _fit_binary(data.withColumn("label", (F.col("class") == k).cast("double")), "boosted", "w") \
+            if k in present else 0.0
+        scored = M.add_probability(scored, model, f"_p{k}")
     raw = F.array(*[F.col(f"_p{k}") for k in range(classes)])
     total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
     even = F.array(*[F.lit(1.0 / len(present) if k in present else 0.0) for k in range(classes)])
@@ -189,10 +197,7 @@ def high_price_router(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = M.fit_features(train)
     data = fitted.transform(train).withColumns({"label": F.col("is_high").cast("double"),
                                                 "w": _segment_weight((1.0, 6.0, 12.0))})
-    model, const = _binary_or_constant(data, "boosted", "w")
-    feats = fitted.transform(test)
-    scored = model.transform(feats) if model is not None else feats
-    return scored.select("listing_id", _binary_proba(model, const, scored).alias("p_high"))
+    return M.add_probability(fitted.transform(test), _fit_binary(data, "boosted", "w"), "p_high").select("listing_id", "p_high")
 
 
 def luxury_tail_router(spark: SparkSession, tables_dir: str, tail_weight: float = 6.0,
@@ -203,10 +208,8 @@ def luxury_tail_router(spark: SparkSession, tables_dir: str, tail_weight: float
     high = fitted.transform(train.filter(F.col("is_high") == 1)).withColumns({
         "label": F.col("is_tail").cast("double"),
         "w": F.when(F.col("is_tail") == 1, F.lit(tail_weight)).otherwise(F.lit(1.0))})
-    model, const = _binary_or_constant(high, kind, None if kind == "logistic" else "w")
-    feats = fitted.transform(test)
-    scored = model.transform(feats) if model is not None else feats
-    return scored.select("listing_id", _binary_proba(model, const, scored).alias("p_tail"))
+    model = _fit_binary(high, kind, None if kind == "logistic" else "w")
+    return M.add_probability(fitted.transform(test), model, "p_tail").select("listing_id", "p_tail")
 
 
 def _band_weights(train: DataFrame, multipliers=None) -> DataFrame:
@@ -242,220 +245,277 @@ def boosted_band_classifier(spark: SparkSession, tables_dir: str, multipliers=No
         "listing_id", B.argmax_label(F.col("class_proba")).alias("pred_class"), "class_proba")
 
 
-def regression_quality(pred: DataFrame, truth: DataFrame) -> DataFrame:
-    """regression_metrics of a prediction table against the listing prices."""
-    return pred.join(truth.select("listing_id", F.col("price_vnd").alias("actual")), "listing_id") \
-        .agg(*Mx.regression_aggs())
-
-
-def median_baseline_mae(spark: SparkSession, tables_dir: str) -> float:
-    train, test = _train_test(spark, tables_dir)
-    med = Mx.exact_percentiles(train, [], [("median", F.col("price_vnd"), 0.5)]).first()["median"]
-    return float(test.agg(F.avg(F.abs(F.col("price_vnd") - F.lit(med)))).first()[0])
-
-
 # Experiment comparison -------------------------------------------------------------------
 
+# (name, model family, feature set, target, segment weights)
 EXPERIMENTS = [
-    ("boosted_log", "boosted", "log", None),
-    ("forest_log", "forest", "log", None),
-    ("boosted_capped", "boosted", "capped", None),
-    ("boosted_segment_weighted", "boosted", "log", (1.0, 6.0, 12.0)),
+    ("boosted_log", "boosted", "standard", "log", None),
+    ("forest_log", "forest", "standard", "log", None),
+    ("boosted_capped", "boosted", "standard", "capped", None),
+    ("boosted_segment_weighted", "boosted", "standard", "log", (1.0, 6.0, 12.0)),
+    ("boosted_listing_facts", "boosted", "listing_facts", "log", None),
+    ("boosted_with_room_names", "boosted", "with_room_names", "log", None),
 ]
 
 
-def compare_models(spark: SparkSession, tables_dir: str, experiments=EXPERIMENTS) -> DataFrame:
-    """Fit model and target variants on one hotel split and tabulate test metrics and fit time."""
+def compare_models(spark: SparkSession, tables_dir: str, experiments=EXPERIMENTS, out_dir: str | None = None) -> DataFrame:
+    """Fit model, feature-set and target variants on one hotel split and tabulate test metrics and fit time.
+
+    The predictions of every experiment for every test listing are written to
+    ``predictions`` below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "compare_models")
     train, test = _train_test(spark, tables_dir)
-    fitted = M.fit_features(train)
-    train_x = fitted.transform(train)
-    test_x = fitted.transform(test)
-    rows, preds = [], []
-    for name, kind, target, weights in experiments:
-        data = train_x
+    encoded = {}
+    for features in {e[2] for e in experiments}:
+        fitted = M.fit_features(train, M.FEATURE_SETS[features])
+        encoded[features] = fitted.transform(train), fitted.transform(test)
+    times = []
+    for name, kind, features, target, weights in experiments:
+        data, test_x = encoded[features]
         if target == "capped":
             data = E.cap_at_quantile(data.withColumn("split", F.lit("train")), "price_vnd", 0.99) \
                 .withColumn("label", F.log1p("target"))
         else:
             data = data.withColumn("label", M.log_label())
-        weight = None
         if weights:
             data = data.withColumn("w", _segment_weight(weights))
-            weight = "w"
         t0 = time.perf_counter()
-        model = M.regressor(kind, weight=weight).fit(data)
-        fit_seconds = time.perf_counter() - t0
-        pred = model.transform(test_x).select("listing_id", F.col("price_vnd").alias("actual"),
-                                             M.predicted_price().alias("pred_vnd"))
-        preds.append(pred.withColumn("experiment_name", F.lit(name)))
-        rows.append((name, fit_seconds))
-    all_preds = preds[0]
-    for p in preds[1:]:
-        all_preds = all_preds.unionByName(p)
-    metrics = all_preds.groupBy("experiment_name").agg(*Mx.regression_aggs())
-    times = spark.createDataFrame(rows, "experiment_name string, fit_seconds double")
-    return times.join(metrics, "experiment_name", "left").select(
+        model = M.regressor(kind, weight="w" if weights else None).fit(data)
+        times.append((name, time.perf_counter() - t0))
+        model.transform(test_x).select("listing_id", F.col("price_vnd").alias("actual"), M.predicted_price().alias("pred_vnd")) \
+            .write.parquet(f"{out_dir}/predictions/experiment_name={name}")
+    metrics = spark.read.parquet(f"{out_dir}/predictions").groupBy("experiment_name").agg(*Mx.regression_aggs())
+    return spark.createDataFrame(times, "experiment_name string, fit_seconds double").join(metrics, "experiment_name", "left").select(
         "experiment_name", F.col("n").alias("n_test"), "mae", "rmse", "mape", "r2", "fit_seconds")
 
 
+# Records of a training run ---------------------------------------------------------------
+
+
+def _write_report(spark: SparkSession, path: str, run_name: str, body: dict) -> None:
+    """One row in the form that scan_prior_reports reads."""
+    row = spark.createDataFrame([(uuid.uuid4().hex, run_name, json.dumps(body))], "report_id string, run_name string, body string")
+    row.select("report_id", "run_name", F.current_timestamp().alias("written_at"), "body").write.parquet(path)
+
+
+def _records(df: DataFrame) -> list[dict]:
+    """The rows of a small table of metrics."""
+    return [r.asDict() for r in df.collect()]
+
+
 # Routed price regression -----------------------------------------------------------------
 
 TAIL_EXPERT_MIN_ROWS = 10
 
 
-def routed_scores(spark: SparkSession, tables_dir: str, settings: P.RouteSettings = P.RouteSettings(),
-                  split_seed: int = 42) -> tuple[DataFrame, dict]:
-    """Experts and routers fitted on training hotels; test rows with every score and the route.
-
-    Returns the scored test rows and the fitted calibration, which uses
-    training rows only.
+EXPERTS = {  # training prices of each expert: from, below
+    "pred_low": (None, 10_000_000), "pred_mid": (10_000_000, 30_000_000),
+    "pred_shared": (10_000_000, None), "pred_tail": (30_000_000, None),
+}
+CALIBRATIONS = ("uncalibrated", "two_level", "gated", "tail")
+
+
+def _calibrated(kind: str, s: P.RouteSettings) -> F.Column:
+    c = F.col
+    value = {
+        "uncalibrated": lambda: c("pred_vnd"),
+        "two_level": lambda: P.calibrate_two_level(c("pred_vnd"), c("is_high_route"), c("luxury_route_score"), s.rule_cutoff)[1],
+        "gated": lambda: P.calibrate_gated(c("pred_vnd"), c("route"), c("p_tail"), c("luxury_tail_score"), s.tail_cutoff,
+                                           s.tail_score_cutoff)[1],
+        "tail": lambda: P.calibrate_tail(c("pred_vnd"), c("route")),
+    }[kind]()
+    return F.greatest(value, F.lit(0.0))
+
+
+def _route_scores(bundle: ModelBundle, listings: DataFrame) -> DataFrame:
+    out = bundle.features.transform(listings)
+    for name in EXPERTS:
+        out = bundle.add_price(out, name)
+    # An expert without training rows leaves its listings to the one for low prices.
+    out = out.withColumns({name: F.coalesce(name, "pred_low", F.lit(0.0)) for name in ("pred_low", "pred_mid", "pred_shared")})
+    for name in ("p_high", "p_tail"):
+        out = bundle.add_probability(out, name)
+    return P.with_routes(out, P.RouteSettings(**bundle.thresholds)).drop("features")
+
+
+def score_routed(bundle: ModelBundle, listings: DataFrame) -> DataFrame:
+    """Modelling rows with their route, the routed price under every calibration, and pred_vnd under the chosen one."""
+    params = {k: v for k, v in bundle.calibration.items() if k != "chosen"}
+    out = _route_scores(bundle, listings).withColumns({k: F.lit(v).cast("double") for k, v in params.items()})
+    settings = P.RouteSettings(**bundle.thresholds)
+    out = out.withColumns({f"pred_{k}": _calibrated(k, settings) for k in CALIBRATIONS})
+    return out.withColumn("pred_vnd", F.col(f"pred_{bundle.calibration['chosen']}")).drop(*params)
+
+
+def fit_routed(train: DataFrame, settings: P.RouteSettings = P.RouteSettings()) -> ModelBundle:
+    """Price experts, routers and calibration from training rows.
+
+    A fifth of the training hotels is kept from the models. The calibration is
+    fitted to the models' errors on these hotels, and the kind with the lowest
+    mean absolute error there is chosen: errors on rows that the models have seen
+    would hide listings sent down the wrong route.
     """
-    train, test = _train_test(spark, tables_dir)
+    spark = train.sparkSession
+    train, unseen = _nested_split(train)
     fitted = M.fit_features(train)
     train_x = fitted.transform(train).withColumn("label", M.log_label())
-    test_x = fitted.transform(test)
-    price = F.col("price_vnd")
-    experts = {
-        "pred_low": train_x.filter(price < 10_000_000),
-        "pred_mid": train_x.filter((price >= 10_000_000) & (price < 30_000_000)),
-        "pred_shared": train_x.filter(price >= 10_000_000),
-        "pred_tail": train_x.filter(price >= 30_000_000),
-    }
-    counts = {r["k"]: r["n"] for r in train_x.select(F.explode(F.array(*[
-        F.when(cond, F.lit(k)) for k, cond in [("pred_low", price < 10_000_000),
-                                                ("pred_mid", (price >= 10_000_000) & (price < 30_000_000)),
-                                                ("pred_shared", price >= 10_000_000),
-                                                ("pred_tail", price >= 30_000_000)]])).alias("k"))
-        .groupBy("k").agg(F.count("*").alias("n")).collect() if r["k"] is not None}
-    models = {}
-    for name, rows in experts.items():
-        need = TAIL_EXPERT_MIN_ROWS if name == "pred_tail" else 2
-        if counts.get(name, 0) >= need:
-            models[name] = M.regressor("boosted", rounds=20).fit(rows)
-    high_data = train_x.withColumns({"label": F.col("is_high").cast("double"), "w": _segment_weight((1.0, 6.0, 12.0))})
-    high_model, high_const = _binary_or_constant(high_data, "boosted", "w")
-    tail_data = train_x.filter(F.col("is_high") == 1).withColumns({
-        "label": F.col("is_tail").cast("double"), "w": F.when(F.col("is_tail") == 1, 6.0).otherwise(1.0)})
-    tail_model, tail_const = _binary_or_constant(tail_data, "boosted", "w")
-
-    def score(df: DataFrame) -> DataFrame:
-        out = df
-        for name in experts:
-            if name in models:
-                out = models[name].setPredictionCol("_p").transform(out).withColumn(
-                    name, M.predicted_price("_p")).drop("_p")
-            elif name == "pred_tail":
-                out = out.withColumn(name, F.lit(None).cast("double"))
-            else:
-                fallback = "pred_low" if name != "pred_low" else None
-                out = out.withColumn(name, F.col(fallback) if fallback else F.lit(0.0))
-        for col, model, const in (("p_high", high_model, high_const), ("p_tail", tail_model, tail_const)):
-            if model is not None:
-                out = model.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pc") \
-                    .transform(out).withColumn(col, M.positive_proba("_prob")).drop("_prob", "_raw", "_pc")
-            else:
-                out = out.withColumn(col, F.lit(const))
-        return P.with_routes(out, settings)
-
-    train_scored = score(fitted.transform(train))
-    params = P.fit_calibration(train_scored).first().asDict()
-    return score(test_x), params
-
-
-def train_routed_price_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routed VND predictions for held-out listings: experts, routers and gated calibration."""
-    scored, params = routed_scores(spark, tables_dir)
-    s = P.RouteSettings()
-    scored = scored.withColumns({k: F.lit(v).cast("double") for k, v in params.items()})
-    _, calibrated = P.calibrate_gated(F.col("pred_vnd"), F.col("route"), F.col("p_tail"),
-                                      F.col("luxury_tail_score"), s.tail_cutoff, s.tail_score_cutoff)
-    return scored.select("listing_id", "route", F.greatest(calibrated, F.lit(0.0)).alias("pred_vnd"))
+    price, models = F.col("price_vnd"), {}
+    for name, (low, high) in EXPERTS.items():
+        rows = train_x.filter((price >= (low or 0)) & (price < high if high else F.lit(True)))
+        least = TAIL_EXPERT_MIN_ROWS if name == "pred_tail" else 2
+        models[name] = M.regressor("boosted", rounds=20).fit(rows) if rows.limit(least).count() == least else None
+    models["p_high"] = _fit_binary(train_x.withColumns({
+        "label": F.col("is_high").cast("double"), "w": _segment_weight((1.0, 6.0, 12.0))}), "boosted", "w")
+    models["p_tail"] = _fit_binary(train_x.filter(F.col("is_high") == 1).withColumns({
+        "label": F.col("is_tail").cast("double"), "w": F.when(F.col("is_tail") == 1, 6.0).otherwise(1.0)}), "boosted", "w")
+    bundle = ModelBundle(fitted, models, dict(settings.__dict__))
+    # Written once: the calibration's percentiles scan the scored rows several times.
+    path = work_dir(spark, "calibration_scores")
+    _route_scores(bundle, unseen).select("price_vnd", "pred_vnd", "route", "is_high_route", "p_tail", "luxury_route_score",
+                                        "luxury_tail_score").write.parquet(path)
+    scored = spark.read.parquet(path)
+    params = P.fit_calibration(scored).first().asDict()
+    errors = scored.withColumns({k: F.lit(v).cast("double") for k, v in params.items()}).agg(
+        *[F.avg(F.abs(_calibrated(k, settings) - price)).alias(k) for k in CALIBRATIONS]).first()
+    bundle.calibration = params | {"chosen": min(CALIBRATIONS, key=lambda k: errors[k])}
+    return bundle
+
+
+def train_routed_price_regressor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed VND predictions for held-out listings from price experts, routers and a calibration.
+
+    Writes below ``out_dir``, a new folder: the ``model`` bundle, the test
+    ``predictions`` with their errors, and a ``report`` with the metrics of
+    every calibration and of every segment and route.
+    """
+    out_dir = out_dir or work_dir(spark, "routed_price_regressor")
+    train, test = _train_test(spark, tables_dir)
+    bundle = fit_routed(train)
+    bundle.save(spark, f"{out_dir}/model")
+    kept = score_routed(bundle, test).select("listing_id", "hotel_id", "price_vnd", "route", "expert", "is_high_route", "rule_override",
+                                             "p_high", "p_tail", "pred_vnd", *[f"pred_{k}" for k in CALIBRATIONS])
+    P.error_rows(kept).write.parquet(f"{out_dir}/predictions")
+    written = spark.read.parquet(f"{out_dir}/predictions")
+    variants = written.select("actual", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("name"), F.col(f"pred_{k}").alias("pred_vnd")) for k in CALIBRATIONS])).alias("v")) \
+        .select("actual", "v.*").groupBy("name").agg(*Mx.regression_aggs(with_percentiles=False))
+    _write_report(spark, f"{out_dir}/report", "routed_price_regressor", {
+        "best_experiment": bundle.calibration["chosen"],
+        "experiments": {r["name"]: {"overall": {k: v for k, v in r.items() if k != "name"}} for r in _records(variants)},
+        "segments": _records(pricing.slice_metrics(written)),
+        "split": {"train_rows": train.count(), "test_rows": written.count()},
+        "thresholds": bundle.thresholds,
+        "dropped_columns": _records(dropped_columns(spark, tables_dir)),
+    })
+    return written.select("listing_id", "route", "pred_vnd")
 
 
 # Band classifiers --------------------------------------------------------------------------
 
 
-def _fit_binary_band(data: DataFrame, positive, kind: str = "boosted"):
+def _fit_binary_band(data: DataFrame, positive, multipliers=None):
     labelled = data.withColumn("label", F.col("price_class_id").isin(*positive).cast("double"))
-    w = E.balanced_weights(labelled.select("label"), "label")
-    labelled = labelled.join(F.broadcast(w.select("label", F.col("weight").alias("w"))), "label")
-    return _binary_or_constant(labelled, kind, "w")
-
+    w = E.balanced_weights(labelled.select("label"), "label", multipliers)
+    return _fit_binary(labelled.join(F.broadcast(w.select("label", F.col("weight").alias("w"))), "label"), "boosted", "w")
 
-def _apply_binary(model, const, df: DataFrame, out: str) -> DataFrame:
-    if model is None:
-        return df.withColumn(out, F.lit(const))
-    return model.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pc") \
-        .transform(df).withColumn(out, M.positive_proba("_prob")).drop("_prob", "_raw", "_pc")
 
-
-def hierarchical_scores(spark: SparkSession, tables_dir: str, middle_weight: float = 1.0,
-                        premium_weight: float = 1.0) -> DataFrame:
-    """Stage, low-specialist and high-specialist probabilities for held-out listings."""
-    train, test = _train_test(spark, tables_dir)
+def fit_bands(train: DataFrame, middle_weight: float = 1.0, premium_weight: float = 1.0) -> ModelBundle:
+    """A model of the low, middle and high stages, and one for the two bands of the low and of the high stage."""
     fitted = M.fit_features(train)
     train_x = fitted.transform(train)
     stage = F.when(F.col("price_class_id") <= 1, 0.0).when(F.col("price_class_id") == 2, 1.0).otherwise(2.0)
     staged = train_x.withColumn("label", stage)
-    sw = E.balanced_weights(staged.select("label"), "label", {1.0: middle_weight})
-    staged = staged.join(F.broadcast(sw.select("label", F.col("weight").alias("w"))), "label")
-    stage_model = M.classifier("forest", weight="w").fit(staged)
-    low_model, low_const = _fit_binary_band(train_x.filter(F.col("price_class_id") <= 1), [1])
-    high_rows = train_x.filter(F.col("price_class_id") >= 3)
-    high_lab = high_rows.withColumn("label", (F.col("price_class_id") == 4).cast("double"))
-    hw = E.balanced_weights(high_lab.select("label"), "label", {1.0: premium_weight})
-    high_lab = high_lab.join(F.broadcast(hw.select("label", F.col("weight").alias("w"))), "label")
-    high_model, high_const = _binary_or_constant(high_lab, "boosted", "w")
-    out = stage_model.transform(fitted.transform(test)).withColumn("stage_proba", M.proba_array(3)) \
+    w = E.balanced_weights(staged.select("label"), "label", {1.0: middle_weight})
+    staged = staged.join(F.broadcast(w.select("label", F.col("weight").alias("w"))), "label")
+    return ModelBundle(fitted, {
+        "stage": M.classifier("forest", weight="w").fit(staged),
+        "low": _fit_binary_band(train_x.filter(F.col("price_class_id") <= 1), [1]),
+        "high": _fit_binary_band(train_x.filter(F.col("price_class_id") >= 3), [4], {1.0: premium_weight}),
+    })
+
+
+def score_bands(bundle: ModelBundle, listings: DataFrame) -> DataFrame:
+    """Modelling rows with five band probabilities (``proba``) and ``pred_class``."""
+    out = bundle.models["stage"].transform(bundle.features.transform(listings)).withColumn("stage_proba", M.proba_array(3)) \
         .drop("rawPrediction", "probability", "prediction")
-    out = _apply_binary(low_model, low_const, out, "_low1")
-    out = _apply_binary(high_model, high_const, out, "_high1")
-    return out.withColumns({"low_proba": F.array(1 - F.col("_low1"), F.col("_low1")),
-                            "high_proba": F.array(1 - F.col("_high1"), F.col("_high1"))})
-
+    out = bundle.add_probability(bundle.add_probability(out, "low"), "high").drop("features")
+    s, lo, hi = F.col("stage_proba"), F.array(1 - F.col("low"), F.col("low")), F.array(1 - F.col("high"), F.col("high"))
+    return out.withColumns({"proba": B.hierarchy_proba(s, lo, hi), "pred_class": B.hierarchy_label(s, lo, hi)})
 
-def train_band_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hierarchical five-band classifier: stage model plus low and high specialists."""
-    out = hierarchical_scores(spark, tables_dir)
-    s, lo, hi = F.col("stage_proba"), F.col("low_proba"), F.col("high_proba")
-    return out.select("listing_id", F.col("price_class_id").cast("int").alias("actual_class"),
-                      B.hierarchy_label(s, lo, hi).alias("pred_class"),
-                      B.hierarchy_proba(s, lo, hi).alias("class_proba"))
 
+def train_band_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hierarchical five-band classifier: stage model plus low and high specialists.
 
-def _cumulative_models(train_x: DataFrame):
-    return [_fit_binary_band(train_x, list(range(k, 5))) for k in range(1, 5)]
+    Writes below ``out_dir``, a new folder: the ``model`` bundle, the test
+    ``predictions`` with distance, confidence and flags, the ``error_pairs``
+    of true and predicted bands, and a ``report`` that compares the run with
+    the latest earlier one in run_reports.
+    """
+    out_dir = out_dir or work_dir(spark, "band_classifier")
+    train, test = _train_test(spark, tables_dir)
+    bundle = fit_bands(train)
+    bundle.save(spark, f"{out_dir}/model")
+    scored = L.with_boundary(score_bands(bundle, test)).withColumn("experiment_name", F.lit("hierarchical"))
+    banding.with_band_errors(scored).select(
+        "experiment_name", "listing_id", "hotel_id", "price_vnd", "source_city", "actual_class", "pred_class", "proba",
+        "class_distance", "is_adjacent", "is_severe", "confidence", "margin", "nearest_boundary_vnd", "is_near_boundary",
+        F.col("star_rating_clean").alias("stars"), "luxury_tail_score", "max_persons").write.parquet(f"{out_dir}/predictions")
+    written = spark.read.parquet(f"{out_dir}/predictions")
+    banding.pair_profile(written).write.parquet(f"{out_dir}/error_pairs")
+    metrics = banding.selection_metrics(written)
+    earlier = run_reports.scan(read_table(spark, tables_dir, "run_reports"))
+    own = {r["experiment_name"]: r for r in _records(metrics)}
+    _write_report(spark, f"{out_dir}/report", "band_classifier", {
+        "best_experiment": "hierarchical",
+        # The names under which earlier reports keep these rates.
+        "experiments": {k: r | {"adjacent_accuracy": r["adjacent_rate"], "severe_error_rate": r["severe_rate"]} for k, r in own.items()},
+        "against_earlier_run": _records(banding.deltas_to_baseline(metrics, earlier, "cls_v2")),
+        "split": {"train_rows": train.count(), "test_rows": written.count()},
+        "dropped_columns": _records(dropped_columns(spark, tables_dir)),
+    })
+    return written.select("listing_id", "actual_class", "pred_class", F.col("proba").alias("class_proba"))
+
+
+CUMULATIVE = ("from_1", "from_2", "from_3", "from_4")  # models of P(band >= k)
+
+
+def fit_cumulative(train: DataFrame) -> ModelBundle:
+    """Four balanced models of P(band >= k)."""
+    fitted = M.fit_features(train)
+    train_x = fitted.transform(train)
+    return ModelBundle(fitted, {name: _fit_binary_band(train_x, list(range(k, 5))) for k, name in enumerate(CUMULATIVE, start=1)})
 
 
-def _cumulative(models, df: DataFrame) -> DataFrame:
-    out = df
-    for k, (model, const) in enumerate(models, start=1):
-        out = _apply_binary(model, const, out, f"_c{k}")
-    return out.withColumn("cumulative_proba", F.array(*[F.col(f"_c{k}") for k in range(1, 5)]))
+def score_cumulative(bundle: ModelBundle, listings: DataFrame) -> DataFrame:
+    """Modelling rows with the four probabilities in ``cumulative_proba``."""
+    out = bundle.features.transform(listings)
+    for name in CUMULATIVE:
+        out = bundle.add_probability(out, name)
+    return out.withColumn("cumulative_proba", F.array(*CUMULATIVE))
 
 
 def tuned_cutoffs(scored: DataFrame) -> tuple[float, ...]:
     """Cut-offs chosen on validation rows by the mid-range selection keys."""
-    from lodgelens.plans.banding import tune_cutoffs
-
-    best = tune_cutoffs(scored.withColumn("actual_class", F.col("price_class_id").cast("int"))).first()
+    best = banding.tune_cutoffs(scored.withColumn("actual_class", F.col("price_class_id").cast("int"))).first()
     return (best["t1"], best["t2"], best["t3"], best["t4"])
 
 
-def ordinal_band_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four balanced P(band >= k) models, cut-offs tuned on a nested hotel split."""
+def ordinal_band_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Four balanced P(band >= k) models, cut-offs tuned on a nested hotel split.
+
+    The models and their cut-offs are saved as a bundle in ``model`` below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "ordinal_band_classifier")
     train, test = _train_test(spark, tables_dir)
-    inner = split_groups(train.select("hotel_id"), "hotel_id", seed=53, test_label="valid", train_label="fit")
-    nested = train.drop("split").join(inner, "hotel_id")
-    fit_rows, valid_rows = nested.filter(F.col("split") == "fit"), nested.filter(F.col("split") == "valid")
-    inner_fitted = M.fit_features(fit_rows)
-    inner_models = _cumulative_models(inner_fitted.transform(fit_rows))
-    cutoffs = tuned_cutoffs(_cumulative(inner_models, inner_fitted.transform(valid_rows)))
-    fitted = M.fit_features(train)
-    scored = _cumulative(_cumulative_models(fitted.transform(train)), fitted.transform(test))
+    fit_rows, valid_rows = _nested_split(train)
+    cutoffs = tuned_cutoffs(score_cumulative(fit_cumulative(fit_rows), valid_rows))
+    bundle = fit_cumulative(train)
+    bundle.thresholds = {"cutoffs": list(cutoffs)}
+    bundle.save(spark, f"{out_dir}/model")
     m = B.monotone(F.col("cumulative_proba"))
-    return scored.select("listing_id", B.ordinal_decode(m, cutoffs).alias("pred_class"), "cumulative_proba",
-                         B.ordinal_class_proba(m).alias("class_proba"))
+    return score_cumulative(bundle, test).select("listing_id", B.ordinal_decode(m, cutoffs).alias("pred_class"),
+                                                 "cumulative_proba", B.ordinal_class_proba(m).alias("class_proba"))
 
 
 # Bundles and reports -------------------------------------------------------------------------
@@ -463,24 +523,18 @@ def ordinal_band_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of a trained bundle before saving and after reloading in a new session."""
-    from lodgelens.sources.bundles import PriceModelBundle, fit_price_bundle
-
     train, test = _train_test(spark, tables_dir)
-    bundle = fit_price_bundle(train)
-    bundle.thresholds = P.RouteSettings().__dict__
-    path = work_dir(spark, "price_bundle")
+    bundle = fit_routed(train)
+    path = f"{work_dir(spark, 'price_bundle')}/model"
     bundle.save(spark, path)
-    other = spark.newSession()
-    reloaded = PriceModelBundle.load(other, path)
-    before = bundle.score(test).select("listing_id", F.col("pred_vnd").alias("pred_before"))
-    after = reloaded.score(test).select("listing_id", F.col("pred_vnd").alias("pred_after"))
+    reloaded = ModelBundle.load(spark.newSession(), path)
+    before = score_routed(bundle, test).select("listing_id", F.col("pred_vnd").alias("pred_before"))
+    after = score_routed(reloaded, test).select("listing_id", F.col("pred_vnd").alias("pred_after"))
     return before.join(after, "listing_id")
 
 
 def write_run_report(spark: SparkSession, tables_dir: str, run_name: str = "lodgelens_run") -> DataFrame:
     """One nested JSON report: split facts, dropped columns, metrics per experiment and slice, winner."""
-    from lodgelens.plans import banding, pricing
-
     def nested(df: DataFrame, alias: str) -> DataFrame:
         return df.agg(F.collect_list(F.struct(*df.columns)).alias(alias))
 

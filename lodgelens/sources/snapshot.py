@@ -13,6 +13,7 @@ a delivery twice changes nothing.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,10 @@ class SnapshotTable:
                 out.append(json.loads(data.decode("utf-8")))
         return sorted(out, key=lambda c: c["version"])
 
-    def _write_commit(self, version: int, delivery_id: str) -> None:
+    def _write_commit(self, version: int, delivery_id: str, folder: str) -> None:
         out = self._fs().create(self._path(f"_commits/{version:08d}.json"), False)
         try:
-            out.write(bytearray(json.dumps({"version": version, "delivery": delivery_id}).encode("utf-8")))
+            out.write(bytearray(json.dumps({"version": version, "delivery": delivery_id, "folder": folder}).encode("utf-8")))
         finally:
             out.close()
 
@@ -90,9 +91,8 @@ class SnapshotTable:
         commits = self.commits()
         if not commits:
             return None
-        v = commits[-1]["version"]
-        current = self.spark.read.parquet(f"{self.root}/v{v:08d}/current")
-        seen = self.spark.read.parquet(f"{self.root}/v{v:08d}/seen")
+        folder = f"{self.root}/{commits[-1]['folder']}"
+        current, seen = (self.spark.read.parquet(f"{folder}/{part}") for part in ("current", "seen"))
         return with_versions(current, seen)
 
     def apply(self, delivery: DataFrame, delivery_id: str) -> bool:
@@ -103,11 +103,12 @@ class SnapshotTable:
         version = commits[-1]["version"] + 1 if commits else 1
         current = seen = None
         if commits:
-            prev = commits[-1]["version"]
-            current = self.spark.read.parquet(f"{self.root}/v{prev:08d}/current")
-            seen = self.spark.read.parquet(f"{self.root}/v{prev:08d}/seen")
+            last = f"{self.root}/{commits[-1]['folder']}"
+            current, seen = (self.spark.read.parquet(f"{last}/{part}") for part in ("current", "seen"))
         new_current, new_seen = merge(current, seen, delivery)
-        new_current.write.mode("overwrite").parquet(f"{self.root}/v{version:08d}/current")
-        new_seen.write.mode("overwrite").parquet(f"{self.root}/v{version:08d}/seen")
-        self._write_commit(version, delivery_id)
+        # A new name for each attempt: one that was cut off leaves a folder that no commit names.
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        new_current.write.parquet(f"{self.root}/{folder}/current")
+        new_seen.write.parquet(f"{self.root}/{folder}/seen")
+        self._write_commit(version, delivery_id, folder)
         return True

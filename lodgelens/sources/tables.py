@@ -140,7 +140,7 @@ def write_table_csv(df: DataFrame, path: str) -> None:
     cols = [F.to_json(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS) \
+    df.select(*cols).write.options(**_CSV_OPTIONS) \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 

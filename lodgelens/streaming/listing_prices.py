@@ -2,9 +2,9 @@
 
 Every micro-batch stores its records in a folder named by the batch id, the
 ones that arrived more than two days after their crawl marked as late. A
-replayed batch rewrites its own folder only, so a restart from the checkpoint
-counts nothing twice, and no record is lost whatever order the files come in.
-Copies of a record are told apart when the totals are read.
+batch replayed after a restart adds the same records again; copies of a record,
+wherever they come from, are told apart when the totals are read. So nothing
+counts twice, and no record is lost whatever order the files come in.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> None
     stream = stream_table(spark, source, "listings")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("late", is_late()).write.mode("overwrite").partitionBy("late").parquet(
+        batch.withColumn("late", is_late()).write.mode("append").partitionBy("late").parquet(
             f"{out_dir}/batch_id={batch_id}")
 
     (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)

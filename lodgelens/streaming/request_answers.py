@@ -2,9 +2,9 @@
 
 Each micro-batch drops request ids already answered by earlier batches,
 ranks the rest against the fixed catalogue exactly as the batch job does,
-and writes its answers to a folder named by the batch id. A replayed batch
-rewrites its own folder, so a restart neither repeats nor skips a request,
-and rows written by earlier batches are never touched.
+and writes its answers to a folder named by the batch id. A batch
+replayed after a restart gives the same answers again, which are told apart when
+they are read, so a restart neither repeats nor skips a request.
 """
 
 from __future__ import annotations
@@ -36,17 +36,21 @@ def run(spark: SparkSession, source: str, candidates: DataFrame, out_dir: str, c
         if answered is not None:
             fresh = fresh.join(answered, "request_id", "left_anti")
         ranked = R.recommend(R.vectors_from_requests(fresh), candidates, k)
-        ranked.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        ranked.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 
     q = (stream.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def answers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored answers, each rank of a request once."""
+    return spark.read.parquet(out_dir).dropDuplicates(["request_id", "rank"])
+
+
 def recommend_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers of the request stream after it has been read: five stays per request."""
     root = work_dir(spark, "recommend_request_stream")
     run(spark, table_path(tables_dir, "requests"), read_table(spark, tables_dir, "candidates"), f"{root}/answers",
         f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/answers").select("request_id", "rank", "candidate_id", "score",
-                                                        "reasons", "tradeoffs")
+    return answers(spark, f"{root}/answers").select("request_id", "rank", "candidate_id", "score", "reasons", "tradeoffs")

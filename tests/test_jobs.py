@@ -10,6 +10,7 @@ import json
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lodgelens.operators.splits import group_split
@@ -168,7 +169,8 @@ def test_prior_reports_record_unreadable_bodies(spark, tables_dir):
 def test_ingest_writes_clean_table_and_quarantine(spark, small_tables_dir, duck):
     out = work_dir(spark, "ingest-test")
     ingest.write_ingested(spark, small_tables_dir, out)
-    ingest.write_ingested(spark, small_tables_dir, out)
+    with pytest.raises(AnalysisException):
+        ingest.write_ingested(spark, small_tables_dir, out)
     clean = spark.read.parquet(f"{out}/listings_clean")
     quarantined = spark.read.parquet(f"{out}/listings_quarantine")
     distinct = read_table(spark, small_tables_dir, "listings").select("listing_id").distinct().count()
