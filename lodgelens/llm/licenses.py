@@ -1,14 +1,16 @@
-"""Licence notices found by conditional compression.
+"""Licence notices found by their wording and weighed by conditional compression.
 
-A sentence that repeats the wording of a licence compresses to almost nothing
-when the compressor already knows that licence. Every candidate sentence is
-compressed alone and with each template as a raw dictionary; the template with
-the largest saving is then confirmed by the exact words that differ.
+A notice repeats the wording of a licence, wherever lines break in it and
+whatever marks a comment. Passages that share enough words with a template are
+compared with it word by word. A passage that repeats a licence compresses to
+almost nothing when the compressor already knows the template; that saving
+decides between templates that are equally near.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -16,41 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wording by which works state their licence, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License."],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:"],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version."],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction'],
-}
-CANDIDATE = r"(?i)licen[sc]|copyright|permission|redistribut|warrant|spdx|creative commons"
-SENTENCE_END = r"[\r\n]+|(?<=[.!?:;])\s+"
-
-_words = re.compile(r"\w+(?:[.-]\w+)*").findall
+from lodgelens.llm.license_wording import TELLING, TEMPLATES
 
+# Every template has one of these.
+CANDIDATE = (r"(?i)licen[sc]|copyright|permission|redistribut|spdx|creative|unencumbered"
+             r"|\b(?:gnu|[al]?gpl|gfdl|cc|mpl|eupl|wtfpl)")
+SEED_WORDS = 4
+TOLERANCE = 0.2
+NOTICE = "doc_id BIGINT, place INT, sentence STRING, licence STRING, saving DOUBLE, differences ARRAY<STRING>"
 
-def differences(text: str, template: str) -> list[str]:
-    """Words that ``text`` adds (+) to or leaves out (-) of ``template``, in order; case does not count."""
-    a, b = _words(template.lower()), _words(text.lower())
+_word = re.compile(r"\w+(?:\.\w+)*")
+
+
+def _words(text: str) -> list[str]:
+    return _word.findall(text.lower())
+
+
+def _differing(a: list[str], b: list[str]) -> list[str]:
     found = []
     for kind, i, j, k, m in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
         if kind != "equal":
@@ -58,54 +42,127 @@ def differences(text: str, template: str) -> list[str]:
     return found
 
 
-def match_sentences(sentences: DataFrame, templates: dict[str, list[str]], ranked: int = 3, tolerance: float = 0.2) -> DataFrame:
-    """(sentence, licence, saving, differences) of the sentences that state a licence.
+def differences(text: str, template: str) -> list[str]:
+    """Words that ``text`` adds (+) to or leaves out (-) of ``template``, in order; case does not count."""
+    return _differing(_words(template), _words(text))
+
+
+def _tells(word: str) -> bool:
+    """Whether another word in this place would mean another licence or version."""
+    return any(map(str.isdigit, word)) or not TELLING.isdisjoint(word.split("."))
+
+
+class Wording:
+    """Templates, indexed by words that a notice must share with them.
 
-    The ``ranked`` templates with the largest saving are confirmed; the one with
-    the fewest differing words wins, then the first by name. A sentence is a
-    notice when at most ``tolerance`` of the template's words differ and none of
-    the differing words has a digit, since those tell versions apart.
+    A template that names its licence is looked up by its rarest telling word,
+    which no notice may change. The others are looked up by four words in a row:
+    where at most a fifth of the words differ, some four in a row are left.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, templates: dict[str, list[str]], tolerance: float = TOLERANCE):
+        self.items = []
+        for name, text in sorted({(name, t) for name, texts in templates.items() for t in texts}):
+            words = _words(text)
+            self.items.append((name, text, words, Counter(words), frozenset(filter(_tells, words)), int(tolerance * len(words))))
+        common = Counter(w for item in self.items for w in item[4])
+        self.words, self.runs = defaultdict(list), defaultdict(list)
+        for n, (_, _, words, _, telling, _) in enumerate(self.items):
+            if telling:
+                rarest = min(telling, key=lambda w: (w.replace(".", "").isdigit(), common[w], w))
+                self.words[rarest].append((n, words.index(rarest)))
+            else:
+                for i in range(len(words) - SEED_WORDS + 1):
+                    self.runs[tuple(words[i:i + SEED_WORDS])].append((n, i))
+
+    def passages(self, words: list[str]) -> list[tuple[int, int, int, list[str]]]:
+        """(start, end, template number, differing words) of every passage that is near enough to a template."""
+        hits = [(at, n, i) for at, w in enumerate(words) if w in self.words for n, i in self.words[w]]
+        hits += [(at, n, i) for at, run in enumerate(zip(*(words[k:] for k in range(SEED_WORDS)))) if run in self.runs
+                 for n, i in self.runs[run]]
+        tried, found = defaultdict(set), []
+        for at, n, i in hits:
+            _, _, template, counts, telling, spare = self.items[n]
+            start = at - i
+            if any(start + k in tried[n] for k in range(-spare, spare + 1)):
+                continue
+            low = max(0, start - 2 * spare)
+            window = words[low:start + len(template) + 2 * spare]
+            tried[n].add(start)
+            if not telling.issubset(window) or (counts - Counter(window)).total() > spare:
+                continue
+            first, last = self._ends(template, window)
+            other = _differing(template, window[first:last])
+            if len(other) <= spare and not (telling and any(_tells(w[1:]) for w in other)):
+                found.append((low + first, low + last, n, other))
+        return found
+
+    @staticmethod
+    def _ends(template: list[str], window: list[str]) -> tuple[int, int]:
+        """Where the template's wording starts and ends in ``window``, without stray words before and after it."""
+        blocks = [b for b in SequenceMatcher(None, template, window, autojunk=False).get_matching_blocks() if b.size]
+        while len(blocks) > 1 and blocks[1].b - blocks[0].b - blocks[0].size > blocks[0].size:
+            blocks.pop(0)
+        while len(blocks) > 1 and blocks[-1].b - blocks[-2].b - blocks[-2].size > blocks[-1].size:
+            blocks.pop()
+        return (blocks[0].b, blocks[-1].b + blocks[-1].size) if blocks else (0, 0)
+
+
+class _Savings:
+    """How much smaller a passage compresses when the compressor knows a template."""
+
+    def __init__(self):
         import zstandard as zstd
 
-        alone = zstd.ZstdCompressor(level=3)
-        known = [(name, t, zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(
-            t.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))) for name in sorted(templates) for t in templates[name]]
-        for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                data = text.encode()
-                size = len(alone.compress(data))
-                savings = sorted(((size - len(c.compress(data))) / size, name, t) for name, t, c in known)[-ranked:]
-                options = []
-                for saving, name, t in savings:
-                    other = differences(text, t)
-                    if len(other) <= tolerance * len(_words(t)) and not any(map(str.isdigit, "".join(other))):
-                        options.append((len(other), name, saving, other))
-                if options:
-                    _, name, saving, other = min(options)
-                    rows.append((text, name, saving, other))
-            columns = zip(*rows) if rows else ((), (), (), ())
-            kinds = (pa.string(), pa.string(), pa.float64(), pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["sentence", "licence", "saving", "differences"])
-
-    return sentences.select("sentence").mapInArrow(
-        run, "sentence STRING, licence STRING, saving DOUBLE, differences ARRAY<STRING>")
+        self.zstd, self.alone, self.known = zstd, zstd.ZstdCompressor(level=3), {}
+
+    def __call__(self, text: str, template: str) -> float:
+        if template not in self.known and len(self.known) < 10_000:
+            self.known[template] = self._knowing(template)
+        size = len(self.alone.compress(text.encode()))
+        return (size - len((self.known.get(template) or self._knowing(template)).compress(text.encode()))) / size
+
+    def _knowing(self, template: str):
+        return self.zstd.ZstdCompressor(level=3, dict_data=self.zstd.ZstdCompressionDict(
+            template.encode(), dict_type=self.zstd.DICT_TYPE_RAWCONTENT))
+
+
+def notices(text: str, wording: Wording, saving: _Savings) -> list[tuple[int, str, str, float, list[str]]]:
+    """(place, sentence, licence, saving, differences) of every licence notice in ``text``, in order."""
+    found = []
+    spots = [m.span() for m in _word.finditer(text)]
+    options = []
+    for start, end, n, other in wording.passages([text[a:b].lower() for a, b in spots]):
+        name, template, words = wording.items[n][:3]
+        passage = text[spots[start][0]:spots[end - 1][1]]
+        options.append((2 * len(other) - len(words), -saving(passage, template), name, start, end, passage, other))
+    taken = []
+    for _, less, name, start, end, passage, other in sorted(options):
+        if all(end <= a or b <= start for a, b in taken):
+            taken.append((start, end))
+            found.append((spots[start][0], passage, name, -less, other))
+    return sorted(found)
 
 
 def find_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """(doc_id, place, sentence, licence, saving, differences) of every licence notice in ``docs``.
 
-    Whole texts are searched, sentence by sentence; ``place`` is the sentence's
-    number in its text. Equal sentences are compressed once for the whole corpus.
-    Null and empty texts have no notices, repeated rows give repeated results and
-    other columns are not read.
+    Whole texts are searched; ``sentence`` is the notice as it stands there and
+    ``place`` the number of characters before it. At most a fifth of a template's
+    words may differ, and none that tells licences or versions apart. Of
+    overlapping passages the one with the most of a licence's wording counts.
+    Null and empty texts have no notices, repeated rows give repeated results and other columns are not read.
     """
-    sentences = (docs.where(F.col("text").rlike(CANDIDATE))
-                 .select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
-                 .where(F.col("sentence").rlike(CANDIDATE)))
-    return (sentences.join(match_sentences(sentences.select("sentence").distinct(), templates), "sentence")
-            .select("doc_id", "place", "sentence", "licence", "saving", "differences"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wording, saving = Wording(templates), _Savings()
+        kinds = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.float64(), pa.list_(pa.string()))
+        names = ["doc_id", "place", "sentence", "licence", "saving", "differences"]
+        for batch in batches:
+            rows = [(i, *notice) for i, text in zip(*(c.to_pylist() for c in batch.columns))
+                    for notice in notices(text, wording, saving)]
+            columns = zip(*rows) if rows else ((),) * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    return (docs.where(F.col("text").rlike(CANDIDATE)).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+            .mapInArrow(run, NOTICE))

@@ -163,6 +163,61 @@ def test_licence_notices_are_confirmed_by_wording(spark):
     assert licenses.differences("the new MIT licence", "the MIT licence text") == ["+new", "-text"]
 
 
+MIT = """Copyright (c) 2020 A. Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+APACHE = """Copyright 2020 A. Nobody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+BSD = """Copyright (c) 2020, A. Nobody
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_licence_headers_are_found_across_line_breaks(spark):
+    headers = {"MIT": MIT, "Apache-2.0": APACHE, "BSD-3-Clause": BSD, "GPL-3.0": GPL}
+    forms = [lambda t: t, lambda t: " ".join(t.split()), lambda t: "\n".join(f" * {line}" for line in t.split("\n"))]
+    rows = [(i, f"Some tool\n{form(text)}\nimport os", name) for i, (form, (name, text)) in
+            enumerate((f, h) for f in forms for h in headers.items())]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, _, name in rows]
+    assert all(r.saving > 0.5 for r in found)
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "ann", "Bye"),
              (1, 3, "ann", "Bye"), (2, None, None, None), (3, 0, "system", "alone")]
