@@ -28,6 +28,8 @@ TOLERANCE = 0.2
 NOTICE = "doc_id BIGINT, place INT, sentence STRING, licence STRING, saving DOUBLE, differences ARRAY<STRING>"
 
 _word = re.compile(r"\w+(?:\.\w+)*")
+_ID = r"\w(?:[\w.+:-]*[\w+])?"
+_spdx = re.compile(rf"SPDX-License-Identifier:[ \t(]*{_ID}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_ID})*\)*", re.I)
 
 
 def _words(text: str) -> list[str]:
@@ -130,6 +132,13 @@ class _Savings:
 def notices(text: str, wording: Wording, saving: _Savings) -> list[tuple[int, str, str, float, list[str]]]:
     """(place, sentence, licence, saving, differences) of every licence notice in ``text``, in order."""
     found = []
+    for line in _spdx.finditer(text):
+        names = re.sub(rf"(?i)\sWITH\s+{_ID}", " ", line[0].partition(":")[2])
+        for name in dict.fromkeys(re.findall(_ID, names)):
+            if name.upper() not in ("AND", "OR", "NONE", "NOASSERTION"):
+                template = f"SPDX-License-Identifier: {name}"
+                licence = re.sub(r"(?i)(-only|-or-later|\+)$", "", name)
+                found.append((line.start(), line[0], licence, saving(line[0], template), differences(line[0], template)))
     spots = [m.span() for m in _word.finditer(text)]
     options = []
     for start, end, n, other in wording.passages([text[a:b].lower() for a, b in spots]):
@@ -151,7 +160,8 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -
     ``place`` the number of characters before it. At most a fifth of a template's
     words may differ, and none that tells licences or versions apart. Of
     overlapping passages the one with the most of a licence's wording counts.
-    Null and empty texts have no notices, repeated rows give repeated results and other columns are not read.
+    An SPDX line gives one row per licence it names. Null and empty texts have no
+    notices, repeated rows give repeated results and other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -218,6 +218,28 @@ def test_licence_headers_are_found_across_line_breaks(spark):
     assert all(r.saving > 0.5 for r in found)
 
 
+def test_related_licences_get_their_own_names(spark):
+    notices = {
+        "Licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        BSD.partition("3. Neither")[0]: ["BSD-2-Clause"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "The author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;": ["GPL-2.0", "MIT"],
+        "# SPDX-License-Identifier: EUPL-1.1": ["EUPL-1.1"],
+        "Licensed under the Apache License, Version 7.1.": [],
+    }
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = defaultdict(list)
+    for r in licenses.find_notices(table).collect():
+        found[r.doc_id].append(r.licence)
+    assert [sorted(found[i]) for i in range(len(notices))] == list(notices.values())
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "ann", "Bye"),
              (1, 3, "ann", "Bye"), (2, None, None, None), (3, 0, "system", "alone")]
