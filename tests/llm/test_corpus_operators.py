@@ -252,6 +252,19 @@ def test_every_participant_is_the_assistant_once(spark):
     assert [got[1, "bob"].rendered[m.start:m.end] for m in got[1, "bob"].masks] == ["Hello<|im_end|>\n"]
 
 
+def test_parts_of_a_long_dialogue_keep_its_scene(spark):
+    turns = [(1, 0, "system", "Be kind."), *((1, i, "ann" if i % 2 else "bob", f"t{i}") for i in range(1, 12)),
+             (1, 5, "system", "It rains."), (2, 0, "system", "Short."), (2, 3, "ann", "only")]
+    got = {(r.conv_id, r.part, r.speaker): r for r in chat.perspectives(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 4, 2).collect()}
+    assert set(got) == {(1, p, s) for p in range(3) for s in ("ann", "bob")} | {(2, 0, "ann")}
+    said = lambda r: re.findall(r"\n(.*?)<\|im_end\|>", r.rendered)
+    assert said(got[1, 1, "ann"]) == ["Be kind.", "t2", "t3", "t4", "t5", "It rains.", "t6", "t7"]
+    assert said(got[1, 2, "ann"]) == ["Be kind.", "It rains.", "t6", "t7", "t8", "t9", "t10", "t11"]
+    masked = [got[1, p, "ann"].rendered[m.start:m.end] for p in range(3) for m in got[1, p, "ann"].masks]
+    assert masked == [f"t{i}<|im_end|>\n" for i in range(1, 12, 2)]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal((12, 16))
