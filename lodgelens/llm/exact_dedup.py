@@ -30,6 +30,11 @@ def without_white_space(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), WHITE_SPACE, "")
 
 
+def text_print(text: Column) -> Column:
+    """The fingerprint that tells apart different texts under one doc_id; null counts as empty."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def _stored(df: DataFrame, folder: str, step: str) -> DataFrame:
     """``df`` written below ``folder`` and read again, so that names stay fixed if an executor is lost."""
     df.write.parquet(f"{folder}/{step}")
@@ -100,23 +105,29 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def exact_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """(doc_id, keep_id, group_size, kept, text_sha256) of every row of ``docs``.
+def grouped_rows(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(doc_id, text_print, keep_id, group_size, kept, text_sha256) of every row of ``docs``.
 
     Texts that are equal without white space form a group; null counts as
     empty, and all empty texts are one group. The row with the most characters
-    in its original text stays, then the one with the smallest doc_id. An
-    exactly repeated row counts once, rows without a doc_id are left out, and
+    in its original text stays, then the one with the smallest doc_id; of several
+    such texts under one doc_id only one stays. An exactly repeated row counts once, rows without a doc_id are left out, and
     other columns are not read.
     """
     rows = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .where("doc_id IS NOT NULL").withColumn("text_print", F.xxhash64(F.coalesce("text", F.lit("")))))
+            .where("doc_id IS NOT NULL").withColumn("text_print", text_print(F.col("text"))))
     key = ["steps", "name", "clash"]
     facts = rows.select(*ROW, F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
                         F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256")).distinct()
     members = identities(rows, block_chars).distinct().join(facts, ROW)
-    best = members.groupBy(*key).agg(F.min(F.struct(-F.col("chars"), "doc_id")).alias("best"),
+    best = members.groupBy(*key).agg(F.min(F.struct(-F.col("chars"), *ROW)).alias("best"),
                                      F.count("*").alias("group_size"))
     return members.join(best, key).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("doc_id") == F.col("best.doc_id")).alias("kept"), "text_sha256")
+        *ROW, F.col("best.doc_id").alias("keep_id"), "group_size",
+        ((F.col("doc_id") == F.col("best.doc_id")) & (F.col("text_print") == F.col("best.text_print"))).alias("kept"),
+        "text_sha256")
+
+
+def exact_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256) of every row, as in ``grouped_rows``."""
+    return grouped_rows(docs, block_chars).drop("text_print")
