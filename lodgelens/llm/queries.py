@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm import (
-    bpe, chat, exact_dedup, language, licenses, mixing, ngram_join, token_counts, url_filters, vectors,
+    alignment, bpe, chat, collocations, exact_dedup, language, licenses, mixing, ngram_join, token_counts, toxicity,
+    url_filters, vectors,
 )
 from lodgelens.llm.components import stored
 from lodgelens.session import work_dir
@@ -26,6 +27,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The sentencepiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     return bpe.encode(_table(spark, tables_dir, "documents"), bpe.read_spec(tokenizer_file()), with_ids=False)
@@ -104,3 +110,27 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals.commit("removal", counted.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete"))
                   .withColumn("old_tokens", F.lit(0)))
     return totals.read()
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels and judged from its text alone.
+
+    A fifth of the documents, by a checksum of their id, is held out from training.
+    """
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most closely bound phrases of every language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and of the sentencepiece vocabulary line up in every document."""
+    spec, model = bpe.read_spec(tokenizer_file()), alignment.read_model(piece_file())
+    aligned = alignment.align(_table(spark, tables_dir, "documents"), spec, model, with_groups=False)
+    return alignment.link_support(aligned, alignment.vocabulary_size(model)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
