@@ -32,9 +32,11 @@ FOLD_SHARE = 80  # percent of a phrase's occurrences inside one longer phrase at
 TOP = 2000  # phrases reported per language
 UNKNOWN_LANGUAGE = "und"
 
-# Pairs of neighbouring words are told apart by this many bits of their hash. Pairs that share a
-# slot with a frequent pair are kept, which costs time but no correctness. 8 MB for every corpus.
-_PAIR_BITS = 26
+# Words and pairs of neighbouring words are counted by 40 bits of their hash. The frequent ones are
+# marked in a table of 2 ** 26 bits, 8 MB for every corpus. What shares a slot with a frequent
+# word or pair is kept, which costs time but no correctness.
+_COUNTED = np.uint64((1 << 40) - 1)
+_TABLE_BITS = 26
 _SLOTS_PER_ROW = 32_768  # of Spark's bitmap aggregate
 
 _BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
@@ -46,8 +48,8 @@ def pieces_of(text: str) -> list[list[bytes]]:
     return [words for piece in text.encode().lower().translate(_BREAKS).split(b"\n") if (words := piece.split())]
 
 
-def _words(texts: list[str | None], langs: list[str]) -> tuple[list[bytes], list[str], np.ndarray, np.ndarray]:
-    """All words, the language of each text's words, the place of each piece's last word, and a hash per neighbouring pair."""
+def _words(texts: list[str | None], langs: list[str]) -> tuple[list[bytes], list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """All words, their languages, the place of each piece's last word, and the hashes of words and of neighbouring pairs."""
     import xxhash
 
     words, spoken, lasts, seeds = [], [], [], []
@@ -60,8 +62,9 @@ def _words(texts: list[str | None], langs: list[str]) -> tuple[list[bytes], list
         seeds.append((xxhash.xxh3_64_intdigest(lang), len(words) - start))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     seed = np.repeat(np.array([s for s, _ in seeds], np.uint64), [n for _, n in seeds])
-    pairs = (hashes[:-1] * _MIX + hashes[1:]) * _MIX + seed[:-1]
-    return words, spoken, np.array(lasts, np.int64), (pairs ^ (pairs >> np.uint64(31))) >> np.uint64(1)
+    mixed = lambda x: (x ^ (x >> np.uint64(31))) & _COUNTED
+    return (words, spoken, np.array(lasts, np.int64), mixed(hashes * _MIX + seed),
+            mixed((hashes[:-1] * _MIX + hashes[1:]) * _MIX + seed[:-1]))
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[tuple[list[str | None], list[str]]]:
@@ -71,51 +74,56 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[tupl
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
-def _pair_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, langs in _slices(batches):
-        words, _, lasts, pairs = _words(texts, langs)
+        words, _, lasts, single, pairs = _words(texts, langs)
         inside = np.ones(len(words), bool)
         inside[lasts] = False
-        pair, n = np.unique(pairs[inside[:-1]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
+        found, n = np.unique(np.concatenate([single, pairs[inside[:-1]]]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n, pa.int64())], ["hash", "n"])
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for every slot that holds a pair of words with at least ``least`` occurrences."""
-    slot = F.col("pair") % (1 << _PAIR_BITS)
-    rows = (texts.mapInArrow(_pair_slots, "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n"))
+def _frequent(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit for every slot that holds a word or pair of words with at least ``least`` occurrences."""
+    slot = F.col("hash") % (1 << _TABLE_BITS)
+    rows = (texts.mapInArrow(_counted, "hash BIGINT, n BIGINT").groupBy("hash").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least)
             .groupBy(F.floor(slot / _SLOTS_PER_ROW).cast("int").alias("at"))
             .agg(F.bitmap_construct_agg(slot % _SLOTS_PER_ROW).alias("bits")).collect())
-    bits = np.zeros((1 << _PAIR_BITS) // 8, np.uint8)
+    bits = np.zeros((1 << _TABLE_BITS) // 8, np.uint8)
     for row in rows:
         start = row["at"] * _SLOTS_PER_ROW // 8
         bits[start:start + _SLOTS_PER_ROW // 8] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes & np.uint64((1 << _TABLE_BITS) - 1)
+    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def edges(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, gram, n): how often each longest gram starts at a position, after cutting at rare pairs of words.
 
     Counts of phrases with at least ``least`` occurrences can be derived from
-    it exactly, and so can the number of words.
+    it exactly, and so can the number of words: rare words count as an empty gram.
     """
     texts = docs.select(docs["text"].cast("string").alias("text"),
                         F.coalesce(docs["lang"].cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    held = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    held = docs.sparkSession.sparkContext.broadcast(_frequent(texts, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = held.value
         for texts, langs in _slices(batches):
-            words, spoken, lasts, pairs = _words(texts, langs)
-            slots = pairs & np.uint64((1 << _PAIR_BITS) - 1)
+            words, spoken, lasts, single, pairs = _words(texts, langs)
             goes_on = np.zeros(len(words), bool)
-            goes_on[:-1] = bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+            goes_on[:-1] = _marked(bits, pairs)
             goes_on[lasts] = False
             length = np.ones(len(words), np.int64)
             for _ in range(LONGEST - 1):  # one word more than the next position, up to the longest
                 length[:-1] = np.where(goes_on[:-1], np.minimum(length[1:] + 1, LONGEST), 1)
-            counts = Counter((lang, b" ".join(words[i:i + k]) if k > 1 else words[i])
+            length[(length == 1) & ~_marked(bits, single)] = 0
+            counts = Counter((lang, b" ".join(words[i:i + k]))
                              for i, (lang, k) in enumerate(zip(spoken, length.tolist())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1].decode() for k in counts], pa.string()),
@@ -130,7 +138,7 @@ def _size(phrase: str) -> Column:
 
 def phrase_counts(graph: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, size, n) of all phrases with at least ``least`` occurrences: the flow out of their node plus piece ends."""
-    starts = graph.select("lang", "n", "gram", F.explode(F.sequence(F.lit(1), _size("gram"))).alias("size"))
+    starts = graph.where("gram <> ''").select("lang", "n", "gram", F.explode(F.sequence(F.lit(1), _size("gram"))).alias("size"))
     return (starts.groupBy("lang", F.expr("substring_index(gram, ' ', size)").alias("phrase"), "size")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
