@@ -9,8 +9,9 @@ edges start with it. A phrase that nearly always goes on in one way lies on a
 path without branches and is folded into the longer phrase.
 
 Phrases under the least count can neither be collocations nor parts of one.
-So texts are first cut between words that stand side by side too rarely, which
-keeps most one-off edges out of the shuffle and changes no wanted count.
+So words, pairs and then triples of words are counted first by their hash, and
+edges end where a triple or pair is too rare. This keeps one-off edges out of
+the shuffle and changes no wanted count.
 """
 
 from __future__ import annotations
@@ -26,15 +27,14 @@ from pyspark.sql import functions as F
 from lodgelens.llm.components import stored
 from lodgelens.session import work_dir
 
-LONGEST = 4  # words of an edge
 LEAST_COUNT = 30
 FOLD_SHARE = 80  # percent of a phrase's occurrences inside one longer phrase at which it is folded
 TOP = 2000  # phrases reported per language
 UNKNOWN_LANGUAGE = "und"
 
-# Words and pairs of neighbouring words are counted by 40 bits of their hash. The frequent ones are
-# marked in a table of 2 ** 26 bits, 8 MB for every corpus. What shares a slot with a frequent
-# word or pair is kept, which costs time but no correctness.
+# Grams are counted by 40 bits of their hash. The frequent ones are marked in a table of 2 ** 26
+# bits, 8 MB for every corpus. What shares a slot with a frequent gram is kept, which costs time
+# but no correctness.
 _COUNTED = np.uint64((1 << 40) - 1)
 _TABLE_BITS = 26
 _SLOTS_PER_ROW = 32_768  # of Spark's bitmap aggregate
@@ -74,20 +74,23 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[tupl
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(hashes: np.ndarray) -> pa.RecordBatch:
+    found, n = np.unique(hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n, pa.int64())], ["hash", "n"])
+
+
+def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, langs in _slices(batches):
         words, _, lasts, single, pairs = _words(texts, langs)
         inside = np.ones(len(words), bool)
         inside[lasts] = False
-        found, n = np.unique(np.concatenate([single, pairs[inside[:-1]]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n, pa.int64())], ["hash", "n"])
+        yield _counts(np.concatenate([single, pairs[inside[:-1]]]))
 
 
-def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for every slot that holds a word or pair of words with at least ``least`` occurrences."""
+def _frequent(counted: DataFrame, least: int) -> np.ndarray:
+    """One bit for every slot that holds a gram with at least ``least`` occurrences; ``counted`` has (hash, n)."""
     slot = F.col("hash") % (1 << _TABLE_BITS)
-    rows = (texts.mapInArrow(_counted, "hash BIGINT, n BIGINT").groupBy("hash").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least)
+    rows = (counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             .groupBy(F.floor(slot / _SLOTS_PER_ROW).cast("int").alias("at"))
             .agg(F.bitmap_construct_agg(slot % _SLOTS_PER_ROW).alias("bits")).collect())
     bits = np.zeros((1 << _TABLE_BITS) // 8, np.uint8)
@@ -102,29 +105,45 @@ def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _frequent_from(bits: np.ndarray, lasts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At which words a frequent pair starts, and the hashes of the triples that start there."""
+    goes_on = np.append(_marked(bits, pairs), False)
+    goes_on[lasts] = False
+    triples = (pairs[:-1] * _MIX + pairs[1:]) * _MIX
+    return goes_on, (triples ^ (triples >> np.uint64(31))) & _COUNTED
+
+
 def edges(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """(lang, gram, n): how often each longest gram starts at a position, after cutting at rare pairs of words.
+    """(lang, gram, n): how often each longest gram starts at a position, where rare grams end an edge.
 
     Counts of phrases with at least ``least`` occurrences can be derived from
     it exactly, and so can the number of words: rare words count as an empty gram.
     """
+    spark = docs.sparkSession.sparkContext
     texts = docs.select(docs["text"].cast("string").alias("text"),
                         F.coalesce(docs["lang"].cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    held = docs.sparkSession.sparkContext.broadcast(_frequent(texts, least))
+    short = spark.broadcast(_frequent(texts.mapInArrow(_words_and_pairs, "hash BIGINT, n BIGINT"), least))
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, langs in _slices(batches):
+            words, _, lasts, _, pairs = _words(texts, langs)
+            if words:
+                goes_on, found = _frequent_from(short.value, lasts, pairs)
+                yield _counts(found[goes_on[:-2] & goes_on[1:-1]])
+
+    held = spark.broadcast((short.value, _frequent(texts.mapInArrow(triples, "hash BIGINT, n BIGINT"), least)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = held.value
+        bits, bits_of_triples = held.value
         for texts, langs in _slices(batches):
             words, spoken, lasts, single, pairs = _words(texts, langs)
-            goes_on = np.zeros(len(words), bool)
-            goes_on[:-1] = _marked(bits, pairs)
-            goes_on[lasts] = False
-            length = np.ones(len(words), np.int64)
-            for _ in range(LONGEST - 1):  # one word more than the next position, up to the longest
-                length[:-1] = np.where(goes_on[:-1], np.minimum(length[1:] + 1, LONGEST), 1)
-            length[(length == 1) & ~_marked(bits, single)] = 0
-            counts = Counter((lang, b" ".join(words[i:i + k]))
-                             for i, (lang, k) in enumerate(zip(spoken, length.tolist())))
+            if not words:
+                continue
+            goes_on, found = _frequent_from(bits, lasts, pairs)
+            third = np.zeros(len(words) + 1, bool)
+            third[:len(found)] = _marked(bits_of_triples, found) & goes_on[:-2] & goes_on[1:-1]
+            length = np.where(goes_on, 2 + third[:-1] + (third[:-1] & third[1:]), _marked(bits, single))
+            counts = Counter((lang, b" ".join(words[i:i + k])) for i, (lang, k) in enumerate(zip(spoken, length.tolist())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1].decode() for k in counts], pa.string()),
                  pa.array(counts.values(), pa.int64())], ["lang", "gram", "n"])
