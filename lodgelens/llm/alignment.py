@@ -59,12 +59,11 @@ class TokenizerPair:
         self.name_b = [str(i) for i in range(self.size_b)]
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """The tokens of ``text`` after one space; none where either side doesn't give back the same bytes."""
-        a = self._bytes.encode_ordinary(" " + text)
+        """The tokens of ``text`` after one space; none where B doesn't give back the same bytes, as A always does."""
         b = self._pieces.encode(text)
-        spoken = (" " + text).encode()
-        same = b"".join(map(self._bytes_b.__getitem__, b)) == spoken and self._bytes.decode_bytes(a) == spoken
-        return (a, b) if text and same else ([], [])
+        if not text or b"".join(map(self._bytes_b.__getitem__, b)) != (" " + text).encode():
+            return [], []
+        return self._bytes.encode_ordinary(" " + text), b
 
     def ends(self, a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Byte offsets at which the tokens end."""
@@ -108,8 +107,8 @@ def stretches(ends_a: np.ndarray, ends_b: np.ndarray) -> Iterator[tuple[int, int
 def align_text(pair: TokenizerPair, text: str) -> tuple[int, int, int, str, np.ndarray]:
     """(A tokens, B tokens, groups, groups as text, link of every pair of tokens that share bytes) of one text."""
     a, b = pair.encode(text)
-    names_a, names_b = [pair.name_a[i] for i in a], [pair.name_b[i] for i in b]
-    written, linked_a, linked_b, groups = [], [], [], 0
+    names_a, names_b = list(map(pair.name_a.__getitem__, a)), list(map(pair.name_b.__getitem__, b))
+    written, linked_a, linked_b = [], [], []
     for a0, a1, b0, b1, links in stretches(*pair.ends(a, b)):
         if links is None:
             written += map("|".join, zip(names_a[a0:a1], names_b[b0:b1]))
