@@ -19,6 +19,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # classes treat differently, such as numbers that aren't decimal digits.
 _FAST_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 
-# Encoded pieces kept per Python worker; longer pieces are rare and not kept.
-CACHE_PIECES = 300_000
+# Encoded pieces kept while a partition is read; longer pieces are rare and not kept.
+CACHE_PIECES = 150_000
 CACHE_PIECE_CHARS = 40
 
 _NEVER = float("inf")
@@ -123,7 +124,7 @@ class BytePairCodec:
                 pair = before << 32 | token
                 fits = known.get(pair)
                 if fits is None:
-                    if len(known) > 1_000_000:
+                    if len(known) > 500_000:
                         known.clear()
                     fits = known[pair] = self._boundary_holds(before, token, _NEVER)
                 if not fits:
@@ -161,6 +162,10 @@ class BytePairCodec:
             found += [known(p) or self._entry(p) for p in pieces]
         return found
 
+    def forget(self) -> None:
+        """Let go of the pieces seen so far: workers live on after a job and would keep them."""
+        self._cache, self._compatible = {}, {}
+
     def encode(self, text: str) -> list[int]:
         return [int(i) for ids, _ in self.entries(text) for i in ids.split(",")]
 
@@ -198,21 +203,26 @@ def encode(docs: DataFrame, spec: str, with_ids: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(held.value)
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                entries = codec.entries(text.as_py() or "")
-                ids = ",".join([e[0] for e in entries])
-                decoded = b"".join([e[1] for e in entries]).decode("utf-8", "replace")
-                rows.append((ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
-                             hashlib.sha256(decoded.encode()).hexdigest(),
-                             [*map(int, ids.split(","))] if with_ids and ids else []))
-            n, ids_sha, text_sha, ids = zip(*rows) if rows else ((), (), (), ())
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()),
-                       pa.array(text_sha, pa.string())]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if with_ids:
-                columns, names = [*columns, pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows = []
+                for text in part.column(1):
+                    entries = codec.entries(text.as_py() or "")
+                    ids = ",".join([e[0] for e in entries])
+                    decoded = b"".join([e[1] for e in entries]).decode("utf-8", "replace")
+                    rows.append((ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
+                                 hashlib.sha256(decoded.encode()).hexdigest(),
+                                 np.array(ids.split(","), np.int32) if with_ids and ids else np.zeros(0, np.int32)))
+                n, ids_sha, text_sha, ids = zip(*rows)
+                columns = [part.column(0), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()),
+                           pa.array(text_sha, pa.string())]
+                names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+                if with_ids:
+                    ends = pa.array(np.cumsum([0, *n]), pa.int32())
+                    columns, names = [*columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))], [*names, "ids"]
+                yield pa.RecordBatch.from_arrays(columns, names)
+        codec.forget()
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
     return docs.select(docs["doc_id"].cast("bigint"), docs["text"].cast("string")).mapInArrow(

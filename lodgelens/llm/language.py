@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
 _CHAIN = 64  # words per chain; every word of a text belongs to exactly one chain
-_KNOWN_WORDS = 400_000  # distinct words kept per Python worker
+_KNOWN_WORDS = 200_000  # distinct words kept while a partition is read
 
 
 def words_of(text: str) -> list[str]:
@@ -55,6 +55,10 @@ class ChainModel:
     _ids: dict[str, int] = field(default_factory=dict)
     _scores: np.ndarray | None = None
 
+    def forget(self) -> None:
+        """Let go of the words seen so far: workers live on after a job and would keep them."""
+        self._ids, self._scores = {}, None
+
     def scores(self, words: list[str]) -> np.ndarray:
         """Emission scores (words x languages); words without a letter are left out."""
         get = self._ids.get
@@ -238,6 +242,8 @@ def identify(docs: DataFrame, model: ChainModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                     ["doc_id", "lang_pred", "score"])
+        chain.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.select(docs["doc_id"].cast("bigint"), docs["text"].cast("string")).mapInArrow(
         run, "doc_id BIGINT, lang_pred STRING, score DOUBLE")
