@@ -68,22 +68,30 @@ def terms(text: Column) -> Column:
     return F.concat(tokens, pairs)
 
 
+def fit_terms(train: DataFrame, text: Column, min_df: int = 3, vocab_size: int = 200) -> DataFrame:
+    """(term, idf) of the most frequent terms that at least ``min_df`` rows hold; at most ``vocab_size`` rows."""
+    texts = train.select(terms(text).alias("t"))
+    # Each row gives its terms once for the number of rows and once for the number of occurrences,
+    # so counting needs no grouping by row.
+    seen = texts.select(F.explode(F.array_distinct("t")).alias("term"), F.lit(1).alias("df"), F.lit(0).alias("total")).unionByName(
+        texts.select(F.explode("t").alias("term"), F.lit(0).alias("df"), F.lit(1).alias("total")))
+    stats = seen.groupBy("term").agg(F.sum("df").alias("df"), F.sum("total").alias("total")).filter(F.col("df") >= min_df)
+    return stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size).select(
+        "term", (F.log((1 + F.lit(float(train.count()))) / (1 + F.col("df"))) + 1).alias("idf"))
+
+
+def weigh_terms(df: DataFrame, key: str, text: Column, vocabulary: DataFrame) -> DataFrame:
+    """L2-normalised weights per (key, term) of the terms of a fitted, small ``vocabulary``."""
+    found = df.select(key, F.explode(terms(text)).alias("term")).join(F.broadcast(vocabulary), "term")
+    w = found.groupBy(key, "term", "idf").agg(F.count("*").alias("tf")).withColumn("raw", F.col("tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
+    return w.withColumn("weight", F.col("raw") / norm).select(key, "term", "weight")
+
+
 def tfidf(df: DataFrame, key: str, text: Column, min_df: int = 3, vocab_size: int = 200,
           split: str = "split") -> DataFrame:
     """L2-normalised TF-IDF weights per (key, term) with vocabulary fitted on training rows."""
-    counts = (df.select(key, split, F.explode(terms(text)).alias("term"))
-              .groupBy(key, split, "term").agg(F.count("*").alias("tf")))
-    train = counts.filter(_is_train(split))
-    n_train = df.filter(_is_train(split)).count()
-    stats = train.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total")) \
-        .filter(F.col("df") >= min_df)
-    # The vocabulary is capped at vocab_size rows, so broadcasting it is bounded.
-    vocab = stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size) \
-        .withColumn("idf", F.log((1 + F.lit(float(n_train))) / (1 + F.col("df"))) + 1) \
-        .select("term", "idf")
-    w = counts.join(F.broadcast(vocab), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    return w.withColumn("weight", F.col("raw") / norm).select(key, "term", "weight")
+    return weigh_terms(df, key, text, fit_terms(df.filter(_is_train(split)), text, min_df, vocab_size))
 
 
 def balanced_weights(train_labels: DataFrame, label: str, multipliers: dict[int, float] | None = None

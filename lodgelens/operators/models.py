@@ -14,13 +14,15 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions import rules
 from lodgelens.functions.prices import price_from_log
+from lodgelens.functions.text import lower_or_empty
 from lodgelens.operators import encoders as E
 from lodgelens.operators import metrics as Mx
 
@@ -35,7 +37,11 @@ NUMERIC_FEATURES = [
     "name_has_homestay", "strong_keyword", "five_star_luxury", "midscale_amenity_score",
 ]
 CATEGORICAL_FEATURES = ["city", "property_type", "room_type", "bed_type"]
-TEXT_TERMS = 256  # hash slots of a text column
+# Measures of the listing table that may hold NaN, and its category columns with missing values.
+MEASURES = ["review_score", "latitude", "longitude", "amenity_density", "popularity_proxy", "review_to_star"]
+LISTING_CATEGORIES = ["city", "source_city", "region", "property_type", "property_type_id", "dest_ufi", "local_currency", "score_tier"]
+# Vocabulary of a text column: least number of training rows that hold a term, and most terms.
+TEXT_TERMS = {"room_name": (3, 200), "description": (10, 300)}
 
 
 @dataclass
@@ -45,11 +51,24 @@ class FeatureSpec:
     text: list[str] = field(default_factory=list)
 
 
+# Inputs of the feature sets "baseline" and "v2", which differ in their rules over names and amenities,
+# in how they take the two code columns, and in the description.
+_MEASURED = ["star_rating_clean", "star_unknown", "room_index", "max_persons", "num_rate_options", "review_score", "latitude",
+             "longitude", "review_count", "num_room_types", "desc_word_count", "amenities_count", "amenity_density",
+             "popularity_proxy", "review_to_star", "breakfast_included", "has_breakfast_option", "quality_tier", "bedroom_count",
+             "has_view", "has_sea_view", "has_ocean_view", "has_city_view", "has_mountain_view", "has_garden_view",
+             "has_balcony_room", "has_terrace", "has_private_pool", "is_family_room", "is_shared_room"]
+_NAMED = ["source_city", "city", "district_clean", "region", "property_type", "local_currency", "score_tier", "room_type", "bed_type"]
+
 FEATURE_SETS = {
     "standard": FeatureSpec(),
     "listing_facts": FeatureSpec(numeric=["star_rating_clean", "star_unknown", "review_score", "review_count", "max_persons",
                                           "amenities_count", "num_room_types", "num_rate_options", "bedroom_count"]),
-    "with_room_names": FeatureSpec(text=["room_name"]),
+    "baseline": FeatureSpec(_MEASURED + ["property_type_code", "dest_ufi_code"], _NAMED, ["room_name"]),
+    "v2": FeatureSpec(
+        _MEASURED + ["has_multi_bedroom", "has_four_bedroom_plus"] + [name for name, _ in rules.AMENITY_GROUPS]
+        + [name for name, _ in rules.ROOM_KEYWORD_FLAGS + rules.HOTEL_NAME_FLAGS if name not in _MEASURED],
+        _NAMED + ["property_type_id", "dest_ufi"], ["room_name", "description"]),
 }
 
 
@@ -68,16 +87,15 @@ class FittedFeatures:
 def _filled(df: DataFrame, medians: dict, spec: FeatureSpec) -> DataFrame:
     filled = E.impute(df, medians, [], spec.categorical)
     return filled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in spec.numeric}
-                              | {c: F.coalesce(F.col(c), F.lit("")) for c in spec.text})
+                              | {f"{c}_terms": E.terms(lower_or_empty(c)) for c in spec.text})
 
 
 def fit_features(train: DataFrame, spec: FeatureSpec = FeatureSpec()) -> FittedFeatures:
     found = Mx.exact_percentiles(train, [], [(c, F.col(c).cast("double"), 0.5) for c in spec.numeric]).first()
     medians = {c: (found[c] if found is not None else None) for c in spec.numeric}
     text = [stage for c in spec.text for stage in (
-        RegexTokenizer(inputCol=c, outputCol=f"{c}_words", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol=f"{c}_words", outputCol=f"{c}_counts", numFeatures=TEXT_TERMS),
-        IDF(inputCol=f"{c}_counts", outputCol=f"{c}_tfidf"))]
+        CountVectorizer(inputCol=f"{c}_terms", outputCol=f"{c}_counts", minDF=TEXT_TERMS[c][0], vocabSize=TEXT_TERMS[c][1]),
+        IDF(inputCol=f"{c}_counts", outputCol=f"{c}_weights"), Normalizer(inputCol=f"{c}_weights", outputCol=f"{c}_tfidf"))]
     stages = text + [StringIndexer(inputCols=spec.categorical, outputCols=[f"{c}_ix" for c in spec.categorical],
                             handleInvalid="keep", stringOrderType="alphabetAsc"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in spec.categorical],

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.prices import PRICE_CLASS_LABELS, price_class_id
+from lodgelens.functions import rules
 from lodgelens.functions.rules import stars_zero_as_null
 from lodgelens.functions.text import lower_or_empty, nan_to_null
 from lodgelens.operators import encoders as E
+from lodgelens.operators import feature_matrix as FM
 from lodgelens.operators import listings as L
+from lodgelens.session import work_dir
 from lodgelens.sources.tables import read_table
 
 NUMERIC = ["star_rating_clean", "review_score", "max_persons", "amenities_count"]
@@ -66,6 +69,47 @@ def tfidf_features(spark: SparkSession, tables_dir: str, min_df: int = 3, vocab_
     return E.tfidf(df, "listing_id", lower_or_empty("room_name"), min_df, vocab_size)
 
 
+MEASURES = ["room_index", "max_persons", "num_rate_options", "review_score", "latitude", "longitude", "review_count",
+            "num_room_types", "desc_word_count", "amenities_count", "amenity_density", "popularity_proxy", "review_to_star"]
+RULE_FEATURES = ["quality_tier", "bedroom_count", "has_multi_bedroom", "has_four_bedroom_plus",
+                 *[name for name, _ in rules.AMENITY_GROUPS + rules.ROOM_KEYWORD_FLAGS + rules.HOTEL_NAME_FLAGS]]
+MATRIX_CATEGORIES = ["source_city", "city", "district_clean", "region", "property_type", "property_type_id", "dest_ufi",
+                     "local_currency", "score_tier", "room_type", "bed_type"]
+
+
+def matrix_columns(spark: SparkSession, tables_dir: str) -> FM.MatrixColumns:
+    """The inputs of the feature matrix; amenity columns count as flags where they hold nothing but 0 and 1."""
+    amenities = L.detect_binary_columns(read_table(spark, tables_dir, "listings")).where("is_binary").collect()
+    return FM.MatrixColumns(["star_rating_clean", "star_unknown", *MEASURES, *RULE_FEATURES],
+                            ["breakfast_included", "has_breakfast_option", *[r["column_name"] for r in amenities]],
+                            MATRIX_CATEGORIES, {"room_name": (3, 200), "description": (10, 300)})
+
+
+def matrix_inputs(listings: DataFrame) -> DataFrame:
+    """Listings with the cleaned and derived columns that the feature matrix takes."""
+    return L.with_rule_features(listings).withColumns({
+        "star_rating_clean": stars_zero_as_null("star_rating"), "star_unknown": L.star_unknown("star_rating"),
+        "district_clean": L.district_clean("district")})
+
+
+def price_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full input of the price models: one row per listing and feature with a value other than 0.
+
+    Numbers are imputed and scaled, categories give ``column=value`` features and
+    texts ``column:term`` features, all fitted on training listings. Written to
+    ``feature_matrix`` below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "feature_matrix")
+    columns = matrix_columns(spark, tables_dir)
+    # Written once: fitting and applying read the derived columns several times.
+    used = [*columns.numbers, *columns.flags, *columns.categories, *columns.texts]
+    matrix_inputs(split_listings(spark, tables_dir)).select("listing_id", "split", *used).write.parquet(f"{out_dir}/inputs")
+    rows = spark.read.parquet(f"{out_dir}/inputs")
+    fitted = FM.fit(rows.where("split = 'train'"), columns, "listing_id")
+    fitted.transform(rows, "listing_id").write.parquet(f"{out_dir}/feature_matrix")
+    return spark.read.parquet(f"{out_dir}/feature_matrix")
+
+
 def market_context_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Band statistics of each listing's city, type and stars, with a global fallback."""
     df = split_listings(spark, tables_dir).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import recommend as R
 from lodgelens.operators.search_results import normalize
+from lodgelens.session import work_dir
 from lodgelens.sources.tables import read_table
 
 
@@ -130,3 +131,14 @@ def write_search_results(spark: SparkSession, tables_dir: str, out_dir: str) ->
     parsed, rejected = normalize(read_table(spark, tables_dir, "search_results"))
     parsed.write.parquet(f"{out_dir}/candidates")
     rejected.write.parquet(f"{out_dir}/search_quarantine")
+
+
+def recommend_from_search(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The best offers among the web search results fetched for each request, with reasons and trade-offs.
+
+    Unparseable results and those of unknown requests are left out. The ranked
+    offers are written to ``ranked_offers`` below ``out_dir``, a new folder.
+    """
+    path = f"{out_dir or work_dir(spark, 'recommend_from_search')}/ranked_offers"
+    R.rank_offers(_vectors(spark, tables_dir), normalize_search_results(spark, tables_dir), k).write.parquet(path)
+    return spark.read.parquet(path)

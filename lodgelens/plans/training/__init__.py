@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions import rules
-from lodgelens.functions.prices import valid_price
+from lodgelens.functions.prices import price_class_id, valid_price
 from lodgelens.functions.text import nan_to_null
 from lodgelens.operators import banding as B
 from lodgelens.operators import encoders as E
@@ -37,21 +37,34 @@ MODELING_COLUMNS = [
 SEGMENT_CODES = {"<10M": 0, "10M-30M": 1, ">30M": 2}
 
 
-def modeling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid-price listings with cleaned fields, every rule feature and the labels."""
-    raw = read_table(spark, tables_dir, "listings").filter(valid_price(F.col("price_vnd")))
-    feats = L.with_price_labels(L.with_rule_features(raw))
+def _cleaned(listings: DataFrame) -> DataFrame:
+    """Distinct listings with cleaned fields, every rule feature and the labels of their price."""
+    feats = L.with_price_labels(L.with_rule_features(listings))
     extra = {
         "star_rating_clean": rules.stars_zero_as_null("star_rating"),
         "star_unknown": L.star_unknown("star_rating"),
         "district_clean": L.district_clean("district"),
-        "review_score": nan_to_null("review_score"),
-        **{c: L.category(c) for c in ("city", "source_city", "property_type")},
+        **{c: nan_to_null(c) for c in M.MEASURES},
+        "property_type_code": F.col("property_type_id").try_cast("double"),
+        "dest_ufi_code": F.col("dest_ufi").try_cast("double"),
+        **{c: L.category(c) for c in M.LISTING_CATEGORIES},
     }
-    cols = sorted(set(MODELING_COLUMNS + M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES + ["room_name", "is_high", "is_tail"]))
+    cols = sorted({*MODELING_COLUMNS, "is_high", "is_tail"}.union(
+        *[s.numeric + s.categorical + s.text for s in M.FEATURE_SETS.values()]))
     return L.distinct_listings(feats.withColumns(extra).select(*cols))
 
 
+def modeling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid-price listings with cleaned fields, every rule feature and the labels."""
+    return _cleaned(read_table(spark, tables_dir, "listings").filter(valid_price(F.col("price_vnd"))))
+
+
+def unpriced_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same fields for listings that were delivered without a usable price."""
+    usable = F.coalesce(valid_price(F.col("price_vnd")), F.lit(False))
+    return _cleaned(read_table(spark, tables_dir, "listings").filter(~usable))
+
+
 def build_price_modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price modelling table: valid-price rows, cleaned fields, rule features and labels."""
     return modeling_features(spark, tables_dir).select(*MODELING_COLUMNS)
@@ -105,11 +118,27 @@ def _regression_output(model, fitted, test: DataFrame) -> DataFrame:
     return model.transform(fitted.transform(test)).select("listing_id", M.predicted_price().alias("pred_vnd"))
 
 
-def boosted_price_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Squared-error boosted trees on log price; VND predictions for held-out listings."""
-    train, test = _train_test(spark, tables_dir)
+def fit_boosted(train: DataFrame) -> ModelBundle:
+    """A bundle with one price model, ``price``: squared-error boosted trees on log price."""
     fitted = M.fit_features(train)
-    return _regression_output(_fit_regressor(train, "boosted", fitted), fitted, test)
+    return ModelBundle(fitted, {"price": _fit_regressor(train, "boosted", fitted)})
+
+
+def score_boosted(bundle: ModelBundle, listings: DataFrame) -> DataFrame:
+    """(listing_id, pred_vnd) of listings with the columns of the training rows."""
+    return bundle.add_price(bundle.features.transform(listings), "price").select("listing_id", F.col("price").alias("pred_vnd"))
+
+
+def boosted_price_regressor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Squared-error boosted trees on log price; VND predictions for held-out listings.
+
+    The model is saved as a bundle in ``model`` below ``out_dir``, a new folder,
+    and the predictions come from the saved bundle.
+    """
+    path = f"{out_dir or work_dir(spark, 'boosted_price_regressor')}/model"
+    train, test = _train_test(spark, tables_dir)
+    fit_boosted(train).save(spark, path)
+    return score_boosted(ModelBundle.load(spark, path), test)
 
 
 def forest_price_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +283,8 @@ EXPERIMENTS = [
     ("boosted_capped", "boosted", "standard", "capped", None),
     ("boosted_segment_weighted", "boosted", "standard", "log", (1.0, 6.0, 12.0)),
     ("boosted_listing_facts", "boosted", "listing_facts", "log", None),
-    ("boosted_with_room_names", "boosted", "with_room_names", "log", None),
+    ("boosted_baseline", "boosted", "baseline", "log", None),
+    ("boosted_v2", "boosted", "v2", "log", None),
 ]
 
 
@@ -304,6 +334,13 @@ def _records(df: DataFrame) -> list[dict]:
     return [r.asDict() for r in df.collect()]
 
 
+def _split_facts(train: DataFrame, test: DataFrame) -> dict:
+    """Rows, hotels and rows per routing segment on both sides of the split."""
+    segments = {f"rows {name}": F.count_if(F.col("routing_segment") == name) for name in SEGMENT_CODES}
+    return {side: rows.agg(F.count("*").alias("rows"), F.countDistinct("hotel_id").alias("hotels"),
+                           *[n.alias(k) for k, n in segments.items()]).first().asDict() for side, rows in (("train", train), ("test", test))}
+
+
 # Routed price regression -----------------------------------------------------------------
 
 TAIL_EXPERT_MIN_ROWS = 10
@@ -348,16 +385,8 @@ def score_routed(bundle: ModelBundle, listings: DataFrame) -> DataFrame:
     return out.withColumn("pred_vnd", F.col(f"pred_{bundle.calibration['chosen']}")).drop(*params)
 
 
-def fit_routed(train: DataFrame, settings: P.RouteSettings = P.RouteSettings()) -> ModelBundle:
-    """Price experts, routers and calibration from training rows.
-
-    A fifth of the training hotels is kept from the models. The calibration is
-    fitted to the models' errors on these hotels, and the kind with the lowest
-    mean absolute error there is chosen: errors on rows that the models have seen
-    would hide listings sent down the wrong route.
-    """
-    spark = train.sparkSession
-    train, unseen = _nested_split(train)
+def _fit_experts(train: DataFrame, settings: P.RouteSettings) -> ModelBundle:
+    """Price experts and routers, without a calibration."""
     fitted = M.fit_features(train)
     train_x = fitted.transform(train).withColumn("label", M.log_label())
     price, models = F.col("price_vnd"), {}
@@ -369,16 +398,31 @@ def fit_routed(train: DataFrame, settings: P.RouteSettings = P.RouteSettings())
         "label": F.col("is_high").cast("double"), "w": _segment_weight((1.0, 6.0, 12.0))}), "boosted", "w")
     models["p_tail"] = _fit_binary(train_x.filter(F.col("is_high") == 1).withColumns({
         "label": F.col("is_tail").cast("double"), "w": F.when(F.col("is_tail") == 1, 6.0).otherwise(1.0)}), "boosted", "w")
-    bundle = ModelBundle(fitted, models, dict(settings.__dict__))
+    return ModelBundle(fitted, models, dict(settings.__dict__))
+
+
+def fit_routed(train: DataFrame, settings: P.RouteSettings = P.RouteSettings()) -> ModelBundle:
+    """Price experts, routers and calibration from training rows.
+
+    A first set of models is fitted without a fifth of the training hotels. The
+    calibration is fitted to its errors on these hotels, and the kind with the
+    lowest mean absolute error there is chosen: errors on rows that the models
+    have seen would hide listings sent down the wrong route. The models that are
+    kept are then fitted on all training hotels.
+    """
+    spark = train.sparkSession
+    seen, unseen = _nested_split(train)
     # Written once: the calibration's percentiles scan the scored rows several times.
     path = work_dir(spark, "calibration_scores")
-    _route_scores(bundle, unseen).select("price_vnd", "pred_vnd", "route", "is_high_route", "p_tail", "luxury_route_score",
-                                        "luxury_tail_score").write.parquet(path)
+    _route_scores(_fit_experts(seen, settings), unseen).select(
+        "price_vnd", "pred_vnd", "route", "is_high_route", "p_tail", "luxury_route_score", "luxury_tail_score").write.parquet(path)
     scored = spark.read.parquet(path)
     params = P.fit_calibration(scored).first().asDict()
     errors = scored.withColumns({k: F.lit(v).cast("double") for k, v in params.items()}).agg(
-        *[F.avg(F.abs(_calibrated(k, settings) - price)).alias(k) for k in CALIBRATIONS]).first()
-    bundle.calibration = params | {"chosen": min(CALIBRATIONS, key=lambda k: errors[k])}
+        *[F.avg(F.abs(_calibrated(k, settings) - F.col("price_vnd"))).alias(k) for k in CALIBRATIONS]).first()
+    bundle = _fit_experts(train, settings)
+    known = [k for k in CALIBRATIONS if errors[k] is not None]
+    bundle.calibration = params | {"chosen": min(known, key=lambda k: errors[k]) if known else "uncalibrated"}
     return bundle
 
 
@@ -404,13 +448,31 @@ def train_routed_price_regressor(spark: SparkSession, tables_dir: str, out_dir:
         "best_experiment": bundle.calibration["chosen"],
         "experiments": {r["name"]: {"overall": {k: v for k, v in r.items() if k != "name"}} for r in _records(variants)},
         "segments": _records(pricing.slice_metrics(written)),
-        "split": {"train_rows": train.count(), "test_rows": written.count()},
+        "split": _split_facts(train, test),
         "thresholds": bundle.thresholds,
         "dropped_columns": _records(dropped_columns(spark, tables_dir)),
     })
     return written.select("listing_id", "route", "pred_vnd")
 
 
+def price_unpriced_listings(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Estimated price, route and price band of every listing delivered without a usable price.
+
+    Loads the bundle that :func:`train_routed_price_regressor` saved in ``model``
+    below ``model_dir`` and fits nothing itself; without a ``model_dir`` that job runs
+    first. The estimates are written to ``estimates`` below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "unpriced_listings")
+    if model_dir is None:
+        model_dir = f"{out_dir}/training"
+        train_routed_price_regressor(spark, tables_dir, model_dir)
+    bundle = ModelBundle.load(spark, f"{model_dir}/model")
+    score_routed(bundle, unpriced_features(spark, tables_dir)).select(
+        "listing_id", "route", "pred_vnd", price_class_id(F.col("pred_vnd")).alias("price_class_id")).write.parquet(f"{out_dir}/estimates")
+    return spark.read.parquet(f"{out_dir}/estimates")
+
+
 # Band classifiers --------------------------------------------------------------------------
 
 
@@ -471,7 +533,7 @@ def train_band_classifier(spark: SparkSession, tables_dir: str, out_dir: str | N
         # The names under which earlier reports keep these rates.
         "experiments": {k: r | {"adjacent_accuracy": r["adjacent_rate"], "severe_error_rate": r["severe_rate"]} for k, r in own.items()},
         "against_earlier_run": _records(banding.deltas_to_baseline(metrics, earlier, "cls_v2")),
-        "split": {"train_rows": train.count(), "test_rows": written.count()},
+        "split": _split_facts(train, test),
         "dropped_columns": _records(dropped_columns(spark, tables_dir)),
     })
     return written.select("listing_id", "actual_class", "pred_class", F.col("proba").alias("class_proba"))
@@ -522,34 +584,22 @@ def ordinal_band_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of a trained bundle before saving and after reloading in a new session."""
+    """Predictions of the boosted price model before saving and after reloading it in a new session."""
     train, test = _train_test(spark, tables_dir)
-    bundle = fit_routed(train)
+    bundle = fit_boosted(train)
     path = f"{work_dir(spark, 'price_bundle')}/model"
     bundle.save(spark, path)
-    reloaded = ModelBundle.load(spark.newSession(), path)
-    before = score_routed(bundle, test).select("listing_id", F.col("pred_vnd").alias("pred_before"))
-    after = score_routed(reloaded, test).select("listing_id", F.col("pred_vnd").alias("pred_after"))
+    before = score_boosted(bundle, test).withColumnRenamed("pred_vnd", "pred_before")
+    after = score_boosted(ModelBundle.load(spark.newSession(), path), test).withColumnRenamed("pred_vnd", "pred_after")
     return before.join(after, "listing_id")
 
 
-def write_run_report(spark: SparkSession, tables_dir: str, run_name: str = "lodgelens_run") -> DataFrame:
-    """One nested JSON report: split facts, dropped columns, metrics per experiment and slice, winner."""
-    def nested(df: DataFrame, alias: str) -> DataFrame:
-        return df.agg(F.collect_list(F.struct(*df.columns)).alias(alias))
-
-    split = nested(pricing.split_summary(spark, tables_dir), "split")
-    dropped = nested(dropped_columns(spark, tables_dir), "dropped_columns")
-    reg = nested(pricing.metrics_by_segment(spark, tables_dir), "regression_slices")
-    cls = nested(banding.classification_metrics(spark, tables_dir), "classification_bands")
-    exp = nested(banding.experiment_metrics(spark, tables_dir), "classification_experiments")
-    best = banding.select_best_experiment(spark, tables_dir).filter("is_winner") \
-        .agg(F.first("experiment_name").alias("best_experiment"))
-    # Each side is one aggregated row, so these joins pair single rows.
-    parts = split
-    for part in (dropped, reg, cls, exp, best):
-        parts = parts.join(part, how="inner", on=F.lit(True))
-    body = F.to_json(F.struct(F.lit(run_name).alias("run"), F.current_timestamp().alias("written_at"),
-                              *[F.col(c) for c in parts.columns]))
-    return parts.select(F.lit(run_name).alias("run_name"), F.current_timestamp().alias("written_at"),
-                        body.alias("body"))
+def write_run_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the routed price models and return the report of that run, as written to ``report`` below ``out_dir``.
+
+    Its body is one JSON object with the split, the dropped columns, the metrics
+    of every experiment, segment and route, and the winner.
+    """
+    out_dir = out_dir or work_dir(spark, "run_report")
+    train_routed_price_regressor(spark, tables_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/report").select("run_name", "written_at", "body")

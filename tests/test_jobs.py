@@ -227,10 +227,10 @@ def test_model_bundle_scores_identically_after_reload(spark, small_tables_dir):
 
 
 def test_run_report_is_nested_json(spark, small_tables_dir):
-    rows = training.write_run_report(spark, small_tables_dir).collect()
-    assert len(rows) == 1
-    body = json.loads(rows[0][-1]) if isinstance(rows[0][-1], str) else rows[0].asDict(recursive=True)
-    assert body
+    row, = training.write_run_report(spark, small_tables_dir).collect()
+    body = json.loads(row.body)
+    assert body["best_experiment"] in body["experiments"]
+    assert {s["slice"] for s in body["segments"]} >= {"<all>"} and body["split"]["train"]["rows"] > 0
 
 
 def test_outlier_audit_is_written_with_its_counts(spark, small_tables_dir):
