@@ -69,9 +69,8 @@ def score_and_explain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_top_k(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The k best-scored stays per request from the full pair table."""
-    return R.rank_top_k(score_and_explain(spark, tables_dir), k).select(
-        "request_id", "rank", "candidate_id", "score")
+    """The k best-scored stays per request."""
+    return recommend_requests(spark, tables_dir, k).select("request_id", "rank", "candidate_id", "score")
 
 
 def recommend_requests(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
