@@ -25,21 +25,22 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-_WORDS = re.compile(r"[^\W\d_]+").findall
+# Longer runs of letters, as in scripts without spaces, take several places in the chain.
+_WORDS = re.compile(r"[^\W\d_]{1,16}").findall
 _CHAIN = 64  # words per chain; every word of a text belongs to exactly one chain
 _KNOWN_WORDS = 200_000  # distinct words kept while a partition is read
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-cased runs of letters."""
+    """Lower-cased runs of letters, in parts of at most 16."""
     return _WORDS(text.lower())
 
 
 def word_features(word: str, lexicon: dict[str, int], dim: int) -> list[int]:
     """Feature numbers of a word: up to three prefixes and suffixes, n-grams of two and three bytes, lexicon entry."""
-    w, crc = word[:40].encode(), zlib.crc32
+    w, crc = word.encode(), zlib.crc32
     found = [crc(w[:1], 1), crc(w[:2], 1), crc(w[:3], 1), crc(w[-1:], 2), crc(w[-2:], 2), crc(w[-3:], 2)]
-    found += [crc(w[i:i + 3]) for i in range(min(len(w) - 2, 12))] + [crc(w[i:i + 2]) for i in range(min(len(w) - 1, 8))]
+    found += [crc(w[i:i + 3]) for i in range(len(w) - 2)] + [crc(w[i:i + 2]) for i in range(len(w) - 1)]
     return [f % dim for f in found] + [dim + lexicon.get(word, len(lexicon))]
 
 

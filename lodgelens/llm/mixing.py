@@ -50,8 +50,10 @@ def rake(cells: DataFrame, budget: float, sweeps: int = 12) -> DataFrame:
     for sweep in range(1, sweeps + 1):
         for margin in MARGINS:
             own = F.sum("weight").over(Window.partitionBy(margin))
-            cells = cells.withColumn("weight", F.least(
-                F.col("tokens").cast("double"), F.col("weight") * F.col(f"{margin}_share") * F.lit(float(budget)) / own))
+            target = F.col(f"{margin}_share") * F.lit(float(budget))
+            # A margin that is left without weight, because its target or that of all its cells is 0, stays so.
+            cells = cells.withColumn("weight", F.when(own > 0, F.least(
+                F.col("tokens").cast("double"), F.col("weight") * target / own)).otherwise(0.0))
         if sweep % SWEEPS_PER_CHECKPOINT == 0:
             cells = cells.checkpoint()
     return cells

@@ -94,13 +94,16 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Documents are booked on arrival with an estimate from their length,
     revised to the exact count once encoded, and taken out again when they are
-    labelled toxic.
+    labelled toxic. A doc_id counts once, however often its row is repeated; rows
+    that differ under one doc_id count as the largest of them.
     """
     folder = work_dir(spark, "token_totals")
     docs = _table(spark, tables_dir, "documents").where("doc_id IS NOT NULL")
-    exact = stored(bpe.encode(docs, bpe.read_spec(tokenizer_file()), with_ids=False).select("doc_id", "n_tokens"), f"{folder}/exact")
+    encoded = bpe.encode(docs, bpe.read_spec(tokenizer_file()), with_ids=False)
+    exact = stored(encoded.groupBy("doc_id").agg(F.max("n_tokens").alias("n_tokens")), f"{folder}/exact")
     estimate = F.ceil(F.coalesce("n_chars", F.lit(0)) / 4).cast("bigint")
-    facts = docs.select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), estimate.alias("estimate"))
+    facts = (docs.groupBy("doc_id").agg(F.max(F.struct(estimate.alias("estimate"), "source", "lang")).alias("largest"))
+             .select("doc_id", "largest.*", F.lit("byte_bpe_50k").alias("tokenizer")))
     counted = facts.join(exact, "doc_id").withColumnRenamed("n_tokens", "tokens")
     toxic = _table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id").distinct()
     totals = token_counts.TokenTotals(spark, f"{folder}/totals")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lodgelens.session import checkpoint_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ROUNDS = 8
 DAMPING = 0.85
+TOLERANCE = 0.001  # share of all score that may still move between hosts when the rounds end
 
 
 @dataclass(frozen=True)
@@ -55,17 +55,23 @@ def page_links(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("url").alias("from_url"), F.explode(targets).alias("to_url"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """(host, score): personalised PageRank over ``edges`` (a, b, share) from ``seeds`` (host, seed)."""
-    ranks = seeds.select("host", F.col("seed").alias("score"))
-    for i in range(1, rounds + 1):
-        got = (edges.join(ranks.withColumnRenamed("host", "a"), "a")
-               .groupBy(F.col("b").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("got")))
-        ranks = seeds.join(got, "host", "left").select(
-            "host", ((1 - damping) * F.col("seed") + damping * F.coalesce("got", F.lit(0.0))).alias("score"))
-        if i % 4 == 0:
-            ranks = ranks.checkpoint()
-    return ranks
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """(host, score): personalised PageRank over ``edges`` (a, b, share) from ``seeds`` (host, seed).
+
+    Rounds go on until the scores of all hosts together change by less than
+    ``tolerance`` in one round. What moves shrinks by the damping each time, so at
+    most 43 rounds are needed for a tolerance of 0.001.
+    """
+    ranks, moved = seeds.select("host", F.col("seed").alias("score")), 1.0
+    while moved >= tolerance:
+        for _ in range(4):
+            got = (edges.join(ranks.select(F.col("host").alias("a"), "score"), "a")
+                   .groupBy(F.col("b").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("got")))
+            ranks = ranks.select("host", F.col("score").alias("before")).join(seeds, "host").join(got, "host", "left").select(
+                "host", "before", ((1 - damping) * F.col("seed") + damping * F.coalesce("got", F.lit(0.0))).alias("score"))
+        ranks = ranks.checkpoint()
+        moved = ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+    return ranks.select("host", "score")
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = None, least_trust: float = 1 / 3) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.llm import (
-    bpe, chat, exact_dedup, language, licenses, mixing, ngram_join, token_counts, url_filters, vectors,
+    bpe, chat, exact_dedup, language, licenses, mixing, ngram_join, queries, token_counts, url_filters, vectors,
 )
 from lodgelens.llm.components import components
 from lodgelens.session import work_dir
@@ -304,3 +304,49 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     assert Counter(r.component for r in components(links).collect()) == {1: 60}
     assert components(links.where("a < 0")).count() == 0
+
+
+def test_zero_targets_leave_documents_out(spark):
+    docs = spark.createDataFrame([(i, "some words of text", f"s{i % 3}", "en") for i in range(60)], "doc_id long, text string, source string, lang string")
+    share = spark.createDataFrame([("s0", 0.0), ("s1", 1.0)], "source string, share double")
+    none = spark.createDataFrame([("en", 0.0)], "lang string, share double")
+    rates = {r.source: r.probability for r in mixing.sampling_rates(docs, 0.2, targets={"source": share}).collect()}
+    assert rates["s0"] == rates["s2"] == 0 and rates["s1"] == pytest.approx(0.6)
+    assert mixing.sampling_rates(docs, 0.2, targets={"lang": none}).where("probability > 0").isEmpty()
+
+
+def test_repeated_rows_count_once_in_token_totals(spark, tmp_path):
+    """The texts are made up for the test."""
+    rows = [(1, "five words are in here", "en", "a", 22)] * 3 + [(2, "two words", "en", "a", 9)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(2, 1), (2, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    total, = queries.token_totals(spark, str(tmp_path)).collect()
+    assert (total.documents, total.tokens) == (1, 5)
+
+
+def test_distrust_reaches_hosts_twenty_links_away(spark):
+    """Made-up hosts in a chain that leads to a blocked one."""
+    pages = [(i, f"http://h{i}.net/", None) for i in range(21)] + [(21, "http://bad.com/", None)]
+    links = [(f"http://h{i}.net/", f"http://h{i + 1}.net/" if i < 20 else "http://bad.com/") for i in range(21)]
+    found = url_filters.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                                    [url_filters.Rule("block", "com/")], spark.createDataFrame(links, "from_url string, to_url string"))
+    assert found.where("verdict = 'allow'").isEmpty()
+
+
+def test_trust_equals_page_rank(spark):
+    """Scores on a small made-up graph against plain iteration."""
+    edges = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "c", 1.0), ("c", "a", 0.9), ("c", "d", 0.1)]
+    seeds = {"a": 1.0, "b": 0.0, "c": 0.0, "d": 0.0}
+    scores = dict(seeds)
+    for _ in range(200):
+        scores = {h: 0.15 * seeds[h] + 0.85 * sum(scores[x] * share for x, y, share in edges if y == h) for h in seeds}
+    found = url_filters.spread(spark.createDataFrame(edges, "a string, b string, share double"),
+                               spark.createDataFrame([*seeds.items()], "host string, seed double"), tolerance=1e-6)
+    assert {r.host: r.score for r in found.collect()} == pytest.approx(scores, abs=1e-5)
+
+
+def test_language_of_text_without_spaces(spark):
+    """Made-up text: one run of letters that starts in one language and goes on in another."""
+    model = language.fit(["der und die das nicht ist ein auch " * 60, "the and that with have this from they " * 60], ["de", "en"])
+    mixed = "derunddie" + "theandthatwithhavethisfromthey" * 20
+    assert language.judge(model, [mixed])[0] == ["en"]
