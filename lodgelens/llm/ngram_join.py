@@ -35,8 +35,8 @@ from lodgelens.session import work_dir
 WORDS = 5
 PERCENT = 80  # least similarity
 
-_CHUNK_SHINGLES = 1_000_000  # shingles that one map task gathers before it sends them on
-_RANGE_CHARS = 16_000_000  # characters of text per range of shingle hashes
+_CHUNK_SHINGLES = 500_000  # shingles that one map task gathers before it sends them on
+_RANGE_CHARS = 8_000_000  # characters of text per range of shingle hashes
 _SLICE_WORDS = 100_000  # words hashed at once
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -131,6 +131,7 @@ def _send(ranges: int, words: int):
 
 def _count(rows: pa.Table) -> pa.Table:
     """Per hash range: keep shingles of two documents or more, with a rank that grows with their frequency."""
+    pa.default_memory_pool().release_unused()  # what the group before has left
     if rows["part"][0].as_py() < 0:
         return rows
     chunks = rows["chunk"].to_pylist()
@@ -156,6 +157,7 @@ def _gather(percent: int):
     """Per chunk: each document's shared shingles in global order, if it has enough of them for any partner."""
 
     def run(rows: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the group before has left
         facts = next(r for r in rows.select(["doc_ids", "sizes", "set_keys"]).to_pylist() if r["doc_ids"] is not None)
         sent = rows.filter(rows["hashes"].is_valid())
         join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts])
