@@ -111,35 +111,6 @@ def stars_key(col: str = "star_rating") -> Column:
     return F.coalesce(F.round(s, 2).cast("string"), F.lit("Unknown"))
 
 
-MARKET_KEYS = [
-    ("city_median", ["city"], "median"),
-    ("source_city_median", ["source_city"], "median"),
-    ("region_median", ["region"], "median"),
-    ("type_median", ["property_type"], "median"),
-    ("stars_median", ["stars"], "median"),
-    ("city_type_median", ["city", "property_type"], "median"),
-    ("source_city_type_median", ["source_city", "property_type"], "median"),
-    ("city_stars_median", ["city", "stars"], "median"),
-    ("type_stars_median", ["property_type", "stars"], "median"),
-    ("city_mean", ["city"], "mean"),
-]
-
-
-def market_context(df: DataFrame, key: str, band: str, split: str = "split") -> DataFrame:
-    """Band statistics of each listing's market keys, fitted on training rows.
-
-    Needs text key columns city, source_city, region, property_type and stars.
-    """
-    train = df.filter(_is_train(split))
-    glob = train.agg(F.percentile(F.col(band).cast("double"), 0.5)).first()[0]
-    out = df.select(key, "city", "source_city", "region", "property_type", "stars")
-    for name, cols, stat in MARKET_KEYS:
-        agg = F.percentile(F.col(band).cast("double"), 0.5) if stat == "median" else F.avg(band)
-        out = out.join(train.groupBy(*cols).agg(agg.alias(name)), cols, "left")
-    return out.select(key, *[F.coalesce(F.col(n), F.lit(glob).cast("double")).alias(n)
-                             for n, _, _ in MARKET_KEYS])
-
-
 def cap_at_quantile(df: DataFrame, col: str, q: float = 0.99, split: str = "split") -> DataFrame:
     """Cap the training target at its q-th percentile; other rows keep their value."""
     found = exact_percentiles(df.filter(_is_train(split)), [], [("cap", F.col(col), q)]).first()

@@ -39,3 +39,18 @@ def group_split(groups: DataFrame, key: str = "hotel_id", seed: int = 42, test_s
     ranked = keyed.withColumn("_r", F.when(F.col("_b") == cut, F.row_number().over(w)))
     is_test = (F.col("_b") < cut) | ((F.col("_b") == cut) & (F.col("_r") <= need))
     return ranked.select(key, F.when(is_test, F.lit(test_label)).otherwise(F.lit(train_label)).alias("split"))
+
+
+def group_folds(groups: DataFrame, folds: int = 5, key: str = "hotel_id", seed: int = 42) -> DataFrame:
+    """(key, fold) for the distinct keys; the folds, 1 to ``folds``, differ by at most one in their number of keys.
+
+    Keys are numbered by bucket and within it, as in :func:`group_split`, and dealt out in turn.
+    """
+    keys = groups.select(key).filter(F.col(key).isNotNull()).distinct()
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    keyed = keys.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - BUCKET_BITS)})
+    before = F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per bucket, at most 1,024.
+    starts = keyed.groupBy("_b").agg(F.count("*").alias("_n")).select("_b", F.coalesce(before, F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_b").orderBy("_h", key)) - 1
+    return keyed.join(F.broadcast(starts), "_b").select(key, (place % folds + 1).cast("int").alias("fold"))

@@ -15,7 +15,8 @@ from lodgelens.functions.text import lower_or_empty, nan_to_null
 from lodgelens.operators import encoders as E
 from lodgelens.operators import feature_matrix as FM
 from lodgelens.operators import listings as L
-from lodgelens.session import work_dir
+from lodgelens.operators.market import STATISTICS, MarketEncoder
+from lodgelens.session import stored, work_dir
 from lodgelens.sources.tables import read_table
 
 NUMERIC = ["star_rating_clean", "review_score", "max_persons", "amenities_count"]
@@ -110,13 +111,21 @@ def price_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/feature_matrix")
 
 
-def market_context_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Band statistics of each listing's city, type and stars, with a global fallback."""
-    df = split_listings(spark, tables_dir).select(
+def market_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings with their split, price band and the text keys of their markets."""
+    return split_listings(spark, tables_dir).select(
         "listing_id", "split", price_class_id(nan_to_null("price_vnd")).alias("band"),
         *[L.category(c).alias(c) for c in ("city", "source_city", "region", "property_type")],
         E.stars_key("star_rating").alias("stars"))
-    return E.market_context(df, "listing_id", "band")
+
+
+def market_context_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band statistics of each listing's city, type and stars, with a global fallback."""
+    rows = market_inputs(spark, tables_dir)
+    fitted = MarketEncoder(bandCol="band").fit(rows.where("split = 'train'"))
+    # Written once: every market reads its part, and Spark knows that it is small.
+    fitted.statistics = stored(fitted.statistics, work_dir(spark, "market_statistics"))
+    return fitted.transform(rows).select("listing_id", *[name for name, _, _ in STATISTICS])
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str,

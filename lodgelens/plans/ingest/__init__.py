@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.prices import valid_price
@@ -83,3 +83,27 @@ def listing_current_snapshot(spark: SparkSession, tables_dir: str, deliveries: i
         part = rows if deliveries == 1 else rows.filter(F.pmod(F.xxhash64("listing_id"), F.lit(deliveries)) == i)
         table.apply(part, f"delivery-{i}")
     return table.read()
+
+
+def price_periods(listings: DataFrame) -> DataFrame:
+    """One row per room offer and period of an unchanged price, from all crawls with a usable price.
+
+    Crawls are told apart by their time, so deliveries may come in any order and
+    more than once. Of several crawls of an offer at one time the greatest
+    listing_id counts.
+    """
+    crawls = (listings.where(valid_price(F.col("price_vnd"))).groupBy("block_id", "crawled_at")
+              .agg(F.max(F.struct("listing_id", "hotel_id", "price_vnd")).alias("c")).select("block_id", "crawled_at", "c.*"))
+    by_time = Window.partitionBy("block_id").orderBy("crawled_at")
+    numbered = crawls.withColumns({"number": F.row_number().over(by_time), "before": F.lag("price_vnd").over(by_time),
+                                   "all": F.count("*").over(Window.partitionBy("block_id"))})
+    starts = numbered.where(F.col("before").isNull() | (F.col("before") != F.col("price_vnd")))
+    return starts.select(
+        "block_id", F.col("crawled_at").alias("valid_from"), F.lead("crawled_at").over(by_time).alias("valid_to"), "hotel_id", "price_vnd",
+        (F.coalesce(F.lead("number").over(by_time), F.col("all") + 1) - F.col("number")).cast("bigint").alias("crawls"),
+        (F.col("price_vnd") / F.col("before") - 1).alias("price_change"))
+
+
+def offer_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history of every room offer: how long each price held and how it changed from the one before."""
+    return price_periods(read_table(spark, tables_dir, "listings"))

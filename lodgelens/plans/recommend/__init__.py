@@ -141,3 +141,22 @@ def recommend_from_search(spark: SparkSession, tables_dir: str, k: int = 5, out_
     path = f"{out_dir or work_dir(spark, 'recommend_from_search')}/ranked_offers"
     R.rank_offers(_vectors(spark, tables_dir), normalize_search_results(spark, tables_dir), k).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per destination and price band that the catalogue serves badly, and what their best stay lacks."""
+    candidates = read_table(spark, tables_dir, "candidates")
+    # The request texts are parsed once for counting and for ranking.
+    banded = R.price_band(R.intents(_requests(spark, tables_dir))).checkpoint()
+    best = R.recommend(R.search_vectors(banded), candidates, k=1).select("request_id", "score", "tradeoffs")
+    lacks = {"lacks_price": "price_fit", "lacks_amenities": "amenity_fit", "lacks_location": "location_fit",
+             "lacks_capacity": "capacity_fit", "lacks_quality": "source_quality"}
+    counts = banded.select("request_id", "destination", "price_class_id").join(best, "request_id", "left") \
+        .groupBy("destination", "price_class_id").agg(
+            F.count("*").alias("requests"), F.count_if(F.col("score").isNull()).alias("unanswered"),
+            F.count_if(F.size("tradeoffs") == 0).alias("well_served"),
+            *[F.count_if(F.array_contains("tradeoffs", fit)).alias(name) for name, fit in lacks.items()],
+            F.avg("score").alias("mean_best_score"))
+    stays = R.stays_per_group(candidates)
+    return (counts.withColumn("group_key", R.group_of(F.col("destination"))).join(stays, "group_key", "left")
+            .select(*counts.columns, F.coalesce("stays", F.lit(0)).alias("catalogue_stays")))

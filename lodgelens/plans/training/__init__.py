@@ -23,6 +23,7 @@ from lodgelens.operators import metrics as Mx
 from lodgelens.operators import models as M
 from lodgelens.operators import pricing as P
 from lodgelens.operators import run_reports
+from lodgelens.operators.splits import group_folds
 from lodgelens.operators.splits import group_split as split_groups
 from lodgelens.plans import banding, pricing
 from lodgelens.session import work_dir
@@ -141,6 +142,31 @@ def boosted_price_regressor(spark: SparkSession, tables_dir: str, out_dir: str |
     return score_boosted(ModelBundle.load(spark, path), test)
 
 
+def cross_validated_prices(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 42,
+                           out_dir: str | None = None) -> DataFrame:
+    """The price of every valid listing as predicted by boosted trees that never saw its hotel.
+
+    Hotels are dealt into folds; each fold is predicted by a model whose fill
+    values, encodings and trees come from the other folds. Writes the
+    ``predictions`` and the ``metrics`` of each fold below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "cross_validated_prices")
+    feats = modeling_features(spark, tables_dir)
+    # Written once, by fold: every fit scans the rows of the other folds several times.
+    feats.join(group_folds(feats.select("hotel_id"), folds, seed=seed), "hotel_id").write.partitionBy("fold").parquet(f"{out_dir}/features")
+    rows = spark.read.parquet(f"{out_dir}/features")
+    for fold in range(1, folds + 1):
+        own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
+        if own.isEmpty() or others.isEmpty():  # a single hotel has no others to learn from
+            continue
+        score_boosted(fit_boosted(others), own).join(own.select("listing_id", "hotel_id", "fold", "price_vnd"), "listing_id") \
+            .write.mode("append").parquet(f"{out_dir}/predictions")
+    predictions = spark.read.schema("listing_id BIGINT, hotel_id BIGINT, fold INT, price_vnd DOUBLE, pred_vnd DOUBLE").parquet(f"{out_dir}/predictions")
+    Mx.metric_table(predictions.withColumnRenamed("price_vnd", "actual"), ["fold"], Mx.regression_aggs(with_percentiles=False),
+                    Mx.regression_percentiles()).write.parquet(f"{out_dir}/metrics")
+    return predictions
+
+
 def forest_price_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random forest (2+ rows per leaf) on log price; VND predictions for held-out listings."""
     train, test = _train_test(spark, tables_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.prices import valid_price
 from lodgelens.operators.listings import category
 from lodgelens.session import work_dir
-from lodgelens.sources.tables import stream_table, table_path
+from lodgelens.sources.tables import schema, stream_table, table_path
 
 LATE_AFTER_SECONDS = 172_800
 
@@ -37,8 +37,12 @@ def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> None
 
 
 def records(spark: SparkSession, out_dir: str, late: bool) -> DataFrame:
-    """Stored records on one side of the two-day limit, each listing_id once."""
-    stored = spark.read.option("basePath", out_dir).parquet(out_dir)
+    """Stored records on one side of the two-day limit, each listing_id once; none if no batch has stored any."""
+    declared = schema("listings").add("late", "boolean").add("batch_id", "long")
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema("listings"))
+    stored = spark.read.schema(declared).option("basePath", out_dir).parquet(out_dir)
     return stored.where(F.col("late") == late).dropDuplicates(["listing_id"]).drop("late", "batch_id")
 
 

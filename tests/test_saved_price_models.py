@@ -91,3 +91,18 @@ def test_routers_rank_expensive_listings_higher(job, column, cut, spark, tables_
     n = above.sum()
     auc = (ranks[above].sum() - n * (n + 1) / 2) / (n * (len(got) - n))
     assert got[column].between(0, 1).all() and auc > 0.55
+
+
+def test_every_listing_is_priced_without_its_hotel(spark, tables_dir):
+    out = work_dir(spark, "folds-test")
+    got = training.cross_validated_prices(spark, tables_dir, out_dir=out).toPandas()
+    valid = training.modeling_features(spark, tables_dir).select("listing_id", "price_vnd").toPandas()
+    assert got.listing_id.is_unique and set(got.listing_id) == set(valid.listing_id) and (got.pred_vnd >= 0).all()
+    hotels = got.groupby("hotel_id").fold.agg(["min", "max"])
+    sizes = hotels["min"].value_counts()
+    assert (hotels["min"] == hotels["max"]).all() and sorted(sizes.index) == [1, 2, 3, 4, 5] and sizes.max() - sizes.min() <= 1
+    by_median = sum((part.price_vnd - got[got.fold != fold].price_vnd.median()).abs().sum() for fold, part in got.groupby("fold"))
+    assert (got.pred_vnd - got.price_vnd).abs().sum() < by_median
+    metrics = spark.read.parquet(f"{out}/metrics").toPandas().set_index("fold")
+    for fold, part in got.groupby("fold"):
+        assert metrics.mae[fold] == pytest.approx((part.pred_vnd - part.price_vnd).abs().mean(), abs=0.01)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators import run_reports, search_results
 from lodgelens.plans import listing_features, recommend
 from lodgelens.session import work_dir
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.tables import read_table, schema
 from lodgelens.streaming import listing_prices, request_answers
 
 
@@ -68,3 +68,8 @@ def test_undeclared_listing_columns_are_seen(spark, small_tables_dir):
     assert flags["amenity_casino"] is False
     roles = {r.column_name: r.role for r in listing_features.drop_leakage_columns(spark, root).collect()}
     assert roles["amenity_casino"] == "binary"
+
+
+def test_price_stream_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], schema("listings")).write.parquet(f"{tmp_path}/listings.parquet")
+    assert listing_prices.listing_price_stream(spark, str(tmp_path)).isEmpty()
