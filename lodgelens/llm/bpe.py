@@ -31,8 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # classes treat differently, such as numbers that aren't decimal digits.
 _FAST_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 
-# Encoded pieces kept while a partition is read; longer pieces are rare and not kept.
-CACHE_PIECES = 150_000
+# Encoded pieces kept per Python worker; longer pieces are rare and not kept. Where the ids
+# themselves are returned, they need the memory: half as many are kept then, for one partition.
+CACHE_PIECES = 300_000
 CACHE_PIECE_CHARS = 40
 
 _NEVER = float("inf")
@@ -97,6 +98,7 @@ class BytePairCodec:
         self._fast_pieces = re.compile(_FAST_PATTERN).findall
         self._uncommon = _UNCOMMON.search
         self._cache: dict[str, tuple[str, bytes]] = {}
+        self.most_pieces = CACHE_PIECES
 
     def _boundary_holds(self, a: int, b: int, before: float) -> bool:
         """No merge of a rank under ``before`` joins a right part of ``a`` with a left part of ``b``.
@@ -124,7 +126,7 @@ class BytePairCodec:
                 pair = before << 32 | token
                 fits = known.get(pair)
                 if fits is None:
-                    if len(known) > 500_000:
+                    if len(known) > 3 * self.most_pieces:
                         known.clear()
                     fits = known[pair] = self._boundary_holds(before, token, _NEVER)
                 if not fits:
@@ -142,7 +144,7 @@ class BytePairCodec:
         ids = self.encode_piece(piece.encode())
         entry = ",".join(map(str, ids)), b"".join(map(self.bytes_of.__getitem__, ids))
         if len(piece) <= CACHE_PIECE_CHARS:
-            if len(self._cache) >= CACHE_PIECES:
+            if len(self._cache) >= self.most_pieces:
                 self._cache.clear()
             self._cache[piece] = entry
         return entry
@@ -202,6 +204,7 @@ def encode(docs: DataFrame, spec: str, with_ids: bool = True) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(held.value)
+        codec.most_pieces = CACHE_PIECES // 2 if with_ids else CACHE_PIECES
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -221,7 +224,8 @@ def encode(docs: DataFrame, spec: str, with_ids: bool = True) -> DataFrame:
                     ends = pa.array(np.cumsum([0, *n]), pa.int32())
                     columns, names = [*columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))], [*names, "ids"]
                 yield pa.RecordBatch.from_arrays(columns, names)
-        codec.forget()
+        if with_ids:
+            codec.forget()
         pa.default_memory_pool().release_unused()
 
     schema = "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
