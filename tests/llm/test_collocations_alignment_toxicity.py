@@ -72,7 +72,7 @@ def tokenizer_files():
 
 
 def aligned_by_offsets(texts: list[str | None]) -> list[tuple]:
-    """The contract of the alignment in plain Python, with both libraries' own encoders."""
+    """The alignment byte by byte in plain Python, with both libraries' own encoders."""
     import sentencepiece
     from tokenizers import Tokenizer
 
@@ -173,7 +173,7 @@ def test_label_model_discounts_voters_that_repeat_each_other():
     assert abs(repeated - exact(1)) < 0.06 and abs(independent - exact(2)) < 0.04
 
 
-def test_new_corpus_operators_on_an_empty_table(spark, tokenizer_files):
+def test_collocations_and_alignment_of_an_empty_table(spark, tokenizer_files):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert collocations.collocations(docs).isEmpty()
     assert alignment.link_support(alignment.align(docs, *tokenizer_files), 32000).isEmpty()
