@@ -1,10 +1,12 @@
-"""Licence notices found by their wording and weighed by conditional compression.
+"""Licence notices ranked by conditional compression and confirmed by their wording.
 
 A notice repeats the wording of a licence, wherever lines break in it and
-whatever marks a comment. Passages that share enough words with a template are
-compared with it word by word. A passage that repeats a licence compresses to
-almost nothing when the compressor already knows the template; that saving
-decides between templates that are equally near.
+whatever marks a comment. Stretches of text with most words of some template are
+candidate blocks. A block that repeats a licence compresses to almost nothing
+when the compressor already knows the template, so every block is compressed
+with each template as dictionary, and the templates are ranked by the bytes they
+save. From the top of that ranking, a template wins where the words that differ
+from it are few and none of them tells licences apart.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
+import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ CANDIDATE = (r"(?i)licen[sc]|copyright|permission|redistribut|spdx|creative|unen
              r"|\b(?:gnu|[al]?gpl|gfdl|cc|mpl|eupl|wtfpl)")
 SEED_WORDS = 4
 TOLERANCE = 0.2
+LEVEL = 3
 NOTICE = "doc_id BIGINT, place INT, sentence STRING, licence STRING, saving DOUBLE, differences ARRAY<STRING>"
 
 _word = re.compile(r"\w+(?:\.\w+)*")
@@ -77,8 +81,8 @@ class Wording:
                 for i in range(len(words) - SEED_WORDS + 1):
                     self.runs[tuple(words[i:i + SEED_WORDS])].append((n, i))
 
-    def passages(self, words: list[str]) -> list[tuple[int, int, int, list[str]]]:
-        """(start, end, template number, differing words) of every passage that is near enough to a template."""
+    def windows(self, words: list[str]) -> list[tuple[int, int, int]]:
+        """(start, end, template number) of the stretches that hold most words of a template, in any order."""
         hits = [(at, n, i) for at, w in enumerate(words) if w in self.words for n, i in self.words[w]]
         hits += [(at, n, i) for at, run in enumerate(zip(*(words[k:] for k in range(SEED_WORDS)))) if run in self.runs
                  for n, i in self.runs[run]]
@@ -88,17 +92,22 @@ class Wording:
             start = at - i
             if any(start + k in tried[n] for k in range(-spare, spare + 1)):
                 continue
+            tried[n].add(start)
             low = max(0, start - 2 * spare)
             window = words[low:start + len(template) + 2 * spare]
-            tried[n].add(start)
-            if not telling.issubset(window) or (counts - Counter(window)).total() > spare:
-                continue
-            first, last = self._ends(template, window)
-            other = _differing(template, window[first:last])
-            if len(other) <= spare and not (telling and any(_tells(w[1:]) for w in other)):
-                found.append((low + first, low + last, n, other))
+            if telling.issubset(window) and (counts - Counter(window)).total() <= spare:
+                found.append((low, low + len(window), n))
         return found
 
+    def confirm(self, n: int, window: list[str]) -> tuple[int, int, list[str]] | None:
+        """(start, end, differing words) of template ``n`` in ``window``, or None where too much differs."""
+        _, _, template, _, telling, spare = self.items[n]
+        first, last = self._ends(template, window)
+        other = _differing(template, window[first:last])
+        if len(other) > spare or (telling and any(_tells(w[1:]) for w in other)):
+            return None
+        return first, last, other
+
     @staticmethod
     def _ends(template: list[str], window: list[str]) -> tuple[int, int]:
         """Where the template's wording starts and ends in ``window``, without stray words before and after it."""
@@ -110,26 +119,48 @@ class Wording:
         return (blocks[0].b, blocks[-1].b + blocks[-1].size) if blocks else (0, 0)
 
 
-class _Savings:
-    """How much smaller a passage compresses when the compressor knows a template."""
+class Savings:
+    """How much smaller a text compresses when the compressor knows a template."""
 
-    def __init__(self):
-        import zstandard as zstd
+    def __init__(self, templates: list[str]):
+        self.templates = templates
+        self.alone = zstd.ZstdCompressor(level=LEVEL)
+        self.knowing = [self._knowing(t) for t in templates]
 
-        self.zstd, self.alone, self.known = zstd, zstd.ZstdCompressor(level=3), {}
-
-    def __call__(self, text: str, template: str) -> float:
-        if template not in self.known and len(self.known) < 10_000:
-            self.known[template] = self._knowing(template)
+    @staticmethod
+    def _knowing(template: str) -> zstd.ZstdCompressor:
+        known = zstd.ZstdCompressionDict(template.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=LEVEL)
+        return zstd.ZstdCompressor(dict_data=known)
+
+    def ranking(self, block: str) -> list[int]:
+        """Numbers of the templates that save bytes on ``block``, most bytes first; of equal ones the shortest."""
+        data = block.encode()
+        size = len(self.alone.compress(data))
+        saved = [size - len(c.compress(data)) for c in self.knowing]
+        return sorted((n for n, s in enumerate(saved) if s > 0), key=lambda n: (-saved[n], len(self.templates[n]), n))
+
+    def share(self, text: str, template: int | str) -> float:
+        """The part of the compressed size of ``text`` that a template, or its number, saves."""
+        knowing = self.knowing[template] if isinstance(template, int) else self._knowing(template)
         size = len(self.alone.compress(text.encode()))
-        return (size - len((self.known.get(template) or self._knowing(template)).compress(text.encode()))) / size
+        return (size - len(knowing.compress(text.encode()))) / size
+
 
-    def _knowing(self, template: str):
-        return self.zstd.ZstdCompressor(level=3, dict_data=self.zstd.ZstdCompressionDict(
-            template.encode(), dict_type=self.zstd.DICT_TYPE_RAWCONTENT))
+def _blocks(windows: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, dict[int, list[tuple[int, int]]]]]:
+    """(start, end, windows by template) of each stretch of overlapping windows."""
+    start, end, inside = 0, 0, defaultdict(list)
+    for low, high, n in sorted(windows):
+        if inside and low >= end:
+            yield start, end, inside
+            inside = defaultdict(list)
+        start, end = (min(start, low), max(end, high)) if inside else (low, high)
+        inside[n].append((low, high))
+    if inside:
+        yield start, end, inside
 
 
-def notices(text: str, wording: Wording, saving: _Savings) -> list[tuple[int, str, str, float, list[str]]]:
+def notices(text: str, wording: Wording, savings: Savings) -> list[tuple[int, str, str, float, list[str]]]:
     """(place, sentence, licence, saving, differences) of every licence notice in ``text``, in order."""
     found = []
     for line in _spdx.finditer(text):
@@ -138,18 +169,21 @@ def notices(text: str, wording: Wording, saving: _Savings) -> list[tuple[int, st
             if name.upper() not in ("AND", "OR", "NONE", "NOASSERTION"):
                 template = f"SPDX-License-Identifier: {name}"
                 licence = re.sub(r"(?i)(-only|-or-later|\+)$", "", name)
-                found.append((line.start(), line[0], licence, saving(line[0], template), differences(line[0], template)))
+                found.append((line.start(), line[0], licence, savings.share(line[0], template), differences(line[0], template)))
     spots = [m.span() for m in _word.finditer(text)]
-    options = []
-    for start, end, n, other in wording.passages([text[a:b].lower() for a, b in spots]):
-        name, template, words = wording.items[n][:3]
-        passage = text[spots[start][0]:spots[end - 1][1]]
-        options.append((2 * len(other) - len(words), -saving(passage, template), name, start, end, passage, other))
-    taken = []
-    for _, less, name, start, end, passage, other in sorted(options):
-        if all(end <= a or b <= start for a, b in taken):
-            taken.append((start, end))
-            found.append((spots[start][0], passage, name, -less, other))
+    words = [text[a:b].lower() for a, b in spots]
+    for start, end, windows in _blocks(wording.windows(words)):
+        taken = []
+        for n in savings.ranking(text[spots[start][0]:spots[end - 1][1]]):
+            for low, high in windows.get(n, ()):
+                fit = wording.confirm(n, words[low:high])
+                if fit is None:
+                    continue
+                first, last, other = low + fit[0], low + fit[1], fit[2]
+                if all(last <= a or b <= first for a, b in taken):
+                    taken.append((first, last))
+                    passage = text[spots[first][0]:spots[last - 1][1]]
+                    found.append((spots[first][0], passage, wording.items[n][0], savings.share(passage, n), other))
     return sorted(found)
 
 
@@ -159,18 +193,19 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -
     Whole texts are searched; ``sentence`` is the notice as it stands there and
     ``place`` the number of characters before it. At most a fifth of a template's
     words may differ, and none that tells licences or versions apart. Of
-    overlapping passages the one with the most of a licence's wording counts.
+    overlapping passages the one whose template saves the most bytes counts.
     An SPDX line gives one row per licence it names. Null and empty texts have no
     notices, repeated rows give repeated results and other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wording, saving = Wording(templates), _Savings()
+        wording = Wording(templates)
+        savings = Savings([item[1] for item in wording.items])
         kinds = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.float64(), pa.list_(pa.string()))
         names = ["doc_id", "place", "sentence", "licence", "saving", "differences"]
         for batch in batches:
             rows = [(i, *notice) for i, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for notice in notices(text, wording, saving)]
+                    for notice in notices(text, wording, savings)]
             columns = zip(*rows) if rows else ((),) * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from lodgelens.llm import (
@@ -218,6 +219,26 @@ def test_licence_headers_are_found_across_line_breaks(spark):
     assert all(r.saving > 0.5 for r in found)
 
 
+def test_savings_rank_the_templates_of_a_notice(spark):
+    """Made-up licences: the notice is within the allowed differences of both, and only the saving tells them apart."""
+    common = "anyone may copy this orchard map and give copies to friends provided that this notice stays with every copy and the "
+    templates = {"Pear": [common + "gardener is named on the cover"], "Apple": [common + "publisher gets a letter each spring"]}
+    notice = common.replace("friends", "neighbours") + "publisher gets a letter each winter"
+    wording = licenses.Wording(templates, tolerance=0.5)
+    texts = [item[1] for item in wording.items]
+    assert all(wording.confirm(n, notice.split()) for n in range(2))
+
+    def size(text, known=""):
+        rules = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if known else None
+        return len(zstandard.ZstdCompressor(level=3, dict_data=rules).compress(text.encode()))
+
+    savings = licenses.Savings(texts)
+    assert [wording.items[n][0] for n in savings.ranking(notice)] == ["Apple", "Pear"]
+    assert size(notice, texts[0]) < size(notice, texts[1])
+    assert [n[2] for n in licenses.notices(f"Map. {notice}.", wording, savings)] == ["Apple"]
+    assert savings.ranking("") == []
+
+
 def test_related_licences_get_their_own_names(spark):
     notices = {
         "Licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
