@@ -69,20 +69,16 @@ def write_ingested(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     rejected_shares(clean).write.parquet(f"{out_dir}/rejected_shares")
 
 
-def listing_current_snapshot(spark: SparkSession, tables_dir: str, deliveries: int = 1) -> DataFrame:
-    """Latest crawl per block_id with its version count, merged into a persistent table.
+def listing_current_snapshot(spark: SparkSession, tables_dir: str, table: str | None = None,
+                             delivery_id: str = "listings") -> DataFrame:
+    """Latest crawl per block_id with its number of versions, after adding the listings of ``tables_dir``.
 
-    With ``deliveries`` above 1 the listing table is cut into that many
-    deliveries by listing_id hash and merged one at a time, which gives the
-    same table as a single merge.
+    ``table`` is the folder of a table that earlier deliveries may have been added
+    to; without it a new one is started.
     """
-    root = work_dir(spark, "listing_snapshot")
-    table = S.SnapshotTable(spark, root)
-    rows = read_table(spark, tables_dir, "listings")
-    for i in range(deliveries):
-        part = rows if deliveries == 1 else rows.filter(F.pmod(F.xxhash64("listing_id"), F.lit(deliveries)) == i)
-        table.apply(part, f"delivery-{i}")
-    return table.read()
+    table = table or work_dir(spark, "listing_snapshot")
+    S.add_delivery(read_table(spark, tables_dir, "listings"), table, delivery_id)
+    return S.current_offers(spark, table)
 
 
 def price_periods(listings: DataFrame) -> DataFrame:

@@ -1,114 +1,34 @@
-"""A current-state table of room offers, merged delivery by delivery.
+"""The current state of room offers, kept as the deliveries it came from.
 
-State is two Parquet tables under one folder: ``current`` (the latest
-crawl per block_id) and ``seen`` (distinct (block_id, listing_id) pairs,
-from which the version count comes). Each merge writes a new numbered
-version and then a commit marker naming the delivery, so a restart
-resumes from the last committed version, and a delivery that was already
-committed is skipped. Merging is a max over (crawled_at, listing_id) and a
-set union, so the result does not depend on delivery order and applying
-a delivery twice changes nothing.
+A table is a folder with one Parquet folder per delivery, named by the
+delivery's id, which holds each crawl of it once. The latest crawl and the
+number of versions of an offer come from one aggregation over all deliveries.
+Both are the same for any order of deliveries and for repeated rows, so a
+delivery that was cut off, or may have been, is just added again.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import nan_to_null
 
-CURRENT_COLUMNS = ["block_id", "listing_id", "hotel_id", "price_vnd", "crawled_at"]
-
-
-def latest_per_block(rows: DataFrame) -> DataFrame:
-    """The row with the greatest (crawled_at, listing_id) per block_id."""
-    best = F.max(F.struct("crawled_at", "listing_id", "hotel_id", "price_vnd")).alias("_b")
-    return rows.groupBy("block_id").agg(best).select(
-        "block_id", F.col("_b.listing_id").alias("listing_id"), F.col("_b.hotel_id").alias("hotel_id"),
-        F.col("_b.price_vnd").alias("price_vnd"), F.col("_b.crawled_at").alias("crawled_at"))
-
-
-def merge(current: DataFrame | None, seen: DataFrame | None, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new current, new seen) after merging one delivery of listing rows."""
-    rows = delivery.select("block_id", "listing_id", "hotel_id", nan_to_null("price_vnd").alias("price_vnd"),
-                           "crawled_at")
-    cand = rows if current is None else rows.unionByName(current.select(*CURRENT_COLUMNS))
-    pairs = rows.select("block_id", "listing_id")
-    new_seen = (pairs if seen is None else pairs.unionByName(seen)).distinct()
-    return latest_per_block(cand), new_seen
-
-
-def with_versions(current: DataFrame, seen: DataFrame) -> DataFrame:
-    versions = seen.groupBy("block_id").agg(F.count("*").alias("versions"))
-    return current.join(versions, "block_id").select(*CURRENT_COLUMNS, "versions")
-
-
-class SnapshotTable:
-    """Persistent current table keyed by block_id under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._jvm_fs = None
-
-    def _fs(self):
-        if self._jvm_fs is None:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.root)
-            self._jvm_fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return self._jvm_fs
-
-    def _path(self, rel: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
+CRAWLS = "block_id STRING, listing_id BIGINT, crawled_at TIMESTAMP, hotel_id BIGINT, price_vnd DOUBLE"
 
-    def commits(self) -> list[dict]:
-        fs, base = self._fs(), self._path("_commits")
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if name.endswith(".json"):
-                stream = fs.open(st.getPath())
-                try:
-                    data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-                finally:
-                    stream.close()
-                out.append(json.loads(data.decode("utf-8")))
-        return sorted(out, key=lambda c: c["version"])
 
-    def _write_commit(self, version: int, delivery_id: str, folder: str) -> None:
-        out = self._fs().create(self._path(f"_commits/{version:08d}.json"), False)
-        try:
-            out.write(bytearray(json.dumps({"version": version, "delivery": delivery_id, "folder": folder}).encode("utf-8")))
-        finally:
-            out.close()
+def add_delivery(listings: DataFrame, table: str, delivery_id: str) -> None:
+    """Add the crawls of one delivery to the table in folder ``table``."""
+    crawls = listings.select("block_id", F.col("listing_id").cast("bigint").alias("listing_id"), "crawled_at",
+                             F.col("hotel_id").cast("bigint").alias("hotel_id"), nan_to_null("price_vnd").alias("price_vnd"))
+    crawls.distinct().write.mode("append").parquet(f"{table}/delivery={delivery_id}")
 
-    def read(self) -> DataFrame | None:
-        commits = self.commits()
-        if not commits:
-            return None
-        folder = f"{self.root}/{commits[-1]['folder']}"
-        current, seen = (self.spark.read.parquet(f"{folder}/{part}") for part in ("current", "seen"))
-        return with_versions(current, seen)
 
-    def apply(self, delivery: DataFrame, delivery_id: str) -> bool:
-        """Merge one delivery; returns False when it was already committed."""
-        commits = self.commits()
-        if any(c["delivery"] == delivery_id for c in commits):
-            return False
-        version = commits[-1]["version"] + 1 if commits else 1
-        current = seen = None
-        if commits:
-            last = f"{self.root}/{commits[-1]['folder']}"
-            current, seen = (self.spark.read.parquet(f"{last}/{part}") for part in ("current", "seen"))
-        new_current, new_seen = merge(current, seen, delivery)
-        # A new name for each attempt: one that was cut off leaves a folder that no commit names.
-        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-        new_current.write.parquet(f"{self.root}/{folder}/current")
-        new_seen.write.parquet(f"{self.root}/{folder}/seen")
-        self._write_commit(version, delivery_id, folder)
-        return True
+def current_offers(spark: SparkSession, table: str) -> DataFrame:
+    """The latest crawl of every offer, by time and then listing_id, with the number of its different listing_ids."""
+    crawls = spark.read.schema(CRAWLS).parquet(table)
+    # Per listing first: an offer with very many crawls is spread over tasks.
+    latest = F.max(F.struct("crawled_at", "listing_id", "hotel_id", "price_vnd")).alias("crawl")
+    listings = crawls.groupBy("block_id", "listing_id").agg(latest)
+    return listings.groupBy("block_id").agg(F.max("crawl").alias("crawl"), F.count("*").alias("versions")).select(
+        "block_id", "crawl.listing_id", "crawl.hotel_id", "crawl.price_vnd", "crawl.crawled_at", "versions")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.splits import group_split
 from lodgelens.plans import banding, ingest, listing_features, pricing, recommend, training
 from lodgelens.session import work_dir
+from lodgelens.sources import snapshot
 from lodgelens.sources.tables import read_table
 
 
@@ -179,10 +180,24 @@ def test_ingest_writes_clean_table_and_quarantine(spark, small_tables_dir, duck)
     assert quarantined.filter(F.col("quarantine_reason").isNull()).count() == 0
 
 
-def test_snapshot_merge_is_order_free(spark, small_tables_dir):
-    one = {tuple(r) for r in ingest.listing_current_snapshot(spark, small_tables_dir).collect()}
-    many = {tuple(r) for r in ingest.listing_current_snapshot(spark, small_tables_dir, deliveries=3).collect()}
-    assert one == many
+def test_snapshot_takes_deliveries_in_any_order_and_again(spark, small_tables_dir):
+    listings = read_table(spark, small_tables_dir, "listings")
+    parts = [listings.where(F.pmod(F.xxhash64("listing_id"), F.lit(3)) == i) for i in range(3)]
+    one = sorted(ingest.listing_current_snapshot(spark, small_tables_dir).collect())
+    tables = [work_dir(spark, "snapshot") for _ in range(2)]
+    for table, order in zip(tables, [(0, 1, 2), (2, 0, 1)]):
+        for i in order:
+            snapshot.add_delivery(parts[i], table, f"day-{i}")
+        assert sorted(snapshot.current_offers(spark, table).collect()) == one
+    # A delivery that stopped midway left some of its rows; it is added again as a whole.
+    cut_off = work_dir(spark, "snapshot")
+    snapshot.add_delivery(parts[0].limit(5), cut_off, "day-0")
+    for i in range(3):
+        snapshot.add_delivery(parts[i], cut_off, f"day-{i}")
+    assert sorted(snapshot.current_offers(spark, cut_off).collect()) == one
+    empty = work_dir(spark, "snapshot")
+    snapshot.add_delivery(listings.limit(0), empty, "none")
+    assert snapshot.current_offers(spark, empty).count() == 0
 
 
 def test_recommendation_responses_are_one_json_per_request(spark, small_tables_dir):
