@@ -5,16 +5,19 @@ The train/test split comes from the stored ``regression_scores`` table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.functions.prices import PRICE_CLASS_LABELS, price_class_id
+from lodgelens.functions.prices import PRICE_CLASS_LABELS, price_class_id, valid_price
 from lodgelens.functions import rules
 from lodgelens.functions.rules import stars_zero_as_null
 from lodgelens.functions.text import lower_or_empty, nan_to_null
 from lodgelens.operators import encoders as E
 from lodgelens.operators import feature_matrix as FM
 from lodgelens.operators import listings as L
+from lodgelens.operators import price_drivers as PD
 from lodgelens.operators.market import STATISTICS, MarketEncoder
 from lodgelens.session import stored, work_dir
 from lodgelens.sources.tables import read_table
@@ -111,6 +114,63 @@ def price_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/feature_matrix")
 
 
+# Columns that features with another name are made from.
+MADE_FROM = {
+    "star_rating_clean": "star_rating", "star_unknown": "star_rating", "district_clean": "district",
+    **dict.fromkeys(["quality_tier", "bedroom_count", "has_multi_bedroom", "has_four_bedroom_plus", "room_type", "bed_type",
+                     *[name for name, _ in rules.ROOM_KEYWORD_FLAGS]], "room_name"),
+    **dict.fromkeys([name for name, _ in rules.HOTEL_NAME_FLAGS], "hotel_name"),
+}
+
+
+def column_parts(features: DataFrame, rows: DataFrame, model: PD.LinearPriceModel, spreads: dict[str, float | None],
+                  columns: list[str]) -> DataFrame:
+    """What each listing column adds to the log price of ``rows``; ``rest`` is the sum over other columns.
+
+    ``columns`` has every amenity that counts in a group score.
+    """
+    scores = {name: members for name, members in rules.AMENITY_GROUPS}
+    weights = [(f, MADE_FROM.get(name, name), w) for f, w in model.weights.items()
+               if (name := re.split("[=:]", f, maxsplit=1)[0]) not in scores]
+    table = rows.sparkSession.createDataFrame(weights, "feature string, column_name string, weight double")
+    part = F.col("value") * F.col("weight")
+    known = F.col("column_name").isin(columns)
+    sums = features.join(table, "feature").groupBy("listing_id").agg(
+        F.sum(F.when(~known, part)).alias("_rest"), *[F.sum(F.when(F.col("column_name") == c, part)).alias(f"_{c}") for c in columns])
+    # A group score is a sum of amenities, so its weight goes to each of them.
+    shares = {c: sum(model.weights.get(name, 0.0) / (spreads[name] or 1.0) for name, members in scores.items()
+                     if c in [f"amenity_{m}" for m in members]) for c in columns}
+    return rows.join(sums, "listing_id", "left").select(
+        "listing_id", "price_vnd", F.coalesce("_rest", F.lit(0.0)).alias("rest"),
+        *[(F.coalesce(f"_{c}", F.lit(0.0)) + (F.coalesce(F.col(c), F.lit(0)) * F.lit(shares[c]) if shares[c] else F.lit(0.0))).alias(c)
+          for c in columns])
+
+
+def price_drivers(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """How much the error on test listings grows when one listing column is exchanged between them.
+
+    A linear model of log price is fitted on the feature matrix of training
+    listings with a valid price. Every column that models may use has a row;
+    those that no feature is made from have importance 0. Without training or
+    test listings there are no rows. Intermediate tables go below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or work_dir(spark, "price_drivers")
+    roles = L.column_roles(read_table(spark, tables_dir, "listings").schema)
+    names = [c for c, role, _ in roles if role in ("text", "binary", "categorical", "numeric")]
+    columns = matrix_columns(spark, tables_dir)
+    members = [f"amenity_{m}" for _, group in rules.AMENITY_GROUPS for m in group]
+    used = dict.fromkeys([*columns.numbers, *columns.flags, *columns.categories, *columns.texts, *members])
+    priced = split_listings(spark, tables_dir).where(valid_price(F.col("price_vnd")))
+    rows = stored(matrix_inputs(priced).select("listing_id", "split", "price_vnd", *used), f"{out_dir}/inputs")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    if train.isEmpty() or test.isEmpty():
+        return spark.createDataFrame([], "column_name string, mae double, mae_shuffled double, importance double")
+    matrix = FM.fit(train, columns, "listing_id")
+    model = PD.fit_linear(stored(matrix.transform(train, "listing_id"), f"{out_dir}/train_features"), train.select("listing_id", "price_vnd"), "listing_id")
+    parts = column_parts(matrix.transform(test, "listing_id"), test, model, matrix.spreads, names)
+    return PD.shuffled_errors(stored(parts, f"{out_dir}/parts"), model, names, "listing_id", seed)
+
+
 def market_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings with their split, price band and the text keys of their markets."""
     return split_listings(spark, tables_dir).select(
