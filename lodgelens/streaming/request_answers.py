@@ -1,44 +1,34 @@
 """Answering stay requests as they arrive.
 
-Each micro-batch drops request ids already answered by earlier batches,
-ranks the rest against the fixed catalogue exactly as the batch job does,
-and writes its answers to a folder named by the batch id. A batch
-replayed after a restart gives the same answers again, which are told apart when
-they are read, so a restart neither repeats nor skips a request.
+The stream keeps the request ids it has seen as state, so each micro-batch holds
+only requests that are new; no earlier answer is read again. A batch is ranked
+against the fixed catalogue exactly as the batch job does it, and its answers go
+to a folder named by the batch id. A batch replayed after a restart gives the
+same answers again, which are told apart when they are read, so a restart
+neither repeats nor skips a request. The state grows by one id per request.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgelens.operators import recommend as R
-from lodgelens.session import work_dir
+from lodgelens.session import stored, work_dir
 from lodgelens.sources.tables import read_table, stream_table, table_path
 
 
-def _answered(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame | None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return None
-    done = spark.read.parquet(out_dir)
-    return done.filter(F.col("batch_id") < before_batch).select("request_id").distinct()
-
-
 def run(spark: SparkSession, source: str, candidates: DataFrame, out_dir: str, checkpoint: str,
         k: int = 5) -> None:
     """Answer the requests of table ``source`` (a file or a folder) available now, then stop."""
-    stream = stream_table(spark, source, "requests")
+    fresh = stream_table(spark, source, "requests").dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"])
-        answered = _answered(spark, out_dir, batch_id)
-        if answered is not None:
-            fresh = fresh.join(answered, "request_id", "left_anti")
-        ranked = R.recommend(R.vectors_from_requests(fresh), candidates, k)
+        # Written once: the ranking reads its requests several times, the state should be read once.
+        requests = stored(batch, work_dir(spark, "new_requests"))
+        ranked = R.recommend(R.vectors_from_requests(requests), candidates, k)
         ranked.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    q = (stream.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    q = (fresh.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
