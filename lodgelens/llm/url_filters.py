@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.session import checkpoint_root
+from lodgelens.session import checkpoint_root, stored, work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
@@ -107,6 +107,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
     trust = spread(shares("a", "b"), seeds("allowed")).withColumnRenamed("score", "good")
     distrust = spread(shares("b", "a"), seeds("blocked")).withColumnRenamed("score", "bad")
     scores = trust.join(distrust, "host").select("host", F.try_divide("good", F.col("good") + F.col("bad")).alias("trust"))
+    # With a known size, Spark sends few hosts to every task and splits the pages of a hot host otherwise.
+    scores = stored(scores, f"{work_dir(pages.sparkSession, 'host_trust')}/scores")
     by_host = F.when(F.coalesce("trust", F.lit(1.0)) >= least_trust, "allow").otherwise("block")
     return (judged.join(scores, "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("by_rule", by_host).alias("verdict"), "trust"))
