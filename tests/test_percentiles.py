@@ -37,3 +37,10 @@ def test_a_bracket_that_misses_does_not_lose_the_answer(spark):
     specs = [(f"p{q}", F.col("v"), q / 100) for q in (3, 50, 89, 90, 91, 97, 99)]
     got = exact_percentiles(df, [], specs, accuracy=2).first()
     assert tuple(got) == tuple(df.agg(*[F.percentile("v", q) for _, _, q in specs]).first())
+
+
+def test_overall_percentiles_send_no_values_to_one_task(spark, capsys):
+    specs = [("p50", F.col("id"), 0.5), ("p90", F.col("id"), 0.9)]
+    exact_percentiles(spark.range(1000), [], specs).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
