@@ -5,7 +5,7 @@ encoded from training values, and everything is assembled into one vector
 column. Learners are MLlib's distributed trees, forests and logistic
 regression; losses MLlib lacks (Huber, pseudo-Huber, pinball) are boosted
 here round by round, each round one distributed tree fit, with the
-lineage cut by a reliable checkpoint.
+lineage cut by writing the rows every few rounds.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from lodgelens.functions.prices import price_from_log
 from lodgelens.functions.text import lower_or_empty
 from lodgelens.operators import encoders as E
 from lodgelens.operators import metrics as Mx
+from lodgelens.session import stored, work_dir
 
 NUMERIC_FEATURES = [
     "star_rating_clean", "star_unknown", "review_score", "max_persons", "amenities_count",
@@ -212,9 +213,6 @@ def fit_leaf_boost(train: DataFrame, loss: str, rounds: int = 15, rate: float =
     Leaf values are the loss's own step: the alpha-quantile of the leaf's
     residuals for the pinball loss, the mean clipped residual for Huber.
     """
-    from lodgelens.session import checkpoint_root
-
-    checkpoint_root(train.sparkSession)
     init_col = F.percentile_approx("label", alpha if loss == "quantile" else 0.5, Mx.SKETCH_ACCURACY)
     init = float(train.agg(init_col).first()[0])
     cur = train.select("features", "label").withColumn("_f", F.lit(init))
@@ -231,7 +229,7 @@ def fit_leaf_boost(train: DataFrame, loss: str, rounds: int = 15, rate: float =
         cur = leafed.withColumn("_f", F.col("_f") + F.lit(rate) * F.coalesce(
             F.element_at(lookup, F.col("_leaf")), F.lit(0.0))).select("features", "label", "_f")
         if (i + 1) % checkpoint_every == 0:
-            cur = cur.checkpoint()
+            cur = stored(cur, work_dir(train.sparkSession, "boosting"))
         trees.append(tree)
         leaves.append(values)
     return LeafBoostModel(init, rate, trees, leaves)
