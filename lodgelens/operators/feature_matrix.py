@@ -3,7 +3,7 @@
 Numbers are imputed and scaled, flags are taken as they are, every category
 value and every term of the text vocabularies is a feature of its own. All
 fitted statistics come from training rows: one row of medians, one of spreads,
-and one small table each for categories and for the terms of a text.
+a table of categories and a small vocabulary for each text.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.text import lower_or_empty, nan_to_null
 from lodgelens.operators import encoders as E
-from lodgelens.operators.metrics import exact_percentiles
+from lodgelens.operators.metrics import overall_percentiles
 
 
 @dataclass
@@ -36,7 +36,7 @@ class FeatureMatrix:
     medians: dict[str, float | None]
     spreads: dict[str, float | None]
     categories: DataFrame
-    terms: dict[str, DataFrame]
+    terms: dict[str, dict[str, float]]
 
     def transform(self, df: DataFrame, key: str) -> DataFrame:
         """(key, feature, value) of every value that is neither null nor 0."""
@@ -66,8 +66,7 @@ def _filled(df: DataFrame, medians: dict[str, float | None], columns: MatrixColu
 
 def fit(train: DataFrame, columns: MatrixColumns, key: str) -> FeatureMatrix:
     """Medians, spreads, category values and vocabularies of the ``train`` rows."""
-    found = exact_percentiles(train, [], [(c, nan_to_null(F.col(c).cast("double")), 0.5) for c in columns.numbers]).first()
-    medians = found.asDict() if found is not None else dict.fromkeys(columns.numbers)
+    medians = overall_percentiles(train, [(c, nan_to_null(F.col(c).cast("double")), 0.5) for c in columns.numbers])
     filled = _filled(train, medians, columns)
     spreads = filled.agg(*[F.stddev_pop(c).alias(c) for c in columns.numbers]).first().asDict()
     return FeatureMatrix(columns, medians, spreads, _named(filled, key, columns.categories).select("feature").distinct(),

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators.metrics import exact_percentiles
+from lodgelens.operators.metrics import exact_percentiles, overall_percentiles
 
 
 @pytest.mark.parametrize("accuracy", [100, 100_000])
@@ -44,3 +44,19 @@ def test_overall_percentiles_send_no_values_to_one_task(spark, capsys):
     exact_percentiles(spark.range(1000), [], specs).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("accuracy", [2, 100, 1000])
+def test_percentiles_of_all_rows_match_percentile(spark, accuracy):
+    i = F.col("id")
+    df = spark.range(5000).select(F.when(i % 10 > 0, 0.0).otherwise(i * 1.0).alias("ties"), F.when(i % 3 > 0, F.sqrt(i)).alias("roots"),
+                                  (i % 2).cast("int").alias("flag"), F.lit(None).cast("double").alias("none"))
+    specs = [(f"{c}{q}", F.col(c), q / 100) for c in df.columns for q in (0, 3, 50, 89, 90, 91, 99, 100)]
+    assert overall_percentiles(df, specs, accuracy) == df.agg(*[F.percentile(v, q).alias(a) for a, v, q in specs]).first().asDict()
+    assert set(overall_percentiles(df.limit(0), specs).values()) == {None}
+
+
+def test_percentiles_of_flags_need_no_list_of_values(spark, monkeypatch):
+    df = spark.range(1000).select((F.col("id") % 5 == 0).cast("int").alias("flag"))
+    monkeypatch.setattr(F, "explode", None)
+    assert overall_percentiles(df, [("median", F.col("flag"), 0.5)]) == {"median": 0.0}
