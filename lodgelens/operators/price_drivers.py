@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.session import stored, work_dir
+
 # Listings among which values are exchanged; a window holds one such group.
 GROUP_ROWS = 10_000
 
@@ -35,10 +37,13 @@ class LinearPriceModel:
 def fit_linear(features: DataFrame, prices: DataFrame, key: str, regularisation: float = 0.01) -> LinearPriceModel:
     """Fit on (key, feature, value) rows and (key, price_vnd) rows; the features reach the driver, as the weights do."""
     names = sorted(r["feature"] for r in features.select("feature").distinct().collect())
-    places = {name: i for i, name in enumerate(names)}
-    vector = F.udf(lambda values: Vectors.sparse(len(places), {places[v["feature"]]: v["value"] for v in values or ()}), VectorUDT())
-    rows = prices.join(features.groupBy(key).agg(F.collect_list(F.struct("feature", "value")).alias("values")), key, "left") \
-        .select(F.log("price_vnd").alias("label"), vector("values").alias("features"))
+    size, spark = len(names), features.sparkSession
+    places = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "feature string, place int")
+    placed = features.join(F.broadcast(places), "feature").groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("values"))
+    vector = F.udf(lambda at, values: Vectors.sparse(size, at or [], values or []), VectorUDT())
+    # Written once: the fit reads the vectors more than once.
+    rows = stored(prices.join(placed, key, "left").select(F.log("price_vnd").alias("label"), vector("values.place", "values.value").alias("features")),
+                  work_dir(spark, "price_vectors"))
     fitted = LinearRegression(regParam=regularisation, solver="l-bfgs").fit(rows)
     ends = prices.agg(F.min(F.log("price_vnd")), F.max(F.log("price_vnd"))).first()
     return LinearPriceModel(dict(zip(names, map(float, fitted.coefficients))), float(fitted.intercept), *ends)

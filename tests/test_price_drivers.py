@@ -64,3 +64,16 @@ def test_price_drivers(spark, tables_dir):
     varied = priced.where("split = 'test'").agg(*[F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("none"))).alias(c) for c in found]).first()
     assert all(found[c].importance == 0 for c in found if varied[c] == 1)
     assert not {"hotel_name", "price_vnd", "price_usd"} & set(found)
+
+
+def test_a_fit_computes_its_features_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def size(i: int) -> float:
+        computed.add(1)
+        return i % 7 + 1.0
+
+    features = spark.range(100).select("id", F.lit("size").alias("feature"), F.udf(size, "double")("id").alias("value"))
+    model = PD.fit_linear(features, spark.range(100).select("id", F.exp(F.col("id") % 7).alias("price_vnd")), "id")
+    assert 0.9 < model.weights["size"] < 1.1
+    assert computed.value == 100
