@@ -11,34 +11,41 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 10
 
 
-def group_split(groups: DataFrame, key: str = "hotel_id", seed: int = 42, test_share: float = 0.2,
-                test_label: str = "test", train_label: str = "train") -> DataFrame:
-    """(key, split) for the distinct keys, with exactly ceil(test_share x H) test keys."""
-    keys = groups.select(key).filter(F.col(key).isNotNull()).distinct()
+def split_side(groups: DataFrame, key: str = "hotel_id", seed: int = 42, test_share: float = 0.2,
+               test_label: str = "test", train_label: str = "train") -> Column:
+    """The side of a row, told by its key alone: exactly ceil(test_share x H) of the H distinct keys of ``groups`` are test keys.
+
+    Rows get their side without a join, which would send all rows of a frequent key to one task.
+    """
     h = F.xxhash64(F.lit(seed), F.col(key))
-    keyed = keys.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - BUCKET_BITS)})
+    b = F.shiftrightunsigned(h, 64 - BUCKET_BITS)
+    keyed = groups.select(key).filter(F.col(key).isNotNull()).distinct().withColumns({"_h": h, "_b": b})
     counts = {r["_b"]: r["n"] for r in keyed.groupBy("_b").agg(F.count("*").alias("n")).collect()}
-    total = sum(counts.values())
-    want = math.ceil(test_share * total - 1e-9)
+    want = math.ceil(test_share * sum(counts.values()) - 1e-9)
+    if want == 0:
+        return F.lit(train_label)
     cut, before = None, 0
-    for b in sorted(counts):
-        if before + counts[b] >= want:
-            cut = b
+    for cut in sorted(counts):
+        if before + counts[cut] >= want:
             break
-        before += counts[b]
-    if want == 0 or cut is None:
-        return keys.select(key, F.lit(train_label if want == 0 else test_label).alias("split"))
-    need = want - before
+        before += counts[cut]
     w = Window.partitionBy("_b").orderBy("_h", key)
-    ranked = keyed.withColumn("_r", F.when(F.col("_b") == cut, F.row_number().over(w)))
-    is_test = (F.col("_b") < cut) | ((F.col("_b") == cut) & (F.col("_r") <= need))
-    return ranked.select(key, F.when(is_test, F.lit(test_label)).otherwise(F.lit(train_label)).alias("split"))
+    last = keyed.filter(F.col("_b") == cut).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == want - before).first()
+    is_test = (b < cut) | ((b == cut) & ((h < last["_h"]) | ((h == last["_h"]) & (F.col(key) <= F.lit(last[key])))))
+    return F.when(is_test, F.lit(test_label)).otherwise(F.lit(train_label))
+
+
+def group_split(groups: DataFrame, key: str = "hotel_id", seed: int = 42, test_share: float = 0.2,
+                test_label: str = "test", train_label: str = "train") -> DataFrame:
+    """(key, split) for the distinct keys, with exactly ceil(test_share x H) test keys."""
+    keys = groups.select(key).filter(F.col(key).isNotNull()).distinct()
+    return keys.select(key, split_side(keys, key, seed, test_share, test_label, train_label).alias("split"))
 
 
 def group_folds(groups: DataFrame, folds: int = 5, key: str = "hotel_id", seed: int = 42) -> DataFrame:

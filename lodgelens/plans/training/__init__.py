@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,7 @@ from lodgelens.operators import pricing as P
 from lodgelens.operators import run_reports
 from lodgelens.operators.splits import group_folds
 from lodgelens.operators.splits import group_split as split_groups
+from lodgelens.operators.splits import split_side
 from lodgelens.plans import banding, pricing
 from lodgelens.session import stored, work_dir
 from lodgelens.sources.bundles import ModelBundle
@@ -40,8 +43,8 @@ MODELING_COLUMNS = [
 SEGMENT_CODES = {"<10M": 0, "10M-30M": 1, ">30M": 2}
 
 
-def _cleaned(listings: DataFrame) -> DataFrame:
-    """Distinct listings with cleaned fields, every rule feature and the labels of their price."""
+def _cleaned(listings: DataFrame, feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
+    """Distinct listings with cleaned fields, the rule features of ``feature_sets`` and the labels of their price."""
     feats = L.with_price_labels(L.with_rule_features(listings))
     extra = {
         "star_rating_clean": rules.stars_zero_as_null("star_rating"),
@@ -53,19 +56,19 @@ def _cleaned(listings: DataFrame) -> DataFrame:
         **{c: L.category(c) for c in M.LISTING_CATEGORIES},
     }
     cols = sorted({*MODELING_COLUMNS, "is_high", "is_tail"}.union(
-        *[s.numeric + s.categorical + s.text for s in M.FEATURE_SETS.values()]))
+        *[s.numeric + s.categorical + s.text for s in map(M.FEATURE_SETS.get, feature_sets)]))
     return L.distinct_listings(feats.withColumns(extra).select(*cols))
 
 
-def modeling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid-price listings with cleaned fields, every rule feature and the labels."""
-    return _cleaned(read_table(spark, tables_dir, "listings").filter(valid_price(F.col("price_vnd"))))
+def modeling_features(spark: SparkSession, tables_dir: str, feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
+    """Valid-price listings with cleaned fields, the rule features of ``feature_sets`` and the labels."""
+    return _cleaned(read_table(spark, tables_dir, "listings").filter(valid_price(F.col("price_vnd"))), feature_sets)
 
 
-def unpriced_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpriced_features(spark: SparkSession, tables_dir: str, feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
     """The same fields for listings that were delivered without a usable price."""
     usable = F.coalesce(valid_price(F.col("price_vnd")), F.lit(False))
-    return _cleaned(read_table(spark, tables_dir, "listings").filter(~usable))
+    return _cleaned(read_table(spark, tables_dir, "listings").filter(~usable), feature_sets)
 
 
 def build_price_modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,23 +94,23 @@ def group_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     return split_groups(hotels, "hotel_id", seed)
 
 
-def split_features(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    feats = modeling_features(spark, tables_dir)
-    return feats.join(split_groups(feats.select("hotel_id"), "hotel_id", seed), "hotel_id")
+def split_features(spark: SparkSession, tables_dir: str, seed: int = 42,
+                   feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
+    feats = modeling_features(spark, tables_dir, feature_sets)
+    return feats.filter(F.col("hotel_id").isNotNull()).withColumn("split", split_side(feats.select("hotel_id"), "hotel_id", seed))
 
 
-def _train_test(spark, tables_dir):
+def _train_test(spark, tables_dir, feature_sets=("standard",)):
     # Written once: every fit below scans the training rows several times.
     path = work_dir(spark, "features")
-    split_features(spark, tables_dir).write.parquet(path)
+    split_features(spark, tables_dir, feature_sets=feature_sets).write.parquet(path)
     df = spark.read.parquet(path)
     return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
 
 
 def _nested_split(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training rows to fit on, and those of a fifth of the training hotels to choose settings on."""
-    inner = split_groups(train.select("hotel_id"), "hotel_id", seed=53, test_label="valid", train_label="fit")
-    nested = train.drop("split").join(inner, "hotel_id")
+    nested = train.withColumn("split", split_side(train.select("hotel_id"), "hotel_id", seed=53, test_label="valid", train_label="fit"))
     return nested.filter(F.col("split") == "fit"), nested.filter(F.col("split") == "valid")
 
 
@@ -335,7 +338,7 @@ def compare_models(spark: SparkSession, tables_dir: str, experiments=EXPERIMENTS
     ``predictions`` below ``out_dir``, a new folder.
     """
     out_dir = out_dir or work_dir(spark, "compare_models")
-    train, test = _train_test(spark, tables_dir)
+    train, test = _train_test(spark, tables_dir, {e[2] for e in experiments})
     encoded = {}
     for features in {e[2] for e in experiments}:
         fitted = M.fit_features(train, M.FEATURE_SETS[features])
