@@ -124,6 +124,16 @@ def _encoded(fitted: M.FittedFeatures, rows: DataFrame) -> DataFrame:
     return stored(fitted.transform(rows).select(*kept, "features"), work_dir(rows.sparkSession, "encoded"))
 
 
+# Each fit keeps its own form of the training rows in memory.
+FITS_AT_ONCE = 3
+
+
+def _side_by_side(spark: SparkSession, fits: Iterable[Callable]) -> list:
+    """The results of ``fits``, a few at a time: a fit is many short jobs in a row, which leave cores idle."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda fit: fit()), fits, chunksize=1)
+
+
 def _fit_regressor(data: DataFrame, kind: str):
     """A model of log price from encoded rows."""
     return M.regressor(kind).fit(data.withColumn("label", M.log_label()))
@@ -328,9 +338,6 @@ EXPERIMENTS = [
 ]
 
 
-FITS_AT_ONCE = 4
-
-
 def compare_models(spark: SparkSession, tables_dir: str, experiments=EXPERIMENTS, out_dir: str | None = None) -> DataFrame:
     """Fit model, feature-set and target variants on one hotel split and tabulate test metrics and fit time.
 
@@ -361,9 +368,7 @@ def compare_models(spark: SparkSession, tables_dir: str, experiments=EXPERIMENTS
             .write.parquet(f"{out_dir}/predictions/experiment_name={name}")
         return name, seconds
 
-    # A fit is many short jobs in a row, which leave most cores idle.
-    with ThreadPool(FITS_AT_ONCE) as pool:
-        times = pool.map(inheritable_thread_target(spark)(run), experiments)
+    times = _side_by_side(spark, [partial(run, e) for e in experiments])
     metrics = spark.read.parquet(f"{out_dir}/predictions").groupBy("experiment_name").agg(*Mx.regression_aggs())
     return spark.createDataFrame(times, "experiment_name string, fit_seconds double").join(metrics, "experiment_name", "left").select(
         "experiment_name", F.col("n").alias("n_test"), "mae", "rmse", "mape", "r2", "fit_seconds")
@@ -438,16 +443,20 @@ def _fit_experts(train: DataFrame, settings: P.RouteSettings) -> ModelBundle:
     """Price experts and routers, without a calibration."""
     fitted = M.fit_features(train)
     train_x = _encoded(fitted, train).withColumn("label", M.log_label())
-    price, models = F.col("price_vnd"), {}
-    for name, (low, high) in EXPERTS.items():
+    price = F.col("price_vnd")
+
+    def expert(name: str):
+        low, high = EXPERTS[name]
         rows = train_x.filter((price >= (low or 0)) & (price < high if high else F.lit(True)))
         least = TAIL_EXPERT_MIN_ROWS if name == "pred_tail" else 2
-        models[name] = M.regressor("boosted", rounds=20).fit(rows) if rows.limit(least).count() == least else None
-    models["p_high"] = _fit_binary(train_x.withColumns({
-        "label": F.col("is_high").cast("double"), "w": _segment_weight((1.0, 6.0, 12.0))}), "boosted", "w")
-    models["p_tail"] = _fit_binary(train_x.filter(F.col("is_high") == 1).withColumns({
-        "label": F.col("is_tail").cast("double"), "w": F.when(F.col("is_tail") == 1, 6.0).otherwise(1.0)}), "boosted", "w")
-    return ModelBundle(fitted, models, dict(settings.__dict__))
+        return M.regressor("boosted", rounds=20).fit(rows) if rows.limit(least).count() == least else None
+
+    fits = {name: partial(expert, name) for name in EXPERTS} | {
+        "p_high": partial(_fit_binary, train_x.withColumns({
+            "label": F.col("is_high").cast("double"), "w": _segment_weight((1.0, 6.0, 12.0))}), "boosted", "w"),
+        "p_tail": partial(_fit_binary, train_x.filter(F.col("is_high") == 1).withColumns({
+            "label": F.col("is_tail").cast("double"), "w": F.when(F.col("is_tail") == 1, 6.0).otherwise(1.0)}), "boosted", "w")}
+    return ModelBundle(fitted, dict(zip(fits, _side_by_side(train.sparkSession, fits.values()))), dict(settings.__dict__))
 
 
 def fit_routed(train: DataFrame, settings: P.RouteSettings = P.RouteSettings()) -> ModelBundle:

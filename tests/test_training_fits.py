@@ -12,9 +12,31 @@ from lodgelens.plans import training
 from lodgelens.sources.bundles import ModelBundle
 
 
+@pytest.fixture(scope="module")
+def train(spark, small_tables_dir):
+    return training.split_features(spark, small_tables_dir, feature_sets=("standard",)).filter(F.col("split") == "train").checkpoint()
+
+
+@pytest.fixture
+def in_pairs(monkeypatch):
+    """Binary fits that end only when another one runs at the same time."""
+    pair = Barrier(2, timeout=60)
+
+    def fit(*_):
+        pair.wait()
+        return 0.5
+
+    monkeypatch.setattr(training, "_fit_binary", fit)
+
+
 def test_split_listings_without_a_join(spark, small_tables_dir):
     rows = training.split_features(spark, small_tables_dir)
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
     sides = group_split(rows.select("hotel_id")).withColumnRenamed("split", "side")
     assert {r["split"] for r in rows.select("split").distinct().collect()} == {"train", "test"}
     assert rows.join(sides, "hotel_id").filter("split = side").count() == rows.count()
+
+
+def test_experts_and_routers_side_by_side(train, in_pairs):
+    bundle = training._fit_experts(train, training.P.RouteSettings())
+    assert list(bundle.models) == [*training.EXPERTS, "p_high", "p_tail"]
