@@ -40,3 +40,7 @@ def test_split_listings_without_a_join(spark, small_tables_dir):
 def test_experts_and_routers_side_by_side(train, in_pairs):
     bundle = training._fit_experts(train, training.P.RouteSettings())
     assert list(bundle.models) == [*training.EXPERTS, "p_high", "p_tail"]
+
+
+def test_cumulative_models_side_by_side(train, in_pairs):
+    assert training.fit_cumulative(train).models == dict.fromkeys(training.CUMULATIVE, 0.5)
