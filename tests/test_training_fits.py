@@ -44,3 +44,15 @@ def test_experts_and_routers_side_by_side(train, in_pairs):
 
 def test_cumulative_models_side_by_side(train, in_pairs):
     assert training.fit_cumulative(train).models == dict.fromkeys(training.CUMULATIVE, 0.5)
+
+
+def test_folds_side_by_side(spark, small_tables_dir, monkeypatch):
+    pair, fit_features = Barrier(2, timeout=60), training.M.fit_features
+
+    def fit(rows):
+        pair.wait()
+        return ModelBundle(fit_features(rows), {"price": 1.0})
+
+    monkeypatch.setattr(training, "fit_boosted", fit)
+    rows = training.cross_validated_prices(spark, small_tables_dir, folds=2)
+    assert {r["fold"] for r in rows.select("fold").distinct().collect()} == {1, 2}
