@@ -549,11 +549,12 @@ def fit_bands(train: DataFrame, middle_weight: float = 1.0, premium_weight: floa
     staged = train_x.withColumn("label", stage)
     w = E.balanced_weights(staged.select("label"), "label", {1.0: middle_weight})
     staged = staged.join(F.broadcast(w.select("label", F.col("weight").alias("w"))), "label")
-    return ModelBundle(fitted, {
-        "stage": M.classifier("forest", weight="w").fit(staged),
-        "low": _fit_binary_band(train_x.filter(F.col("price_class_id") <= 1), [1]),
-        "high": _fit_binary_band(train_x.filter(F.col("price_class_id") >= 3), [4], {1.0: premium_weight}),
-    })
+    fits = {
+        "stage": partial(M.classifier("forest", weight="w").fit, staged),
+        "low": partial(_fit_binary_band, train_x.filter(F.col("price_class_id") <= 1), [1]),
+        "high": partial(_fit_binary_band, train_x.filter(F.col("price_class_id") >= 3), [4], {1.0: premium_weight}),
+    }
+    return ModelBundle(fitted, dict(zip(fits, _side_by_side(train.sparkSession, fits.values()))))
 
 
 def score_bands(bundle: ModelBundle, listings: DataFrame) -> DataFrame:

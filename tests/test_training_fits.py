@@ -46,6 +46,10 @@ def test_cumulative_models_side_by_side(train, in_pairs):
     assert training.fit_cumulative(train).models == dict.fromkeys(training.CUMULATIVE, 0.5)
 
 
+def test_band_specialists_side_by_side(train, in_pairs):
+    assert list(training.fit_bands(train).models) == ["stage", "low", "high"]
+
+
 def test_folds_side_by_side(spark, small_tables_dir, monkeypatch):
     pair, fit_features = Barrier(2, timeout=60), training.M.fit_features
 
