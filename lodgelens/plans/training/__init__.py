@@ -527,7 +527,7 @@ def price_unpriced_listings(spark: SparkSession, tables_dir: str, model_dir: str
         model_dir = f"{out_dir}/training"
         train_routed_price_regressor(spark, tables_dir, model_dir)
     bundle = ModelBundle.load(spark, f"{model_dir}/model")
-    score_routed(bundle, unpriced_features(spark, tables_dir)).select(
+    score_routed(bundle, unpriced_features(spark, tables_dir, ("standard",))).select(
         "listing_id", "route", "pred_vnd", price_class_id(F.col("pred_vnd")).alias("price_class_id")).write.parquet(f"{out_dir}/estimates")
     return spark.read.parquet(f"{out_dir}/estimates")
 
