@@ -45,7 +45,9 @@ SEGMENT_CODES = {"<10M": 0, "10M-30M": 1, ">30M": 2}
 
 def _cleaned(listings: DataFrame, feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
     """Distinct listings with cleaned fields, the rule features of ``feature_sets`` and the labels of their price."""
-    feats = L.with_price_labels(L.with_rule_features(listings))
+    # Copies go while a listing has only its delivered columns. Dealt out by key first, listings are sorted once, not
+    # before and after the exchange: few have copies, so a task would sort all its rows to drop next to none.
+    feats = L.with_price_labels(L.with_rule_features(L.distinct_listings(listings.repartition("listing_id"))))
     extra = {
         "star_rating_clean": rules.stars_zero_as_null("star_rating"),
         "star_unknown": L.star_unknown("star_rating"),
@@ -57,7 +59,7 @@ def _cleaned(listings: DataFrame, feature_sets: Iterable[str] = tuple(M.FEATURE_
     }
     cols = sorted({*MODELING_COLUMNS, "is_high", "is_tail"}.union(
         *[s.numeric + s.categorical + s.text for s in map(M.FEATURE_SETS.get, feature_sets)]))
-    return L.distinct_listings(feats.withColumns(extra).select(*cols))
+    return feats.withColumns(extra).select(*cols)
 
 
 def modeling_features(spark: SparkSession, tables_dir: str, feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
@@ -88,16 +90,20 @@ def write_price_modeling_table(spark: SparkSession, tables_dir: str, out_dir: st
     dropped_columns(spark, tables_dir).write.parquet(f"{out_dir}/dropped_columns")
 
 
+def _priced_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hotel of every valid-price listing, repeated as delivered."""
+    return read_table(spark, tables_dir, "listings").filter(valid_price(F.col("price_vnd"))).select("hotel_id")
+
+
 def group_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A fifth of the hotels with valid listings held out for testing, chosen by seed."""
-    hotels = read_table(spark, tables_dir, "listings").filter(valid_price(F.col("price_vnd"))).select("hotel_id")
-    return split_groups(hotels, "hotel_id", seed)
+    return split_groups(_priced_hotels(spark, tables_dir), "hotel_id", seed)
 
 
 def split_features(spark: SparkSession, tables_dir: str, seed: int = 42,
                    feature_sets: Iterable[str] = tuple(M.FEATURE_SETS)) -> DataFrame:
-    feats = modeling_features(spark, tables_dir, feature_sets)
-    return feats.filter(F.col("hotel_id").isNotNull()).withColumn("split", split_side(feats.select("hotel_id"), "hotel_id", seed))
+    side = split_side(_priced_hotels(spark, tables_dir), "hotel_id", seed)
+    return modeling_features(spark, tables_dir, feature_sets).filter(F.col("hotel_id").isNotNull()).withColumn("split", side)
 
 
 def _train_test(spark, tables_dir, feature_sets=("standard",)):

@@ -37,6 +37,20 @@ def test_split_listings_without_a_join(spark, small_tables_dir):
     assert rows.join(sides, "hotel_id").filter("split = side").count() == rows.count()
 
 
+def test_copies_go_before_rule_features_in_one_sort(spark, small_tables_dir):
+    plan = training.modeling_features(spark, small_tables_dir)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("SortAggregate"):]
+    assert below.count("Sort [") == below.count("Exchange ") == 1
+    assert "luxury_route_score" not in below
+
+
+def test_copied_listings_count_once(spark, small_tables_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_tables_dir}/listings.parquet")
+    rows.unionByName(rows).write.parquet(f"{tmp_path}/listings.parquet")
+    once, twice = (training.split_features(spark, d).select("listing_id", "hotel_id", "split", "luxury_route_score") for d in (small_tables_dir, str(tmp_path)))
+    assert sorted(once.collect()) == sorted(twice.collect())
+
+
 def test_experts_and_routers_side_by_side(train, in_pairs):
     bundle = training._fit_experts(train, training.P.RouteSettings())
     assert list(bundle.models) == [*training.EXPERTS, "p_high", "p_tail"]
