recommend_request_stream: shuffle only what ranking reads, and distinct requests once

Symptom: each batch shuffled all columns of a request on the way to the stream's state, and the distinct searches of all requests again for every table they meet.
Evidence: over 120,000 requests, 5.5 MB went to the state, and three exchanges looked for the same 5,000 or so distinct searches.
Fix: only id and text go to the state; the distinct searches are found once, stored, and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1798 -> 1109 s, shuffle 6.03 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 18618 -> 4329 s, shuffle 88.17 -> 5.74 GB, spill 0.04 -> 0.03 GB, read 0.83 -> 0.67 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1706 -> 1065 s, shuffle 6.03 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -20,7 +20,8 @@ from lodgelens.sources.tables import read_table, stream_table, table_path
 def run(spark: SparkSession, source: str, candidates: DataFrame, out_dir: str, checkpoint: str,
         k: int = 5) -> None:
     """Answer the requests of table ``source`` (a file or a folder) available now, then stop."""
-    fresh = stream_table(spark, source, "requests").dropDuplicates(["request_id"])
+    # Only what the ranking reads goes through the shuffle to the state.
+    fresh = stream_table(spark, source, "requests").select("request_id", "raw_query").dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Written once: the ranking reads its requests several times, the state should be read once.

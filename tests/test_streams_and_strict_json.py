@@ -38,6 +38,20 @@ def test_request_stream_over_a_folder_answers_each_request_once(spark, small_tab
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_requests_without_text_or_sent_twice_are_answered_once_from_two_columns(spark, small_tables_dir, monkeypatch):
+    """The requests are made up for the test. Only their id and text are carried through the stream's state."""
+    root = work_dir(spark, "request-columns-test")
+    rows = [(1, "hotel in Da Nang under 2 million", "en"), (1, "hotel in Da Nang under 2 million", "en"), (2, None, None), (3, "", "vi")]
+    spark.createDataFrame(rows, "request_id long, raw_query string, locale string").selectExpr(
+        "*", "timestamp'2026-01-01' AS received_at", "timestamp'2026-01-01' AS logged_at").write.parquet(f"{root}/requests.parquet")
+    read, ranked = [], request_answers.R.vectors_from_requests
+    monkeypatch.setattr(request_answers.R, "vectors_from_requests", lambda requests: read.append(requests.columns) or ranked(requests))
+    request_answers.run(spark, f"{root}/requests.parquet", read_table(spark, small_tables_dir, "candidates"), f"{root}/answers", f"{root}/checkpoint")
+    got = spark.read.parquet(f"{root}/answers").select("request_id", "rank").collect()
+    assert len(got) == len(set(got)) and {r.request_id for r in got if r.rank == 1} >= {2, 3}
+    assert read == [["request_id", "raw_query"]]
+
+
 def test_only_one_whole_json_object_is_accepted(spark):
     texts = ['{"name": "A"}', ' {"name": "B"}\n', '{"name": "C"} trailing', '{"name": "D"}{"name": "E"}',
              '{"name": "F"},{"name": "G"}', '["name"]', '{"name": ', "", None, "7"]
