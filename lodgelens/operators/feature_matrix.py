@@ -68,6 +68,7 @@ def fit(train: DataFrame, columns: MatrixColumns, key: str) -> FeatureMatrix:
     """Medians, spreads, category values and vocabularies of the ``train`` rows."""
     medians = overall_percentiles(train, [(c, nan_to_null(F.col(c).cast("double")), 0.5) for c in columns.numbers])
     filled = _filled(train, medians, columns)
-    spreads = filled.agg(*[F.stddev_pop(c).alias(c) for c in columns.numbers]).first().asDict()
-    return FeatureMatrix(columns, medians, spreads, _named(filled, key, columns.categories).select("feature").distinct(),
-                         {c: E.fit_terms(train, lower_or_empty(c), *size) for c, size in columns.texts.items()})
+    # Rows are counted along with the spreads, for the weights of terms.
+    rows, *spreads = filled.agg(F.count("*"), *[F.stddev_pop(c) for c in columns.numbers]).first()
+    return FeatureMatrix(columns, medians, dict(zip(columns.numbers, spreads)), _named(filled, key, columns.categories).select("feature").distinct(),
+                         {c: E.fit_terms(train, lower_or_empty(c), *size, rows) for c, size in columns.texts.items()})

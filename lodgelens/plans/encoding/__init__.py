@@ -110,6 +110,8 @@ def price_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: str | No
     matrix_inputs(split_listings(spark, tables_dir)).select("listing_id", "split", *used).write.parquet(f"{out_dir}/inputs")
     rows = spark.read.parquet(f"{out_dir}/inputs")
     fitted = FM.fit(rows.where("split = 'train'"), columns, "listing_id")
+    # Written once: Spark then knows how small it is, and needn't shuffle every category value of every listing to meet it.
+    fitted.categories = stored(fitted.categories, f"{out_dir}/categories")
     fitted.transform(rows, "listing_id").write.parquet(f"{out_dir}/feature_matrix")
     return spark.read.parquet(f"{out_dir}/feature_matrix")
 
@@ -166,6 +168,7 @@ def price_drivers(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir:
     if train.isEmpty() or test.isEmpty():
         return spark.createDataFrame([], "column_name string, mae double, mae_shuffled double, importance double")
     matrix = FM.fit(train, columns, "listing_id")
+    matrix.categories = stored(matrix.categories, f"{out_dir}/categories")  # read for training and for test listings
     model = PD.fit_linear(stored(matrix.transform(train, "listing_id"), f"{out_dir}/train_features"), train.select("listing_id", "price_vnd"), "listing_id")
     parts = column_parts(matrix.transform(test, "listing_id"), test, model, matrix.spreads, names)
     return PD.shuffled_errors(stored(parts, f"{out_dir}/parts"), model, names, "listing_id", seed)
